@@ -13,9 +13,9 @@ def lenient_number(c, to: str = "double") -> Column:
     return F.trim(blank_to_null(c)).try_cast(to)
 
 
-def lenient_date(c, fmt: str = "dd/MM/yyyy") -> Column:
-    """A date in ``fmt`` that also round-trips (so 31/02/2024 is rejected)."""
-    text = F.trim(col_(c))
+def lenient_date(c, fmt: str = "dd/MM/yyyy", trim: bool = False) -> Column:
+    """A date written exactly in ``fmt``; anything else (31/02/2024, 1/2/2024) is null."""
+    text = F.trim(col_(c)) if trim else col_(c)
     parsed = F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
     return F.when(F.date_format(parsed, fmt) == text, parsed)
 
