@@ -89,8 +89,8 @@ def day_start(c) -> Column:
 def seconds_of_day(c) -> Column:
     """Seconds since midnight, fractions kept."""
     c = col_(c)
-    return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") + F.second(c).cast("double") \
-        + (F.date_part(F.lit("SECOND"), c) - F.second(c)).cast("double")
+    return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") \
+        + F.date_part(F.lit("SECOND"), c).cast("double")
 
 
 def calendar_parts(c) -> dict[str, Column]:
