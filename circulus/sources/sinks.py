@@ -22,8 +22,7 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by \
-        else spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
