@@ -116,3 +116,69 @@ UNION ALL SELECT CAST(NULL AS BIGINT), pret_id, CAST(NULL AS INT) FROM {b}
 
 
 LEGACY_LOAN_MATCH_SQL = _legacy_sql()
+
+
+# ---------------------------------------------------------------- migration of old layouts
+
+# Column names of the old loan statistics layout and their current names.
+LEGACY_LOAN_ALIASES = {
+    "branch": "branchcode", "issue_branchcode": "branchcode", "sexe": "adh_sexe_code",
+    "age": "adh_age", "ville": "adh_geo_ville", "iris": "adh_geo_iris_code",
+    "arret_bus": "pret_bus_arret_code", "fidelite": "adh_inscription_nb_annees_adhesion",
+}
+# Coded columns a legacy row may already carry; a present value is kept.
+LEGACY_LOAN_CODES = ["adh_sexe_code", "adh_age", "adh_geo_ville", "adh_geo_iris_code",
+                     "pret_bus_arret_code", "adh_inscription_nb_annees_adhesion"]
+# Column names of the old session layout and their current names.
+LEGACY_SESSION_ALIASES = {
+    "heure_deb": "start", "heure_fin": "end", "espace": "space", "poste": "workstation",
+    "sexe": "adh_sexe_code", "age": "adh_age", "ville": "adh_geo_ville",
+    "iris": "adh_geo_iris_code", "fidelite": "adh_inscription_nb_annees_adhesion",
+}
+
+
+def conform(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
+    """Rename old columns to their current names unless the current name exists."""
+    renames = {old: new for old, new in aliases.items()
+               if old in df.columns and new not in df.columns}
+    return df.withColumnsRenamed(renames)
+
+
+def migrate_legacy_loans(legacy: DataFrame, borrowers: DataFrame, copies: DataFrame,
+                         biblio: DataFrame, salt: str,
+                         aliases: dict[str, str] = LEGACY_LOAN_ALIASES) -> DataFrame:
+    """Old loan rows in the coded fact layout.
+
+    Codes are derived as for a nightly load (member, copy and title looked up
+    by their ids); where the old row already carries a code, that code is kept.
+    Old code columns that have no derivation are carried through.
+    """
+    from .warehouse import code_loans
+    rows = conform(legacy, aliases)
+    present = [c for c in LEGACY_LOAN_CODES if c in rows.columns]
+    for c in ["issue_id", "returndate", "date_due", "renewals"]:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None))
+    rows = rows.select(*rows.columns, *[F.col(c).alias(f"__old_{c}") for c in present]) \
+        .drop(*present)
+    coded = code_loans(rows, borrowers, copies, biblio, salt,
+                       keep=[f"__old_{c}" for c in present])
+    kept = {c: (F.coalesce(F.col(f"__old_{c}"), F.col(c)) if c in coded.columns
+                else F.col(f"__old_{c}")) for c in present}
+    return coded.withColumns(kept).drop(*[f"__old_{c}" for c in present])
+
+
+def migrate_legacy_sessions(legacy: DataFrame,
+                            aliases: dict[str, str] = LEGACY_SESSION_ALIASES) -> DataFrame:
+    """Old session rows in the session fact layout: a missing end is the start,
+    duration in rounded minutes, ISO weekday and hour; codes present are kept."""
+    from ..functions.dates import iso_weekday
+    rows = conform(legacy, aliases)
+    end = F.coalesce(F.col("end"), F.col("start"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("start"), end) / 1e6
+    return rows.withColumns({
+        "end": end,
+        "duration_min": F.bround(seconds / 60.0, 0).cast("bigint"),
+        "weekday": iso_weekday("start"),
+        "hour": F.hour("start"),
+    })

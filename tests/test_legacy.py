@@ -41,3 +41,39 @@ def test_pairs_are_one_to_one_within_a_key(spark):
                   key=lambda r: (r.issue_id or 0, r.pret_id or 0))
     assert [(r.issue_id, r.pret_id, r.match_pass) for r in rows] == [
         (None, 12, None), (None, 13, None), (1, 10, 2), (2, 11, 2), (3, None, None)]
+
+
+def test_migrate_legacy_loans_keeps_present_codes(spark):
+    import datetime as dt
+    from circulus.plans.legacy import migrate_legacy_loans
+    ts = dt.datetime(2019, 3, 5, 10, 0)
+    # Made-up old-layout loans, members, copies and titles.
+    legacy = spark.createDataFrame(
+        [(1, ts, 10, 100, "MED", "F", "33", "VALBRUNE"), (2, ts, 11, 101, "BUS", None, None, None),
+         (3, ts, 99, 100, "MED", None, None, "AUTRE")],
+        "issue_id long, issuedate timestamp_ntz, borrowernumber long, itemnumber long, branch string, "
+        "sexe string, age string, ville string")
+    members = spark.createDataFrame(
+        [(10, "Monsieur", dt.date(1980, 1, 1), "BIBL"), (11, "Madame", dt.date(2010, 6, 1), "MEDA")],
+        "borrowernumber long, title string, dateofbirth date, categorycode string")
+    copies = spark.createDataFrame([(100, 7, "A101", "MED1A"), (101, 8, "J101", "BUS1A")],
+                                   "itemnumber long, biblionumber long, ccode string, location string")
+    biblio = spark.createDataFrame([(7, "LI"), (8, "LIJ")], "biblionumber long, itemtype string")
+    out = {r.pret_source_id: r for r in migrate_legacy_loans(legacy, members, copies, biblio, "s").collect()}
+    assert (out[1].adh_sexe_code, out[1].adh_age, out[1].adh_geo_ville) == ("F", "33", "VALBRUNE")
+    assert (out[2].adh_sexe_code, out[2].adh_age, out[2].pret_site_pret_code) == ("F", "9", "BUS")
+    assert out[2].doc_biblio_support_code == "LIJ" and out[3].adh_sexe_code is None
+    assert out[3].adh_geo_ville == "AUTRE" and out[1].pret_nb_renouvellement == 0
+
+
+def test_migrate_legacy_sessions(spark):
+    import datetime as dt
+    from circulus.plans.legacy import migrate_legacy_sessions
+    # Made-up old-layout sessions.
+    legacy = spark.createDataFrame(
+        [(dt.datetime(2020, 1, 5, 14, 0), dt.datetime(2020, 1, 5, 14, 44, 40), "Jeunesse", "P1", "M"),
+         (dt.datetime(2020, 1, 6, 9, 0), None, "Étude", "P2", None)],
+        "heure_deb timestamp_ntz, heure_fin timestamp_ntz, espace string, poste string, sexe string")
+    rows = sorted(migrate_legacy_sessions(legacy).collect(), key=lambda r: r.start)
+    assert [(r.space, r.duration_min, r.weekday, r.hour, r.adh_sexe_code) for r in rows] == [
+        ("Jeunesse", 45, 7, 14, "M"), ("Étude", 0, 1, 9, None)]
