@@ -148,3 +148,77 @@ def write_gate_counts(counts: DataFrame, backup_path: str, table_path: str) -> N
      .option("header", True).csv(backup_path))
     counts.withColumn("year", F.year("datetime")).write.mode("append") \
         .partitionBy("year").parquet(table_path)
+
+
+# ---------------------------------------------------------------- study-room presence
+
+def presence_counts(cells: DataFrame) -> DataFrame:
+    """People present in the study room at each sampled time.
+
+    Sheets are named day first (``dd-mm-yyyy``, any separator) and labels are
+    times such as ``9h45``.  Labels must start with a digit; counts must be
+    integral and non-zero.  The same sheet in two files collapses.
+    """
+    sheet = F.trim("sheet")
+    ymd = F.concat_ws("-", F.substring(sheet, 7, 4), F.substring(sheet, 4, 2), F.substring(sheet, 1, 2))
+    day = F.try_to_timestamp(ymd, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    label = F.lower(F.trim("label"))
+    time_pattern = r"^(\d{1,2})h(\d{2})$"
+    value = F.trim("value").try_cast("double")
+    hour = F.regexp_extract(label, time_pattern, 1)
+    minute = F.regexp_extract(label, time_pattern, 2)
+    rows = cells.select(day.alias("day"), F.when(hour != "", hour.cast("int")).alias("h"),
+                        F.when(minute != "", minute.cast("int")).alias("m"),
+                        value.alias("count"))
+    valid = (F.col("day").isNotNull() & F.col("h").isNotNull() & F.col("m").isNotNull()
+             & (F.col("h") < 24) & (F.col("m") < 60) & F.col("count").isNotNull()
+             & (F.col("count") != 0) & (F.col("count") == F.floor("count")))
+    return (rows.where(valid)
+            .select((F.col("day") + F.make_dt_interval(F.lit(0), F.col("h"), F.col("m")))
+                    .alias("datetime"), F.col("count").cast("int").alias("present"))
+            .distinct())
+
+
+# ---------------------------------------------------------------- print log
+
+# Positional columns of the print-server log, in file order.
+PRINT_LOG_COLUMNS = ["date_impression", "wk_id", "utilisateur", "espace", "poste",
+                     "imprimante", "nb_credits_utilises", "nb_pages_imprimees",
+                     "type_impression"]
+# Print type codes of the log and their labels (monochrome, colour).
+PRINT_TYPES = {"0": "N&B", "1": "COULEUR"}
+
+
+def read_print_log(spark: SparkSession, path: str) -> DataFrame:
+    """The headerless print log as text columns named by position."""
+    schema = ", ".join(f"`{c}` string" for c in PRINT_LOG_COLUMNS)
+    return spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE") \
+        .csv(path)
+
+
+def print_facts(log: DataFrame, borrowers: DataFrame | None = None, as_of=None,
+                salt: str | None = None) -> DataFrame:
+    """Typed print rows: year-first timestamp (unparsable dates become null),
+    integer credits and pages, the print type as a label, and, when members
+    are given, the profile of the member holding the card."""
+    from .members import DEMO_SALT, member_codes
+    ts = F.coalesce(lenient_timestamp("date_impression", "yyyy-MM-dd HH:mm:ss"),
+                    lenient_timestamp("date_impression", "yyyy/MM/dd HH:mm:ss"))
+    kind = F.trim("type_impression")
+    out = log.select(
+        ts.alias("printed_at"), F.trim("wk_id").try_cast("bigint").alias("job_id"),
+        F.trim("utilisateur").alias("cardnumber"), F.col("espace").alias("space"),
+        F.col("poste").alias("workstation"), F.col("imprimante").alias("printer"),
+        F.trim("nb_credits_utilises").try_cast("int").alias("credits"),
+        F.trim("nb_pages_imprimees").try_cast("int").alias("pages"),
+        F.when(kind == "0", PRINT_TYPES["0"]).when(kind == "1", PRINT_TYPES["1"])
+        .alias("print_type"))
+    if borrowers is None:
+        return out
+    cards = member_by_card(borrowers).select("card_key", "borrowernumber")
+    codes = member_codes(borrowers, as_of, salt or DEMO_SALT).select(
+        "borrowernumber", "adh_id", "sex_code", "age_code", "town", "iris", "categorycode",
+        "branchcode", "tenure")
+    profile = cards.join(codes, "borrowernumber").drop("borrowernumber")
+    return out.join(profile, F.lower(F.col("cardnumber")) == profile["card_key"], "left") \
+        .drop("card_key")
