@@ -573,3 +573,36 @@ SELECT issue_id, strftime(issuedate, '%Y') AS year, strftime(issuedate, '%m') AS
        CASE WHEN month(issuedate) <= 6 THEN 'S1' ELSE 'S2' END AS half
 FROM old_issues
 """
+
+
+# ---------------------------------------------------------------- one weekday
+
+def weekday_profile(sessions: DataFrame, weekday: int, year: int) -> DataFrame:
+    """Computer sessions on one ISO weekday of the year: totals per date, per date
+    and hour, per date and space, each with distinct users (``level`` names the
+    grouping: ``date``, ``hour`` or ``space``)."""
+    rows = sessions.where(in_range("start", dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
+                          & (iso_weekday("start") == weekday)) \
+        .select(F.to_date("start").alias("date"), F.hour("start").alias("hour"), "space",
+                "borrowernumber")
+    d, h, s = F.col("date"), F.col("hour"), F.col("space")
+    out = rows.groupingSets([[d], [d, h], [d, s]], d, h, s).agg(
+        F.when(F.grouping("hour") == 0, "hour").when(F.grouping("space") == 0, "space")
+        .otherwise("date").alias("level"),
+        F.count("*").alias("sessions"), F.countDistinct("borrowernumber").alias("users"))
+    return out.select("level", "date", "hour", "space", "sessions", "users")
+
+
+def weekday_profile_job(spark: SparkSession, base: str, weekday: int = 7,
+                        year: int = 2025) -> DataFrame:
+    t = Tables(spark, base)
+    return weekday_profile(session_facts(t.kiosk_sessions, t.borrowers), weekday, year)
+
+
+WEEKDAY_PROFILE_SQL = "WITH " + _sessions_sql() + """,
+r AS (SELECT CAST(start AS DATE) AS date, hour(start) AS hour, space, borrowernumber FROM sessions
+      WHERE start >= TIMESTAMP '2025-01-01' AND start < TIMESTAMP '2026-01-01' AND isodow(start) = 7)
+SELECT CASE WHEN grouping(hour) = 0 THEN 'hour' WHEN grouping(space) = 0 THEN 'space' ELSE 'date' END
+         AS level, date, hour, space, count(*) AS sessions, count(DISTINCT borrowernumber) AS users
+FROM r GROUP BY GROUPING SETS ((date), (date, hour), (date, space))
+"""

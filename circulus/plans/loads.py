@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_weekday
@@ -222,3 +222,37 @@ def print_facts(log: DataFrame, borrowers: DataFrame | None = None, as_of=None,
     profile = cards.join(codes, "borrowernumber").drop("borrowernumber")
     return out.join(profile, F.lower(F.col("cardnumber")) == profile["card_key"], "left") \
         .drop("card_key")
+
+
+# Lower bounds of the pages-per-user-day bands of the print distribution.
+PRINT_PAGE_BANDS = [1, 2, 3, 6, 11, 21, 51]
+
+
+def print_distribution(prints: DataFrame, top: int = 11) -> DataFrame:
+    """Pages printed per card and day, banded per year, with each band's share of
+    the year's user-days and pages; then the ``top`` heaviest user-days of each
+    year (``section`` ``band`` or ``top``).  Guest and unknown cards count as
+    users like any other card; prints without a date fall out."""
+    from ..operators.classify import band
+    from ..operators.shares import with_share
+    days = (prints.where(F.col("printed_at").isNotNull() & F.col("cardnumber").isNotNull())
+            .groupBy(F.year("printed_at").alias("year"), F.to_date("printed_at").alias("day"),
+                     F.lower(F.trim("cardnumber")).alias("card"))
+            .agg(F.sum(F.coalesce("pages", F.lit(0))).alias("pages")))
+    banded = days.withColumn("band", band("pages", PRINT_PAGE_BANDS))
+    hist = banded.groupBy("year", "band").agg(F.count("*").alias("user_days"),
+                                              F.sum("pages").alias("pages"))
+    hist = with_share(with_share(hist, "user_days", ["year"], "share_of_user_days"),
+                      "pages", ["year"], "share_of_pages")
+    ranked = days.withColumn("rank", F.row_number().over(
+        Window.partitionBy("year").orderBy(F.desc("pages"), "day", "card")))
+    top_days = ranked.where(F.col("rank") <= top)
+    return (hist.select(F.lit("band").alias("section"), "year", "band",
+                        F.lit(None).cast("int").alias("rank"), F.lit(None).cast("date").alias("day"),
+                        F.lit(None).cast("string").alias("card"), "user_days", "pages",
+                        "share_of_user_days", "share_of_pages")
+            .unionByName(top_days.select(
+                F.lit("top").alias("section"), "year", F.lit(None).cast("string").alias("band"),
+                "rank", "day", "card", F.lit(1).cast("bigint").alias("user_days"), "pages",
+                F.lit(None).cast("double").alias("share_of_user_days"),
+                F.lit(None).cast("double").alias("share_of_pages"))))

@@ -105,3 +105,27 @@ class Tables:
         from pyspark.sql import functions as F
         return (self.issues.withColumn("source", F.lit("open"))
                 .unionByName(self.old_issues.withColumn("source", F.lit("closed"))))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, partitions: int | None = None,
+              fetch_size: int = 10_000) -> DataFrame:
+    """A table or a parenthesised query of an operational database, read over JDBC.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``partitions`` range queries that run in parallel; ``fetch_size`` sets the
+    rows fetched per round trip.  Filters and column choices made on the
+    result are pushed into the database queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table) \
+        .option("fetchsize", fetch_size)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        if lower is None or upper is None or not partitions:
+            raise ValueError("a partitioned read needs lower, upper and partitions")
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions))
+    return reader.load()

@@ -27,3 +27,21 @@ CASES = [
 def test_matches_oracle(spark, request, job, sql, which):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), sql, base)
+
+
+def test_weekday_profile_matches_oracle(spark, small_dir, odd_dir):
+    from circulus.plans.activity import WEEKDAY_PROFILE_SQL, weekday_profile_job
+    from oracle import assert_same
+    for base in (small_dir, odd_dir):
+        assert_same(weekday_profile_job(spark, base), WEEKDAY_PROFILE_SQL, base)
+
+
+def test_sunday_audience_shares(spark, small_dir):
+    from pyspark.sql import functions as F
+    from circulus.plans.members import sunday_audience_job
+    out = sunday_audience_job(spark, small_dir)
+    overall = out.where(F.col("dimension") == "all").first()
+    assert overall.visitors > 0 and 0 <= overall.sunday_visitors <= overall.visitors
+    per_dim = out.where(F.col("dimension") != "all").groupBy("dimension").agg(
+        F.sum("visitors").alias("v"), F.sum("sunday_visitors").alias("s")).collect()
+    assert all(r.v == overall.visitors and r.s == overall.sunday_visitors for r in per_dim)

@@ -36,3 +36,17 @@ def test_print_facts(spark):
     assert (rows[1].sex_code, rows[1].age_code, rows[1].town) == ("F", "26", "VALBRUNE")
     assert rows[2].printed_at == dt.datetime(2024, 3, 6, 9) and rows[2].adh_id is None
     assert rows[3].printed_at is None and rows[3].credits is None and rows[3].print_type is None
+
+
+def test_print_distribution(spark):
+    from circulus.plans.loads import print_distribution
+    # Made-up print facts: one card printing 1, 4 and 60 pages on three days, another 2 pages.
+    rows = [(dt.datetime(2024, 1, 2, 10), "A", 1), (dt.datetime(2024, 1, 3, 10), "A", 3),
+            (dt.datetime(2024, 1, 3, 11), "a ", 1), (dt.datetime(2024, 1, 4, 10), "A", 60),
+            (dt.datetime(2024, 1, 4, 10), "B", 2), (None, "B", 9)]
+    prints = spark.createDataFrame(rows, "printed_at timestamp_ntz, cardnumber string, pages int")
+    out = print_distribution(prints, top=2).collect()
+    bands = {r.band: (r.user_days, r.pages, r.share_of_user_days) for r in out if r.section == "band"}
+    assert bands == {"1": (1, 1, 25.0), "2": (1, 2, 25.0), "3": (1, 4, 25.0), "51": (1, 60, 25.0)}
+    top = sorted((r.rank, r.card, r.pages) for r in out if r.section == "top")
+    assert top == [(1, "a", 60), (2, "a", 4)]
