@@ -664,3 +664,51 @@ def sunday_audience_job(spark: SparkSession, base: str, year: int = 2025,
     from .activity import user_service_matrix_job
     return sunday_audience(user_service_matrix_job(spark, base, year),
                            Tables(spark, base).borrowers, as_of)
+
+
+# ---------------------------------------------------------------- programme cohort
+
+VISIT_CAP = 3
+
+
+def cohort_return(borrowers: DataFrame, attributes: DataFrame, loans: DataFrame, as_of,
+                  code: str = "ACTION", value: str = "CHOL", home_town: str = TOWNS[0],
+                  peer_ages: tuple[int, int] = (14, 16), site: str = "MED") -> DataFrame:
+    """How often members came back to borrow in the year before ``as_of``.
+
+    Visits are distinct days with a loan at ``site``, banded 0 to 3 and "more
+    than 3".  Three groups are compared: the programme cohort (members holding
+    the attribute ``code`` = ``value``, compared trimmed and upper-cased), its
+    peers (ages ``peer_ages`` living in ``home_town``) and everyone; each group
+    also split into members enrolled for less than a year and the others
+    (``tenure`` null is the whole group).
+    """
+    from ..operators.relate import flag_exists
+    a = as_date(as_of)
+    start = a - dt.timedelta(days=365)
+    codes = member_codes(borrowers, as_of).select("borrowernumber", "age", "town", "tenure")
+    cohort = attributes.where((F.col("code") == code)
+                              & (F.upper(F.trim("attribute")) == value.upper()))
+    flagged = flag_exists(codes, cohort, ["borrowernumber"], "in_cohort")
+    days = (loans.where(in_range("issuedate", dt.datetime(start.year, start.month, start.day),
+                                 dt.datetime(a.year, a.month, a.day))
+                        & (F.col("branchcode") == site) & F.col("borrowernumber").isNotNull())
+            .groupBy("borrowernumber").agg(F.countDistinct(F.to_date("issuedate")).alias("visits")))
+    rows = flagged.join(days, "borrowernumber", "left").withColumn(
+        "visits", F.coalesce("visits", F.lit(0)))
+    peers = F.col("age").between(*peer_ages) & (F.col("town") == home_town)
+    groups = F.array(F.lit("all"), F.when(F.col("in_cohort"), F.lit("cohort")),
+                     F.when(F.coalesce(peers, F.lit(False)), F.lit("peers")))
+    visits = F.when(F.col("visits") > VISIT_CAP, F.lit(f"more than {VISIT_CAP}")) \
+        .otherwise(F.col("visits").cast("string"))
+    tenure = F.when(F.col("tenure") == 0, "less than a year").otherwise("a year or more")
+    tagged = rows.select(F.explode(F.filter(groups, lambda g: g.isNotNull())).alias("group"),
+                         tenure.alias("tenure"), visits.alias("visits"))
+    g, t, v = F.col("group"), F.col("tenure"), F.col("visits")
+    counts = tagged.groupingSets([[g, t, v], [g, v]], g, t, v).agg(F.count("*").alias("members"))
+    return with_share(counts, "members", ["group", "tenure"])
+
+
+def cohort_return_job(spark: SparkSession, base: str, as_of="2026-01-01") -> DataFrame:
+    t = Tables(spark, base)
+    return cohort_return(t.borrowers, t.borrower_attributes, t.loans(), as_of)

@@ -32,3 +32,17 @@ def test_short_pseudonyms_collide(spark, small_dir):
     out = M.pseudonym_collisions_job(spark, small_dir, length=2)
     assert out.count() > 0
     assert out.where("n < 2").count() == 0
+
+
+def test_cohort_return_counts_every_member_once_per_group(spark, small_dir):
+    from pyspark.sql import functions as F
+    from circulus.plans.members import cohort_return_job
+    out = cohort_return_job(spark, small_dir).cache()
+    members = spark.read.parquet(f"{small_dir}/borrowers.parquet").count()
+    whole = out.where((F.col("group") == "all") & F.col("tenure").isNull())
+    assert whole.agg(F.sum("members")).first()[0] == members
+    split = out.where((F.col("group") == "all") & F.col("tenure").isNotNull())
+    assert split.agg(F.sum("members")).first()[0] == members
+    shares = out.groupBy("group", "tenure").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 100.0) < 1e-6 for r in shares)
+    assert {r.visits for r in out.collect()} <= {"0", "1", "2", "3", "more than 3"}
