@@ -81,3 +81,97 @@ def marc_sql_value(tag: str, codes: str, column: str = "metadata") -> str:
     fields = (f"list_filter(list_transform(regexp_extract_all({column}, "
               f"'<datafield tag=\"{tag}\"[^>]*>(.*?)</datafield>', 1), lambda f: {field}), lambda v: v <> '')")
     return f"coalesce(array_to_string({fields}, ' ; '), '')"
+
+
+# Record type (leader position 7) and bibliographic level (position 8) labels.
+RECORD_TYPES = {"a": "texte", "b": "manuscrit", "c": "partition", "d": "partition manuscrite",
+                "e": "carte", "f": "carte manuscrite", "g": "video", "i": "son - non musical",
+                "j": "son - musique", "k": "image, dessin", "l": "ressource électronique",
+                "m": "multimedia", "r": "objet"}
+BIB_LEVELS = {"a": "analytique", "i": "ressource intégratrice", "m": "monographie",
+              "s": "périodique", "c": "collection"}
+# Physical format codes of field 099$t and their labels.
+FORMAT_LABELS = {"AP": "périodique - article", "CA": "carte routière", "CR": "cd-rom",
+                 "DC": "disque compact", "DG": "disque gomme-laque", "DV": "disque microsillon",
+                 "IC": "document iconographique", "JE": "jeu", "K7": "cassette audio",
+                 "LG": "livre en gros caractères", "LI": "livre", "LN": "livre numérique",
+                 "LS": "livre audio", "ML": "méthode de langue", "MT": "matériel",
+                 "PA": "partition", "PE": "périodique", "VD": "dvd", "VI": "vhs, umatic ou film"}
+# Responsibility fields in the order they are read; subject fields; fields carrying authority links.
+RESPONSIBILITY_SELECTORS = ["700ab", "710ab", "701ab", "711ab", "702ab", "712ab"]
+SUBJECT_SELECTORS = [f"{tag}abcdefghijklmnopqrstuvwxyz"
+                     for tag in ("600", "601", "602", "604", "605", "606", "607", "608", "609")]
+LINK_TAGS = [str(t) for t in [*range(600, 610), *range(700, 704), *range(710, 714)]]
+ITEM_TAG = "995"
+
+
+def marc_values(record, selectors) -> Column:
+    """Several selectors (tag + subfield codes) read in order and joined with ' ; '."""
+    parts = [marc_value(record, s[:3], s[3:]) for s in selectors]
+    return F.array_join(F.filter(F.array(*parts), lambda v: v != ""), FIELD_SEPARATOR)
+
+
+def first_of(*values: Column) -> Column:
+    """The first non-empty value, else ''."""
+    return F.coalesce(*[F.nullif(v, F.lit("")) for v in values], F.lit(""))
+
+
+def _label(code: Column, labels: dict[str, str]) -> Column:
+    mapping = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+    return F.coalesce(F.element_at(mapping, code), code)
+
+
+def _subfields_of(record, tags, code: str) -> Column:
+    rec = col_(record)
+    fields = F.filter(rec.getField("datafield"), lambda f: f.getField("_tag").isin(*tags))
+    values = F.flatten(F.transform(fields, lambda f: F.transform(
+        F.filter(f.getField("subfield"), lambda s: s.getField("_code") == code),
+        lambda s: s.getField("_VALUE"))))
+    return F.array_join(F.filter(values, lambda v: v.isNotNull() & (v != "")), ";")
+
+
+def marc_describe(record, heritage_codes=()) -> dict[str, Column]:
+    """Descriptive columns of a parsed record (MARCXML or ISO 2709 alike).
+
+    The publication date is characters 10-13 of 100$a, else 214$d, 210$d or
+    219$d; publisher and place fall back the same way.  The responsibility
+    falls back to 200$f when no author field is present.  ``heritage`` is true
+    when a copy field (995) carries one of ``heritage_codes`` in $h.
+    """
+    rec = col_(record)
+    leader = rec.getField("leader")
+    date_100 = F.substring(marc_value(rec, "100", "a"), 10, 4)
+    items = F.filter(rec.getField("datafield"), lambda f: f.getField("_tag") == ITEM_TAG)
+    copy_codes = F.flatten(F.transform(items, lambda f: F.transform(
+        F.filter(f.getField("subfield"), lambda s: s.getField("_code") == "h"),
+        lambda s: s.getField("_VALUE"))))
+    return {
+        "record_type": _label(F.substring(leader, 7, 1), RECORD_TYPES),
+        "bib_level": _label(F.substring(leader, 8, 1), BIB_LEVELS),
+        "record_id": marc_value(rec, "001"),
+        "isbn": marc_value(rec, "010", "a"),
+        "ark": marc_value(rec, "033", "a"),
+        "ean": marc_value(rec, "073", "a"),
+        "format": _label(marc_value(rec, "099", "t"), FORMAT_LABELS),
+        "title": marc_value(rec, "200", "a"),
+        "full_title": marc_value(rec, "200", "ae"),
+        "key_title": first_of(marc_value(rec, "530", "a"), marc_value(rec, "200", "ae")),
+        "part_title": first_of(marc_value(rec, "464", "t"), marc_value(rec, "200", "ae")),
+        "volume": first_of(marc_value(rec, "200", "h"), marc_value(rec, "461", "v")),
+        "series": marc_values(rec, ["410t", "225a"]),
+        "responsibility": first_of(marc_values(rec, RESPONSIBILITY_SELECTORS),
+                                   marc_value(rec, "200", "f")),
+        "subjects": marc_values(rec, SUBJECT_SELECTORS),
+        "date": first_of(date_100, marc_value(rec, "214", "d"), marc_value(rec, "210", "d"),
+                         marc_value(rec, "219", "d")),
+        "publisher": first_of(marc_value(rec, "214", "c"), marc_value(rec, "210", "c"),
+                              marc_value(rec, "219", "c")),
+        "place": first_of(marc_value(rec, "214", "a"), marc_value(rec, "210", "a"),
+                          marc_value(rec, "219", "a")),
+        "agency": marc_value(rec, "801", "b"),
+        "heritage": F.exists(copy_codes, lambda c: c.isin(*heritage_codes))
+        if heritage_codes else F.lit(False),
+        "copies": F.size(items),
+        "authority_links": _subfields_of(rec, LINK_TAGS, "3"),
+        "local_links": _subfields_of(rec, LINK_TAGS, "9"),
+    }

@@ -31,3 +31,26 @@ def test_decode_uses_byte_offsets(spark):
     assert [(s["_code"], s["_VALUE"]) for s in title["subfield"]] == [("a", "Été à Noël"), ("f", "Anne Œuvre")]
     assert [(s["_code"], s["_VALUE"]) for s in out["datafield"][1]["subfield"]] == [
         ("a", "Dupré"), ("b", "José"), ("4", "070")]
+
+
+def test_marc_describe(spark):
+    from circulus.functions.marc import marc_describe
+    # Made-up record: no author field (so 200$f is the responsibility), date only in 214$d,
+    # two copy fields one of which is heritage, subjects and authority links.
+    rec = _record([("001", "9"), ("010", "  \x1fa978"), ("099", "  \x1ftLI"),
+                   ("200", "1 \x1faLe titre\x1feun sous-titre\x1ffPar Anne"),
+                   ("214", " 0\x1faValbrune\x1fcÉditions\x1fd2019"),
+                   ("606", "  \x1faHistoire\x1fxFrance\x1f3cb111"), ("607", "  \x1faValbrune\x1f9204"),
+                   ("995", "  \x1fhPAT01"), ("995", "  \x1fhA101")])
+    df = spark.createDataFrame([(rec,)], "value string")
+    cols = marc_describe(decode_record(F.col("value")), heritage_codes=["PAT01"])
+    got = df.select(*[c.alias(n) for n, c in cols.items()]).first().asDict()
+    assert got["record_type"] == "texte" and got["bib_level"] == "monographie"
+    assert got["format"] == "livre" and got["isbn"] == "978" and got["record_id"] == "9"
+    assert got["title"] == "Le titre" and got["full_title"] == "Le titre un sous-titre"
+    assert got["responsibility"] == "Par Anne" and got["date"] == "2019"
+    assert (got["publisher"], got["place"]) == ("Éditions", "Valbrune")
+    assert got["subjects"] == "Histoire France ; Valbrune"
+    assert got["heritage"] is True and got["copies"] == 2
+    assert (got["authority_links"], got["local_links"]) == ("cb111", "204")
+    assert got["volume"] == "" and got["series"] == ""
