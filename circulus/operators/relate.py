@@ -76,3 +76,14 @@ def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
         cond = term if cond is None else cond & term
     return checked.join(t, cond, "left_anti")
 
+
+
+def decode(df: DataFrame, code: str, dictionary: DataFrame, key: str,
+           labels: Sequence[str], prefix: str = "") -> DataFrame:
+    """Attach the ``labels`` of each code from a code dictionary; an unknown
+    code gives nulls.  The dictionary is reduced to one row per key first (the
+    smallest labels win), so a repeated key never multiplies rows."""
+    first = F.min(F.struct(*[F.col(label) for label in labels]))
+    dim = dictionary.groupBy(F.col(key).alias("__code")).agg(first.alias("__l")).select(
+        "__code", *[F.col(f"__l.{label}").alias(f"{prefix}{label}") for label in labels])
+    return df.join(dim, df[code] == dim["__code"], "left").drop("__code")

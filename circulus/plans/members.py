@@ -712,3 +712,39 @@ def cohort_return(borrowers: DataFrame, attributes: DataFrame, loans: DataFrame,
 def cohort_return_job(spark: SparkSession, base: str, as_of="2026-01-01") -> DataFrame:
     t = Tables(spark, base)
     return cohort_return(t.borrowers, t.borrower_attributes, t.loans(), as_of)
+
+
+# ---------------------------------------------------------------- geography
+
+def town_match_key(c) -> Column:
+    """A town name as compared with the known list: upper-case ASCII, hyphens and
+    apostrophes as spaces, ``ST`` written ``SAINT``, one space between words."""
+    from ..functions.text import collapse_spaces, strip_accents
+    out = strip_accents(F.upper(F.col(c) if isinstance(c, str) else c))
+    out = collapse_spaces(F.regexp_replace(out, r"[-'’]", " "))
+    return F.regexp_replace(out, r"\bST\b", "SAINT")
+
+
+def member_geography(df: DataFrame, towns=TOWNS, neighbours=(), library_towns=(),
+                     home: str = TOWNS[0], city: str = "city",
+                     census: str = "altcontactcountry") -> DataFrame:
+    """Town code (a known town in its listed spelling, else ``AUTRE``; null city
+    stays null), library-network flag (``ville_bm``, ``non`` for another known
+    town, ``NP`` otherwise), neighbour flag, resident flag and census area
+    (kept only when it starts with 59).  Spelling variants of a known town
+    (case, hyphens, ``ST``, accents, spaces) are recognised by one ``CASE``
+    over the list, so no join is needed."""
+    key = town_match_key(city)
+    known = F.lit(None).cast("string")
+    for t in towns:
+        known = F.when(key == town_match_key(F.lit(t)), F.lit(t)).otherwise(known)
+    town = F.when(F.col(city).isNull(), None).otherwise(F.coalesce(known, F.lit("AUTRE")))
+    return df.withColumns({
+        "town": town,
+        "library_town": F.when(known.isin(*library_towns) if library_towns else F.lit(False),
+                               "ville_bm").when(known.isNotNull(), "non").otherwise("NP"),
+        "neighbour": F.when(F.coalesce(known.isin(*neighbours), F.lit(False))
+                            if neighbours else F.lit(False), "limitrophe").otherwise("non"),
+        "resident": F.coalesce(known == home, F.lit(False)),
+        "iris": F.when(F.col(census).startswith("59"), F.col(census)),
+    })

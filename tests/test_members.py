@@ -46,3 +46,21 @@ def test_cohort_return_counts_every_member_once_per_group(spark, small_dir):
     shares = out.groupBy("group", "tenure").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 100.0) < 1e-6 for r in shares)
     assert {r.visits for r in out.collect()} <= {"0", "1", "2", "3", "more than 3"}
+
+
+def test_member_geography(spark):
+    from circulus.plans.members import member_geography
+    # Made-up typed towns and census codes.
+    rows = [("  valbrune ", "591230101"), ("St Aubin les Pres", "621230101"),
+            ("SAINT-AUBIN-LES-PRES", None), ("Grandpre  le bas", "591230102"), ("Paris", "751010101"),
+            (None, None)]
+    df = spark.createDataFrame(rows, "city string, altcontactcountry string")
+    out = member_geography(df, neighbours=["VALBRUNE", "SAINT-AUBIN-LES-PRES"],
+                           library_towns=["VALBRUNE"]).collect()
+    got = [(r.town, r.library_town, r.neighbour, r.resident, r.iris) for r in out]
+    assert got == [("VALBRUNE", "ville_bm", "limitrophe", True, "591230101"),
+                   ("SAINT-AUBIN-LES-PRES", "non", "limitrophe", False, None),
+                   ("SAINT-AUBIN-LES-PRES", "non", "limitrophe", False, None),
+                   ("GRANDPRÉ-LE-BAS", "non", "non", False, "591230102"),
+                   ("AUTRE", "NP", "non", False, None),
+                   (None, "NP", "non", False, None)]

@@ -72,3 +72,23 @@ def test_flag_exists_and_missing_rows(spark):
     flagged = sorted((r.v, r.hit) for r in flag_exists(left, right, ["k"], "hit").collect())
     assert flagged == [("a", True), ("b", False), ("c", False)]
     assert [r.v for r in missing_rows(left, right, ["k"]).collect()] == ["b"]
+
+
+def test_decode_keeps_rows(spark):
+    from circulus.operators.relate import decode
+    facts = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "id int, code string")
+    dim = spark.createDataFrame([("A", "alpha", "x"), ("A", "aleph", "y"), ("C", "gamma", "z")],
+                                "code string, lib string, other string")
+    got = sorted((r.id, r.code_lib) for r in decode(facts, "code", dim, "code", ["lib"], "code_").collect())
+    assert got == [(1, "aleph"), (2, None), (3, None)]
+
+
+def test_quantiles_and_stack(spark):
+    from circulus.operators.reshape import quantiles, stack
+    df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4)] + [("b", 10.0)], "g string, x double")
+    got = {r.g: (r.n, r.p50, r.p75) for r in quantiles(df, ["g"], "x", (0.5, 0.75)).collect()}
+    assert got == {"a": (4, 2.5, 3.25), "b": (1, 10.0, 10.0)}
+    left = spark.createDataFrame([(1, "x")], "id int, a string")
+    right = spark.createDataFrame([(2, 5)], "id int, b int")
+    rows = sorted(tuple(r) for r in stack([("l", left), ("r", right)]).collect())
+    assert rows == [(1, "x", "l", None), (2, None, "r", 5)]
