@@ -41,11 +41,18 @@ def suggestion_upsert_job(spark: SparkSession, base: str, staff=None) -> DataFra
 
 
 def run_suggestion_upsert(spark: SparkSession, history_path: str, fresh: DataFrame,
-                          staff: dict[int, str]) -> None:
-    """Merge a fresh extract into the stored history; rerunning changes nothing."""
-    history = spark.read.parquet(history_path)
-    merged = latest_suggestions(history.unionByName(fresh, allowMissingColumns=True))
-    replace_table(spark, merged, history_path)
+                          staff: dict[int, str], first_load: bool = False) -> None:
+    """Merge a fresh extract (staff as ids) into the stored table (staff as names).
+
+    The fresh rows are named, the newest row per suggestion wins, and the
+    merged table replaces the stored one through a staging copy, so the
+    stored table can be read while it is rebuilt.  Rerunning with the same
+    extract changes nothing.  ``first_load`` starts the table from the extract.
+    """
+    named = name_staff(fresh, staff).select(*UPSERT_COLUMNS)
+    rows = named if first_load else \
+        spark.read.parquet(history_path).select(*UPSERT_COLUMNS).unionByName(named)
+    replace_table(spark, latest_suggestions(rows), history_path)
 
 
 SUGGESTION_UPSERT_SQL = """
