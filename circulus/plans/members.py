@@ -748,3 +748,54 @@ def member_geography(df: DataFrame, towns=TOWNS, neighbours=(), library_towns=()
         "resident": F.coalesce(known == home, F.lit(False)),
         "iris": F.when(F.col(census).startswith("59"), F.col(census)),
     })
+
+
+COHORT_RETURN_SQL = f"""
+WITH m AS ({member_codes_sql()}),
+coh AS (SELECT DISTINCT borrowernumber FROM borrower_attributes
+        WHERE code = 'ACTION' AND upper(trim(attribute)) = 'CHOL'),
+loans AS (SELECT * FROM issues UNION ALL SELECT * FROM old_issues),
+v AS (SELECT borrowernumber, count(DISTINCT CAST(issuedate AS DATE)) AS visits FROM loans
+      WHERE issuedate >= TIMESTAMP '2025-01-01' AND issuedate < TIMESTAMP '2026-01-01'
+        AND branchcode = 'MED' AND borrowernumber IS NOT NULL GROUP BY 1),
+r AS (SELECT m.borrowernumber, m.age, m.town, m.tenure, coalesce(v.visits, 0) AS visits,
+             m.borrowernumber IN (SELECT borrowernumber FROM coh) AS in_cohort
+      FROM m LEFT JOIN v USING (borrowernumber)),
+t AS (SELECT 'all' AS grp, * FROM r UNION ALL SELECT 'cohort', * FROM r WHERE in_cohort
+      UNION ALL SELECT 'peers', * FROM r WHERE age BETWEEN 14 AND 16 AND town = '{TOWNS[0]}'),
+b AS (SELECT grp, CASE WHEN tenure = 0 THEN 'less than a year' ELSE 'a year or more' END AS ten,
+             CASE WHEN visits > 3 THEN 'more than 3' ELSE CAST(visits AS VARCHAR) END AS vis FROM t),
+c AS (SELECT grp, ten, vis, count(*) AS members FROM b
+      GROUP BY GROUPING SETS ((grp, ten, vis), (grp, vis)))
+SELECT grp AS "group", ten AS tenure, vis AS visits, members,
+       100.0 * members / nullif(sum(members) OVER (PARTITION BY grp, ten), 0) AS share
+FROM c
+"""
+
+
+def _sunday_audience_sql() -> str:
+    from .activity import USER_SERVICE_MATRIX_SQL
+    age = f"CASE WHEN mc.age_code <> 'NC' THEN {_band_sql('mc.age', COARSE_AGE_BOUNDS)} END"
+    dims = " UNION ALL ".join(
+        f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, sunday_visitor FROM vis"
+        for d in SUNDAY_DIMENSIONS)
+    return f"""
+WITH mat AS ({USER_SERVICE_MATRIX_SQL}),
+mc AS ({member_codes_sql()}),
+vis AS (SELECT mat.sunday_visitor, mc.town, mc.iris, mc.sex_code, {age} AS age_band
+        FROM mat LEFT JOIN mc USING (borrowernumber) WHERE mat.total > 0),
+l AS ({dims}),
+per AS (SELECT dimension, value, sum(CAST(sunday_visitor AS INT)) AS sunday_visitors,
+               count(*) AS visitors FROM l GROUP BY 1, 2)
+SELECT dimension, value, sunday_visitors, visitors,
+  100.0 * sunday_visitors / nullif(sum(sunday_visitors) OVER (PARTITION BY dimension), 0) AS share_of_sunday,
+  100.0 * visitors / nullif(sum(visitors) OVER (PARTITION BY dimension), 0) AS share_of_all
+FROM per
+UNION ALL
+SELECT 'all', NULL, sum(CAST(sunday_visitor AS INT)), count(*),
+       100.0 * sum(CAST(sunday_visitor AS INT)) / nullif(count(*), 0), 100.0
+FROM vis
+"""
+
+
+SUNDAY_AUDIENCE_SQL = _sunday_audience_sql()

@@ -64,3 +64,12 @@ def test_member_geography(spark):
                    ("GRANDPRÉ-LE-BAS", "non", "non", False, "591230102"),
                    ("AUTRE", "NP", "non", False, None),
                    (None, "NP", "non", False, None)]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_cohort_and_sunday_match_oracle(spark, request, which):
+    from circulus.plans import members as M
+    from oracle import assert_same
+    base = request.getfixturevalue(which)
+    assert_same(M.cohort_return_job(spark, base), M.COHORT_RETURN_SQL, base)
+    assert_same(M.sunday_audience_job(spark, base), M.SUNDAY_AUDIENCE_SQL, base)
