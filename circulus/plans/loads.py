@@ -256,3 +256,24 @@ def print_distribution(prints: DataFrame, top: int = 11) -> DataFrame:
                 "rank", "day", "card", F.lit(1).cast("bigint").alias("user_days"), "pages",
                 F.lit(None).cast("double").alias("share_of_user_days"),
                 F.lit(None).cast("double").alias("share_of_pages"))))
+
+
+# ---------------------------------------------------------------- wifi sessions
+
+# Positional columns of the wifi log export.
+WIFI_LOG_COLUMNS = ["wifi_session_id", "session_date_heure_deb", "session_date_heure_fin",
+                    "adh_cardnumber"]
+WIFI_SPACE = "Wifi"
+
+
+def wifi_session_facts(log: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Wifi sessions as session facts: the same parsing, end fallback, member
+    profile and calendar parts as computer sessions, in the ``Wifi`` space
+    without a workstation."""
+    lines = log.select(F.col("wifi_session_id").cast("bigint").alias("log_line"),
+                       F.col("session_date_heure_deb").cast("string").alias("start_text"),
+                       F.col("session_date_heure_fin").cast("string").alias("end_text"),
+                       F.lit(WIFI_SPACE).alias("space"),
+                       F.lit(None).cast("string").alias("workstation"),
+                       F.col("adh_cardnumber").alias("cardnumber"))
+    return session_facts(lines, borrowers)

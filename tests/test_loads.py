@@ -50,3 +50,18 @@ def test_print_distribution(spark):
     assert bands == {"1": (1, 1, 25.0), "2": (1, 2, 25.0), "3": (1, 4, 25.0), "51": (1, 60, 25.0)}
     top = sorted((r.rank, r.card, r.pages) for r in out if r.section == "top")
     assert top == [(1, "a", 60), (2, "a", 4)]
+
+
+def test_wifi_session_facts(spark):
+    from circulus.plans.loads import wifi_session_facts
+    # Made-up wifi log rows and member.
+    log = spark.createDataFrame(
+        [(1, "2025-03-02 15:00:00", "2025-03-02 15:31:00", "AB1"),
+         (2, "2025-03-03 10:00:00", "0000-00-00 00:00:00", None), (3, "bad", None, "AB1")],
+        "wifi_session_id long, session_date_heure_deb string, session_date_heure_fin string, "
+        "adh_cardnumber string")
+    members = spark.createDataFrame([(7, "ab1", "BIBL")],
+                                    "borrowernumber long, cardnumber string, categorycode string")
+    rows = sorted(wifi_session_facts(log, members).collect(), key=lambda r: r.start)
+    assert [(r.space, r.borrowernumber, r.duration_min, r.weekday, r.hour) for r in rows] == [
+        ("Wifi", 7, 31, 7, 15), ("Wifi", None, 0, 1, 10)]
