@@ -45,16 +45,22 @@ def cascade_match(left: DataFrame, right: DataFrame, left_id: str, right_id: str
     unmatched row of either side with a null partner and a null pass.
 
     Both inputs carry their id and the columns ``ts``, ``item`` and ``member``.
+    The id pairs of each pass are checkpointed to the shared checkpoint folder;
+    the rows left for the next pass are the inputs minus all pairs found so
+    far, so every pass reads the inputs once instead of recomputing the
+    earlier passes.
     """
-    a, b = _keyed(left), _keyed(right)
+    a0, b0 = _keyed(left), _keyed(right)
+    a, b = a0, b0
     found = None
     for n, keys in enumerate(passes, start=1):
         keys = list(keys)
         pairs = (_ranked(a, keys, left_id).join(_ranked(b, keys, right_id), [*keys, "__rank"])
-                 .select(left_id, right_id, F.lit(n).alias("match_pass")))
+                 .select(left_id, right_id, F.lit(n).alias("match_pass"))
+                 .checkpoint(eager=True))
         found = pairs if found is None else found.unionByName(pairs)
-        a = a.join(pairs.select(left_id), left_id, "left_anti")
-        b = b.join(pairs.select(right_id), right_id, "left_anti")
+        a = a0.join(found.select(left_id), left_id, "left_anti")
+        b = b0.join(found.select(right_id), right_id, "left_anti")
     null_pass = F.lit(None).cast("int").alias("match_pass")
     lone_left = a.select(left_id, F.lit(None).cast("bigint").alias(right_id), null_pass)
     lone_right = b.select(F.lit(None).cast("bigint").alias(left_id), right_id, null_pass)
