@@ -55,7 +55,10 @@ def nearest_text(queries: DataFrame, reference: DataFrame, query_col: str = "tex
         .select(F.lit("q").alias("side"), "doc", F.lit(-1).cast("long").alias("ord"))
     r = reference.select(F.lit("r").alias("side"), F.col(ref_col).alias("doc"),
                          F.col(ref_order).cast("long").alias("ord"))
-    docs = q.unionByName(r)
+    # The distinct texts are few; materialising them once keeps every later
+    # step (document frequencies, norms, both sides of the candidate join)
+    # from rescanning the inputs.
+    docs = q.unionByName(r).checkpoint(eager=True)
     grams = docs.select("side", "doc", "ord",
                         F.explode(trigrams(normalise_for_match(F.col("doc")))).alias("g"))
     tf = grams.groupBy("side", "doc", "ord", "g").agg(F.count("*").alias("tf"))

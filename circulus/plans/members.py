@@ -633,30 +633,31 @@ def sunday_audience(matrix: DataFrame, borrowers: DataFrame, as_of) -> DataFrame
     """Who comes on Sundays: visitors seen on a Sunday against all visitors.
 
     ``matrix`` is the member-by-service table (``sunday_visitor``, ``total``).
-    The first row (dimension ``all``) gives the share of visitors seen on a
+    The row of dimension ``all`` gives the share of visitors seen on a
     Sunday; then, for town, census area, age band and sex, each category's
-    share among Sunday visitors and among all visitors.
+    share among Sunday visitors and among all visitors.  All rows come from
+    one aggregation of the visitors unpivoted per dimension.
     """
     codes = member_codes(borrowers, as_of).select(
         "borrowernumber", "town", "iris", "sex_code",
         band(F.when(F.col("age_code") != "NC", F.col("age")), COARSE_AGE_BOUNDS).alias("age_band"))
     visitors = matrix.where(F.col("total") > 0).select("borrowernumber", "sunday_visitor") \
         .join(codes, "borrowernumber", "left")
-    sunday = F.col("sunday_visitor").cast("int")
-    overall = visitors.agg(F.count("*").alias("visitors"), F.sum(sunday).alias("sunday_visitors")) \
-        .select(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"),
-                "sunday_visitors", "visitors")
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
-                      for d in SUNDAY_DIMENSIONS])
+    everyone = F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))
+    pairs = F.array(everyone, *[F.struct(F.lit(d).alias("dimension"),
+                                         F.col(d).cast("string").alias("value"))
+                                for d in SUNDAY_DIMENSIONS])
     per = visitors.select("sunday_visitor", F.inline(pairs)).groupBy("dimension", "value").agg(
         F.sum(F.col("sunday_visitor").cast("int")).alias("sunday_visitors"),
         F.count("*").alias("visitors"))
     per = with_share(with_share(per, "sunday_visitors", ["dimension"], "share_of_sunday"),
                      "visitors", ["dimension"], "share_of_all")
-    overall = overall.withColumn("share_of_sunday",
-                                 F.try_divide(F.col("sunday_visitors") * 100.0,
-                                              F.when(F.col("visitors") != 0, F.col("visitors"))))
-    return per.unionByName(overall.withColumn("share_of_all", F.lit(100.0)))
+    is_all = F.col("dimension") == "all"
+    return per.withColumns({
+        "share_of_sunday": F.when(is_all, F.try_divide(
+            F.col("sunday_visitors") * 100.0, F.when(F.col("visitors") != 0, F.col("visitors"))))
+        .otherwise(F.col("share_of_sunday")),
+        "share_of_all": F.when(is_all, F.lit(100.0)).otherwise(F.col("share_of_all"))})
 
 
 def sunday_audience_job(spark: SparkSession, base: str, year: int = 2025,
@@ -794,7 +795,7 @@ FROM per
 UNION ALL
 SELECT 'all', NULL, sum(CAST(sunday_visitor AS INT)), count(*),
        100.0 * sum(CAST(sunday_visitor AS INT)) / nullif(count(*), 0), 100.0
-FROM vis
+FROM vis HAVING count(*) > 0
 """
 
 
