@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import (as_date, date_lit, day_start, iso_week, iso_weekday,
@@ -423,18 +423,22 @@ def monthly_digest(spark: SparkSession, events: DataFrame, month: str) -> DataFr
     first = as_date(month + "-01")
     nxt = add_months(first, 1)
     ly_first, ly_next = add_months(first, -12), add_months(nxt, -12)
-    cur = events.where(in_range("ts", _ts(first), _ts(nxt)))
-    daily = cur.groupBy("service", F.to_date("ts").alias("day")).agg(F.sum("n").alias("d"))
+    # Both months are read in one pass: one daily aggregate per service gives
+    # the month's total, last year's total, the record day and the open days.
+    current = in_range("ts", _ts(first), _ts(nxt))
+    both = events.where(current | in_range("ts", _ts(ly_first), _ts(ly_next))) \
+        .withColumn("current", current)
+    daily = both.groupBy("service", "current", F.to_date("ts").alias("day")) \
+        .agg(F.sum("n").alias("d"))
+    now, d, day = F.col("current"), F.col("d"), F.col("day")
     per_service = daily.groupBy("service").agg(
-        F.sum("d").cast("bigint").alias("total"),
-        F.min_by(F.struct("day", "d"), F.struct(-F.col("d"), F.col("day"))).alias("rec"))
-    open_days = (daily.where((F.col("service") == "entries") & (F.col("d") > 0))
-                 .agg(F.count("*").alias("open_days")))
-    last_year = (events.where(in_range("ts", _ts(ly_first), _ts(ly_next)))
-                 .groupBy("service").agg(F.sum("n").cast("bigint").alias("last_year")))
+        F.sum(F.when(now, d)).cast("bigint").alias("total"),
+        F.sum(F.when(~now, d)).cast("bigint").alias("last_year"),
+        F.min_by(F.struct("day", "d"), F.when(now, F.struct(-d, day))).alias("rec"),
+        F.count(F.when(now & (F.col("service") == "entries") & (d > 0), 1)).alias("open_days"))
     svc = spark.createDataFrame([(s,) for s in SERVICES_28D], "service string")
-    out = (svc.join(per_service, "service", "left").join(last_year, "service", "left")
-           .crossJoin(F.broadcast(open_days)))
+    out = svc.join(per_service, "service", "left").withColumn(
+        "open_days", F.coalesce(F.max("open_days").over(Window.partitionBy(F.lit(1))), F.lit(0)))
     total = F.coalesce("total", F.lit(0)).cast("bigint")
     ly = F.coalesce("last_year", F.lit(0)).cast("bigint")
     return out.select("service", total.alias("total"),
