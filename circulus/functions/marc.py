@@ -29,26 +29,50 @@ def parse_marcxml(c) -> Column:
 def field_values(record, tag: str, codes: str) -> Column:
     """Per occurrence of ``tag``: its ``codes`` subfields joined in selector order.
 
-    Empty subfields and occurrences without any selected subfield are skipped.
+    Each subfield is tagged with the position of its code in ``codes`` and its
+    own position, so one sort gives selector order and, within a code,
+    document order; the expression stays the same size however many codes
+    are selected.  Empty subfields and occurrences without any selected
+    subfield are skipped.
     """
     rec = col_(record)
     fields = F.filter(rec.getField("datafield"), lambda f: f.getField("_tag") == tag)
-
-    def values_of(f, code):
-        chosen = F.filter(f.getField("subfield"), lambda s: s.getField("_code") == code)
-        return F.transform(chosen, lambda s: s.getField("_VALUE"))
+    selector = F.lit(codes)
 
     def one(f):
-        parts = F.concat(*[values_of(f, code) for code in codes]) if len(codes) > 1 \
-            else values_of(f, codes)
-        kept = F.filter(parts, lambda v: v.isNotNull() & (v != ""))
-        return F.array_join(kept, SUBFIELD_SEPARATOR)
+        tagged = F.transform(f.getField("subfield"), lambda s, i: F.struct(
+            F.when(F.length(s.getField("_code")) == 1, F.instr(selector, s.getField("_code")))
+            .alias("o"), i.alias("i"), s.getField("_VALUE").alias("v")))
+        kept = F.filter(tagged, lambda t: (t.getField("o") > 0) & t.getField("v").isNotNull()
+                        & (t.getField("v") != ""))
+        return F.array_join(F.transform(F.array_sort(kept), lambda t: t.getField("v")),
+                            SUBFIELD_SEPARATOR)
 
     return F.filter(F.transform(fields, one), lambda v: v != "")
 
 
+def _marc_value_sql(name: str, tag: str, codes: str) -> str:
+    """The selector of ``marc_value`` as one SQL expression over record column ``name``."""
+    if tag < "010":
+        return (f"coalesce(array_join(transform(filter(`{name}`.controlfield, c -> c._tag = '{tag}'), "
+                f"c -> c._VALUE), '{FIELD_SEPARATOR}'), '')")
+    one = (f"f -> array_join(transform(array_sort(filter(transform(f.subfield, (s, i) -> "
+           f"named_struct('o', CASE WHEN length(s._code) = 1 THEN instr('{codes}', s._code) END, "
+           f"'i', i, 'v', s._VALUE)), t -> t.o > 0 AND t.v IS NOT NULL AND t.v <> '')), "
+           f"t -> t.v), '{SUBFIELD_SEPARATOR}')")
+    fields = f"filter(`{name}`.datafield, f -> f._tag = '{tag}')"
+    return (f"coalesce(array_join(filter(transform({fields}, {one}), v -> v <> ''), "
+            f"'{FIELD_SEPARATOR}'), '')")
+
+
 def marc_value(record, tag: str, codes: str = "") -> Column:
-    """Selector value: control fields whole, data fields joined; absent gives ''."""
+    """Selector value: control fields whole, data fields joined; absent gives ''.
+
+    Given the record as a column name, the selector is built as one SQL
+    expression; given a computed column, from column functions.
+    """
+    if isinstance(record, str):
+        return F.expr(_marc_value_sql(record, tag, codes))
     rec = col_(record)
     if tag < "010":
         vals = F.transform(F.filter(rec.getField("controlfield"),
@@ -140,7 +164,7 @@ def marc_describe(record, heritage_codes=()) -> dict[str, Column]:
     """
     rec = col_(record)
     leader = rec.getField("leader")
-    date_100 = F.substring(marc_value(rec, "100", "a"), 10, 4)
+    date_100 = F.substring(marc_value(record, "100", "a"), 10, 4)
     items = F.filter(rec.getField("datafield"), lambda f: f.getField("_tag") == ITEM_TAG)
     copy_codes = F.flatten(F.transform(items, lambda f: F.transform(
         F.filter(f.getField("subfield"), lambda s: s.getField("_code") == "h"),
@@ -148,27 +172,27 @@ def marc_describe(record, heritage_codes=()) -> dict[str, Column]:
     return {
         "record_type": _label(F.substring(leader, 7, 1), RECORD_TYPES),
         "bib_level": _label(F.substring(leader, 8, 1), BIB_LEVELS),
-        "record_id": marc_value(rec, "001"),
-        "isbn": marc_value(rec, "010", "a"),
-        "ark": marc_value(rec, "033", "a"),
-        "ean": marc_value(rec, "073", "a"),
-        "format": _label(marc_value(rec, "099", "t"), FORMAT_LABELS),
-        "title": marc_value(rec, "200", "a"),
-        "full_title": marc_value(rec, "200", "ae"),
-        "key_title": first_of(marc_value(rec, "530", "a"), marc_value(rec, "200", "ae")),
-        "part_title": first_of(marc_value(rec, "464", "t"), marc_value(rec, "200", "ae")),
-        "volume": first_of(marc_value(rec, "200", "h"), marc_value(rec, "461", "v")),
-        "series": marc_values(rec, ["410t", "225a"]),
-        "responsibility": first_of(marc_values(rec, RESPONSIBILITY_SELECTORS),
-                                   marc_value(rec, "200", "f")),
-        "subjects": marc_values(rec, SUBJECT_SELECTORS),
-        "date": first_of(date_100, marc_value(rec, "214", "d"), marc_value(rec, "210", "d"),
-                         marc_value(rec, "219", "d")),
-        "publisher": first_of(marc_value(rec, "214", "c"), marc_value(rec, "210", "c"),
-                              marc_value(rec, "219", "c")),
-        "place": first_of(marc_value(rec, "214", "a"), marc_value(rec, "210", "a"),
-                          marc_value(rec, "219", "a")),
-        "agency": marc_value(rec, "801", "b"),
+        "record_id": marc_value(record, "001"),
+        "isbn": marc_value(record, "010", "a"),
+        "ark": marc_value(record, "033", "a"),
+        "ean": marc_value(record, "073", "a"),
+        "format": _label(marc_value(record, "099", "t"), FORMAT_LABELS),
+        "title": marc_value(record, "200", "a"),
+        "full_title": marc_value(record, "200", "ae"),
+        "key_title": first_of(marc_value(record, "530", "a"), marc_value(record, "200", "ae")),
+        "part_title": first_of(marc_value(record, "464", "t"), marc_value(record, "200", "ae")),
+        "volume": first_of(marc_value(record, "200", "h"), marc_value(record, "461", "v")),
+        "series": marc_values(record, ["410t", "225a"]),
+        "responsibility": first_of(marc_values(record, RESPONSIBILITY_SELECTORS),
+                                   marc_value(record, "200", "f")),
+        "subjects": marc_values(record, SUBJECT_SELECTORS),
+        "date": first_of(date_100, marc_value(record, "214", "d"), marc_value(record, "210", "d"),
+                         marc_value(record, "219", "d")),
+        "publisher": first_of(marc_value(record, "214", "c"), marc_value(record, "210", "c"),
+                              marc_value(record, "219", "c")),
+        "place": first_of(marc_value(record, "214", "a"), marc_value(record, "210", "a"),
+                          marc_value(record, "219", "a")),
+        "agency": marc_value(record, "801", "b"),
         "heritage": F.exists(copy_codes, lambda c: c.isin(*heritage_codes))
         if heritage_codes else F.lit(False),
         "copies": F.size(items),

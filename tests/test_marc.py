@@ -54,3 +54,14 @@ def test_marc_describe(spark):
     assert got["heritage"] is True and got["copies"] == 2
     assert (got["authority_links"], got["local_links"]) == ("cb111", "204")
     assert got["volume"] == "" and got["series"] == ""
+
+
+def test_describe_by_name_equals_by_column(spark, small_dir):
+    from circulus.functions.marc import marc_describe, parse_marcxml
+    rec = spark.read.parquet(f"{small_dir}/biblio.parquet").where("metadata IS NOT NULL") \
+        .select("biblionumber", parse_marcxml("metadata").alias("rec"))
+    by_name = marc_describe("rec", ["A101"])
+    by_col = marc_describe(F.col("rec"), ["A101"])
+    a = sorted(tuple(r) for r in rec.select("biblionumber", *[c.alias(n) for n, c in by_name.items()]).collect())
+    b = sorted(tuple(r) for r in rec.select("biblionumber", *[c.alias(n) for n, c in by_col.items()]).collect())
+    assert a == b and len(a) > 0
