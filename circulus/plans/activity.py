@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import (as_date, date_lit, day_start, iso_week, iso_weekday,
+from ..functions.dates import (as_date, day_start, iso_week, iso_weekday,
                                iso_year, last_sunday_before, add_months, calendar_parts)
 from ..functions.numbers import growth, safe_divide
 from ..sources.tables import Tables

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_weekday
 from ..functions.numbers import growth
 from ..sources.tables import Tables
-from .activity import in_range
 from .loads import gate_counts, session_facts
 
 INDICATORS = ["open_days", "entries", "sunday_share", "loans", "borrowers_active", "holds",

@@ -1,4 +1,4 @@
-from circulus.plans.exports import ROUND_TRIP_COLUMNS, delimited_round_trip, \
+from circulus.plans.exports import delimited_round_trip, \
     DELIMITED_ROUND_TRIP_SQL, delimited_round_trip_job
 from circulus.sources.files import read_json_pages, write_json_pages
 from circulus.sources.tables import Tables

@@ -1,8 +1,6 @@
 """Writers: each required output is written and read back."""
 
-import datetime as dt
 import gzip
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
