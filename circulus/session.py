@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoint files of datasets that are no longer referenced are removed,
+    # so the shared checkpoint folder does not grow with every run.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -55,3 +58,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/circulus-{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``scratch_path`` in this run, once nothing reads it.
+
+    Only paths under the checkpoint root that carry the library's scratch
+    prefix are accepted; anything else is refused.
+    """
+    root = checkpoint_root(spark)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if not path.startswith(root + "/") or not name.startswith("circulus-"):
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

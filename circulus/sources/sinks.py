@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import discard_scratch, scratch_path
 
 
 def stage(spark: SparkSession, df: DataFrame, purpose: str,
-          partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise ``df`` into a fresh staging folder and read it back."""
+          partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
+    """Materialise ``df`` into a fresh staging folder; return it read back and the folder."""
     path = scratch_path(spark, purpose)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
@@ -31,16 +31,19 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
 
     ``df`` may be derived from ``path`` itself: it is staged first, so the
     target is only written once its new content no longer depends on it.
+    The staging folder is removed once the target is written.
     """
-    staged = stage(spark, df, "partitions", partition_by)
+    staged, folder = stage(spark, df, "partitions", partition_by)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_by).parquet(path)
+    discard_scratch(spark, folder)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table, even when ``df`` reads it."""
-    staged = stage(spark, df, "table")
+    staged, folder = stage(spark, df, "table")
     staged.write.mode("overwrite").parquet(path)
+    discard_scratch(spark, folder)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

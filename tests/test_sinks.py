@@ -93,3 +93,25 @@ def test_suggestion_upsert_is_idempotent(spark, small_dir, tmp_path):
     again = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert first == again
     assert first == sorted(tuple(r) for r in suggestion_upsert_job(spark, small_dir).collect())
+
+
+def test_rewrites_leave_no_staging_folder(spark, tmp_path):
+    from pathlib import Path
+    from circulus.session import checkpoint_root, discard_scratch
+    from circulus.sources.sinks import overwrite_partitions, replace_table
+    root = Path(checkpoint_root(spark).replace("file:", ""))
+
+    def staged():
+        return {p.name for p in root.glob("circulus-partitions-*")} | \
+            {p.name for p in root.glob("circulus-table-*")}
+
+    before = staged()
+    table = str(tmp_path / "t")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, part string")
+    df.write.partitionBy("part").parquet(table)
+    overwrite_partitions(spark, spark.read.parquet(table).where("part = 'a'"), table, ["part"])
+    replace_table(spark, df, str(tmp_path / "u"))
+    assert staged() == before
+    assert spark.read.parquet(table).count() == 2
+    with pytest.raises(ValueError):
+        discard_scratch(spark, str(tmp_path))
