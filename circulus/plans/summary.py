@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,17 @@ INDICATORS = ["open_days", "entries", "sunday_share", "loans", "borrowers_active
               "sessions", "new_members"]
 
 
-def _year_of(c) -> F.Column:
-    return F.year(c)
+def in_years(c: str, years, as_dates: bool = False) -> F.Column:
+    """``c`` falls in one of ``years``, written as half-open ranges so that the
+    filter reaches the Parquet scan (``year(c) IN (...)`` would not)."""
+    out = None
+    for y in sorted(set(years)):
+        lo, hi = dt.datetime(y, 1, 1), dt.datetime(y + 1, 1, 1)
+        lo_lit = F.lit(lo.date()) if as_dates else F.lit(lo).cast("timestamp_ntz")
+        hi_lit = F.lit(hi.date()) if as_dates else F.lit(hi).cast("timestamp_ntz")
+        term = (F.col(c) >= lo_lit) & (F.col(c) < hi_lit)
+        out = term if out is None else out | term
+    return out
 
 
 def annual_figures(t: Tables, years: list[int]) -> DataFrame:
@@ -30,15 +41,15 @@ def annual_figures(t: Tables, years: list[int]) -> DataFrame:
     ent = ent.select("year", "entries", (F.coalesce("sunday_e", F.lit(0)) * 100.0
                                          / F.when(F.col("entries") != 0, F.col("entries")))
                      .alias("sunday_share"))
-    loans = t.loans().where(F.year("issuedate").isin(*years)).groupBy(
+    loans = t.loans().where(in_years("issuedate", years)).groupBy(
         F.year("issuedate").alias("year")).agg(
         F.count("*").cast("double").alias("loans"),
         F.countDistinct("borrowernumber").cast("double").alias("borrowers_active"))
-    holds = t.holds.where(F.year("reservedate").isin(*years)).groupBy(
+    holds = t.holds.where(in_years("reservedate", years, as_dates=True)).groupBy(
         F.year("reservedate").alias("year")).agg(F.count("*").cast("double").alias("holds"))
     sessions = session_facts(t.kiosk_sessions, t.borrowers).where(F.year("start").isin(*years)) \
         .groupBy(F.year("start").alias("year")).agg(F.count("*").cast("double").alias("sessions"))
-    members = t.borrowers.where(F.year("dateenrolled").isin(*years)).groupBy(
+    members = t.borrowers.where(in_years("dateenrolled", years, as_dates=True)).groupBy(
         F.year("dateenrolled").alias("year")).agg(F.count("*").cast("double").alias("new_members"))
     spark = t.spark
     out = spark.createDataFrame([(y,) for y in years], "year int")
