@@ -48,3 +48,25 @@ def test_policy_sheets_cover_selected_collections(spark, small_dir):
     out = policy.policy_sheets_job(spark, small_dir).collect()
     assert out and all(r.sector and r.sheet.startswith(r.sector) for r in out)
     assert all(r.total <= r.sector_total for r in out)
+
+
+def test_policy_selection_at_any_level(spark):
+    # Made-up collection dictionary and a selection naming a level-2 label and a level-4 label.
+    collections = spark.createDataFrame(
+        [("A1", "Adultes", "Fiction", "Romans", "Policier"), ("A2", "Adultes", "Fiction", "Romans", None),
+         ("J1", "Jeunesse", "Fiction", "Albums", "Tout-petits"), ("A3", "Adultes", "Documentaire", "Histoire", None)],
+        "ccode string, lib1 string, lib2 string, lib3 string, lib4 string")
+    selections = spark.createDataFrame(
+        [("Fiction", 2, "Fiction"), ("Petits", 4, "Tout-petits")], "sheet string, level int, label string")
+    got = sorted((r.sheet, r.ccode, r.sub_label) for r in policy.sheet_codes(collections, selections).collect())
+    assert got == [("Fiction", "A1", "Romans"), ("Fiction", "A2", "Romans"), ("Fiction", "J1", "Albums"),
+                   ("Petits", "J1", None)]
+
+
+def test_barometer_genres_overlap(spark):
+    df = spark.createDataFrame(
+        [("J301", "Bande dessinée", "BD TIN"), ("J101", "Fiction", "J R DOU"), ("A201", "Documentaire", "944 NOR"),
+         (None, None, "FR/R ZOLA"), (None, None, None)],
+        "ccode string, lib2 string, itemcallnumber string")
+    got = [sorted(r.g) for r in df.select(barometer.genres_of(barometer.DEFAULT_GENRES).alias("g")).collect()]
+    assert got == [["comics"], ["fiction", "youth"], ["non_fiction"], ["fiction"], []]
