@@ -800,3 +800,30 @@ FROM vis HAVING count(*) > 0
 
 
 SUNDAY_AUDIENCE_SQL = _sunday_audience_sql()
+
+
+# ---------------------------------------------------------------- monthly headcount
+
+def monthly_borrowers(loans: DataFrame, year: int) -> DataFrame:
+    """Distinct borrowers per month and issue site in the year, and across sites
+    (``branchcode`` null); a member borrowing at two sites counts once in the
+    total."""
+    start, end = _year_range(year)
+    rows = loans.where(in_range("issuedate", start, end) & F.col("borrowernumber").isNotNull()) \
+        .select(F.month("issuedate").alias("month"), "branchcode", "borrowernumber")
+    m, b = F.col("month"), F.col("branchcode")
+    return rows.groupingSets([[m, b], [m]], m, b).agg(
+        F.countDistinct("borrowernumber").alias("borrowers"))
+
+
+def monthly_borrowers_job(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    return monthly_borrowers(Tables(spark, base).loans(), year)
+
+
+MONTHLY_BORROWERS_SQL = """
+WITH l AS (SELECT * FROM issues UNION ALL SELECT * FROM old_issues)
+SELECT month(issuedate) AS month, branchcode, count(DISTINCT borrowernumber) AS borrowers
+FROM l WHERE issuedate >= TIMESTAMP '2025-01-01' AND issuedate < TIMESTAMP '2026-01-01'
+  AND borrowernumber IS NOT NULL
+GROUP BY GROUPING SETS ((month(issuedate), branchcode), (month(issuedate)))
+"""

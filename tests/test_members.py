@@ -73,3 +73,9 @@ def test_cohort_and_sunday_match_oracle(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(M.cohort_return_job(spark, base), M.COHORT_RETURN_SQL, base)
     assert_same(M.sunday_audience_job(spark, base), M.SUNDAY_AUDIENCE_SQL, base)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_monthly_borrowers_matches_oracle(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(M.monthly_borrowers_job(spark, base), M.MONTHLY_BORROWERS_SQL, base)
