@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import (as_date, day_start, iso_week, iso_weekday,
                                iso_year, last_sunday_before, add_months, calendar_parts)
 from ..functions.numbers import growth, safe_divide
+from ..operators.reshape import attach_row
 from ..sources.tables import Tables
 from .loads import gate_counts, session_facts
 
@@ -193,9 +194,9 @@ def _drop_sunday_morning_entries(events: DataFrame) -> DataFrame:
 
 def service_days(spark: SparkSession, services, first: dt.date, last: dt.date) -> DataFrame:
     """The dense (service, day) domain; its size is bounded by the parameters."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    svc = spark.createDataFrame([(s,) for s in services], "service string")
-    return svc.crossJoin(days)
+    return (spark.range(1)
+            .select(F.explode(F.array(*[F.lit(s) for s in services])).alias("service"))
+            .select("service", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")))
 
 
 def daily_activity(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -269,7 +270,7 @@ def per_open_day(events: DataFrame, as_of) -> DataFrame:
                  .agg(F.sum(F.when(iso_weekday("day") == 7, 0.5).otherwise(1.0))
                       .alias("open_days")))
     svc = totals.sparkSession.createDataFrame([(s,) for s in SERVICES_28D], "service string")
-    out = svc.join(totals, "service", "left").crossJoin(F.broadcast(open_days))
+    out = attach_row(svc.join(totals, "service", "left"), open_days)
     od = F.coalesce("open_days", F.lit(0.0))
     divisor = F.when(F.col("service").isin("returns", "holds"), F.lit(28.0)).otherwise(od)
     return out.select(
@@ -318,8 +319,9 @@ def week_heatmap(spark: SparkSession, events: DataFrame, as_of) -> DataFrame:
     pivoted = (inside.withColumn("wd", iso_weekday("ts"))
                .groupBy("service", F.hour("ts").alias("hour"))
                .pivot("wd", list(range(2, 8))).agg(F.sum("n")))
-    domain = (spark.createDataFrame([(s,) for s in ("loans", "returns")], "service string")
-              .crossJoin(spark.range(9, 19).select(F.col("id").cast("int").alias("hour"))))
+    domain = (spark.range(1)
+              .select(F.explode(F.array(F.lit("loans"), F.lit("returns"))).alias("service"))
+              .select("service", F.explode(F.sequence(F.lit(9), F.lit(18))).alias("hour")))
     out = F.broadcast(domain).join(pivoted, ["service", "hour"], "left")
     return out.select("service", "hour", *[F.col(str(i + 2)).cast("bigint").alias(name)
                                            for i, name in enumerate(HEATMAP_DAYS)])

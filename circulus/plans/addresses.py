@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import col_
-from ..functions.numbers import ratio
+from ..functions.numbers import round_even
+from ..operators.shares import with_share
 from ..functions.text import collapse_spaces, normalise_text
 
 # Abbreviations written out before comparing: street types and saints.
@@ -78,7 +79,5 @@ def resolve_addresses(members: DataFrame, register: DataFrame) -> DataFrame:
 def match_rate(resolved: DataFrame) -> DataFrame:
     """Members per match kind and their share of all members with an address."""
     counts = resolved.groupBy("match").agg(F.count("*").alias("members"))
-    total = counts.agg(F.sum("members").alias("total"))
-    return counts.crossJoin(total).select("match", "members",
-                                          ratio("members", "total", percent=True, digits=1)
-                                          .alias("share"))
+    shared = with_share(counts, "members")
+    return shared.select("match", "members", round_even("share", 1).alias("share"))

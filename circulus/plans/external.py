@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
+from ..operators.reshape import attach_row
 
 # Characters 31-40 of a harvester log line hold its day (yyyy-mm-dd).
 LOG_DAY_START, LOG_DAY_LENGTH = 31, 10
@@ -72,7 +73,7 @@ def load_web_stats(export: DataFrame, calendar: DataFrame, origin: str,
     periods = calendar.select(F.col("date").cast("date").alias("date"),
                               F.when(F.col("holiday"), "vacances").otherwise("scolaire").alias("period"))
     last = calendar.agg(F.max(F.col("date").cast("date")).alias("last_day"))
-    checked = rows.crossJoin(F.broadcast(last)).withColumn(
+    checked = attach_row(rows, last).withColumn(
         "__ok", F.when(F.lit(as_date(today)) <= F.col("last_day"), F.lit(True))
         .otherwise(F.raise_error(F.lit("the holiday calendar ends before today; extend it first"))))
     return (checked.where(F.col("__ok")).drop("__ok", "last_day")

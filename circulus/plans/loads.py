@@ -277,3 +277,23 @@ def wifi_session_facts(log: DataFrame, borrowers: DataFrame) -> DataFrame:
                        F.lit(None).cast("string").alias("workstation"),
                        F.col("adh_cardnumber").alias("cardnumber"))
     return session_facts(lines, borrowers)
+
+
+def daily_prints(prints: DataFrame, as_of) -> DataFrame:
+    """Pages and print jobs per day and print type over the 28 days ending last
+    Sunday before ``as_of``; days and types without prints are filled with zero."""
+    import datetime as dt
+    from .activity import window_28d
+    first, last = window_28d(as_of)
+    inside = prints.where((F.col("printed_at") >= F.lit(dt.datetime(first.year, first.month, first.day)))
+                          & (F.col("printed_at") < F.lit(dt.datetime(last.year, last.month, last.day)
+                                                         + dt.timedelta(days=1)))
+                          & F.col("print_type").isNotNull())
+    counts = inside.groupBy(F.to_date("printed_at").alias("day"), "print_type").agg(
+        F.coalesce(F.sum("pages"), F.lit(0)).cast("bigint").alias("pages"),
+        F.count("*").alias("jobs"))
+    spark = prints.sparkSession
+    domain = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")) \
+        .select("day", F.explode(F.array(*[F.lit(t) for t in PRINT_TYPES.values()]))
+                .alias("print_type"))
+    return domain.join(counts, ["day", "print_type"], "left").fillna(0, ["pages", "jobs"])

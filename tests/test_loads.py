@@ -65,3 +65,16 @@ def test_wifi_session_facts(spark):
     rows = sorted(wifi_session_facts(log, members).collect(), key=lambda r: r.start)
     assert [(r.space, r.borrowernumber, r.duration_min, r.weekday, r.hour) for r in rows] == [
         ("Wifi", 7, 31, 7, 15), ("Wifi", None, 0, 1, 10)]
+
+
+def test_daily_prints_fills_days_and_types(spark):
+    from circulus.plans.loads import daily_prints
+    # Made-up print facts: as_of 2025-03-12 (a Wednesday) makes the window 2025-02-10 .. 2025-03-09.
+    rows = [(dt.datetime(2025, 3, 9, 16), 3, "COULEUR"), (dt.datetime(2025, 3, 9, 17), 2, "COULEUR"),
+            (dt.datetime(2025, 2, 10, 9), 1, "N&B"), (dt.datetime(2025, 3, 10, 9), 5, "N&B"),
+            (dt.datetime(2025, 3, 1, 9), 4, None)]
+    prints = spark.createDataFrame(rows, "printed_at timestamp_ntz, pages int, print_type string")
+    out = daily_prints(prints, "2025-03-12").collect()
+    assert len(out) == 56
+    got = {(r.day.isoformat(), r.print_type): (r.pages, r.jobs) for r in out if r.jobs}
+    assert got == {("2025-03-09", "COULEUR"): (5, 2), ("2025-02-10", "N&B"): (1, 1)}
