@@ -106,3 +106,45 @@ FROM cur JOIN prev USING (indicator)
 
 
 ANNUAL_SUMMARY_SQL = _summary_sql()
+
+
+# ---------------------------------------------------------------- mixes
+
+def annual_mix(t: Tables, year: int, as_of=None) -> DataFrame:
+    """Shares behind the annual figures, as rows (mix, category, count, share):
+    borrowing members by age band, sex and residence (coded at ``as_of``,
+    default the end of the year), and loans by issue site and by loan class.
+    Each mix is one aggregation; shares are over the mix's total."""
+    from .members import COARSE_AGE_BOUNDS, member_codes
+    from .survey import survey_columns
+    from ..operators.classify import band
+    from ..operators.shares import with_share
+    as_of = as_of or dt.date(year, 12, 31)
+    loans = t.loans().where(in_years("issuedate", [year]))
+    borrowers = loans.where(F.col("borrowernumber").isNotNull()).select("borrowernumber").distinct()
+    codes = member_codes(t.borrowers, as_of).select(
+        "borrowernumber", "sex_code", F.col("town").alias("residence"),
+        band(F.when(F.col("age_code") != "NC", F.col("age")), COARSE_AGE_BOUNDS).alias("age_band"))
+    members = borrowers.join(codes, "borrowernumber", "left")
+    member_pairs = F.array(*[F.struct(F.lit(f"members_by_{d}").alias("mix"),
+                                      F.col(d).cast("string").alias("category"))
+                             for d in ("age_band", "sex_code", "residence")])
+    member_mix = members.select(F.inline(member_pairs)).groupBy("mix", "category") \
+        .agg(F.count("*").alias("count"))
+    items = t.copies.select(F.col("itemnumber").alias("__item"), F.col("biblionumber").alias("__b"),
+                            "ccode", "location")
+    titles = t.biblio.select(F.col("biblionumber").alias("__bib"), "itemtype")
+    classed = (loans.join(items, loans["itemnumber"] == items["__item"], "left")
+               .join(titles, F.col("__b") == F.col("__bib"), "left"))
+    loan_class = survey_columns("ccode", "location", "itemtype")["loan_class"]
+    loan_pairs = F.array(
+        F.struct(F.lit("loans_by_site").alias("mix"), F.col("branchcode").alias("category")),
+        F.struct(F.lit("loans_by_class").alias("mix"),
+                 F.when(F.col("__item").isNotNull(), loan_class).alias("category")))
+    loan_mix = classed.select(F.inline(loan_pairs)).groupBy("mix", "category") \
+        .agg(F.count("*").alias("count"))
+    return with_share(member_mix.unionByName(loan_mix), "count", ["mix"])
+
+
+def annual_mix_job(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    return annual_mix(Tables(spark, base), year)
