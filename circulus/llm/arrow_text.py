@@ -18,6 +18,10 @@ BASE = np.uint64(0x9E3779B97F4A7C15)  # any odd number has an inverse modulo 2^6
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SLICE_BYTES = 4_000_000
 
+#: Whether a byte is part of words: of those between white space, and of plain ones.
+WORD_BYTES = np.array([[b not in b" \t\n\v\f\r" for b in range(256)],
+                       [b > 127 or chr(b).isalnum() for b in range(256)]])
+
 _powers: dict[np.uint64, np.ndarray] = {}
 
 
@@ -69,12 +73,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(column: pa.Array, fold_case: bool = False) -> Words:
-    """All words of the column in order; ``fold_case`` lowers A-Z before hashing."""
+def words(column: pa.Array, fold_case: bool = False, plain: bool = False) -> Words:
+    """All words of the column in order.
+
+    ``fold_case`` lowers A-Z before hashing.  With ``plain``, ASCII characters
+    other than letters and digits separate words too.
+    """
     data, offsets = utf8(column)
     if fold_case:
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = WORD_BYTES[int(plain)][data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
