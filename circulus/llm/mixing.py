@@ -145,6 +145,12 @@ def mix_documents(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:
     return sample_mix(placed, {c: flattened_targets(placed, c) for c in ("source", "lang", "topic")}, share)
 
 
+def draw_mix(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:
+    """The rows of ``docs`` drawn by ``mix_documents``; rows without a doc_id stay."""
+    left_out = mix_documents(docs, share).where("not sampled").select("doc_id").distinct()
+    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+
+
 def mix_documents_job(spark: SparkSession, base: str) -> DataFrame:
     """Sampling probability and draw of every document."""
     return mix_documents(spark.read.parquet(f"{base}/documents.parquet"))

@@ -172,6 +172,20 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     return Examples(telling, kept, total.n, total.toxic)
 
 
+def column_scores(column: pa.Array, index: Examples) -> tuple[list[float], list[list[int]]]:
+    """Score and evidence of each text of a column."""
+    scores, evidence = [], []
+    for at, to in slices(column):
+        row, term, uses, _ = term_counts(column[at:to], index.term)
+        score, shown = [index.none] * (to - at), [[]] * (to - at)
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        for a, b in zip(starts, np.append(starts[1:], len(row)), strict=True):
+            score[row[a]], shown[row[a]] = index.score(term[a:b], uses[a:b])
+        scores += score
+        evidence += shown
+    return scores, evidence
+
+
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """doc_id, score from 0 to 1 and the evidence (examples' ids, nearest first) of every whole text.
 
@@ -181,17 +195,11 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(examples)  # bounded by the number of examples
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for batch in batches:
-            for at, to in slices(batch.column(1)):
-                row, term, uses, _ = term_counts(batch.column(1)[at:to], index.term)
-                score, evidence = [index.none] * (to - at), [[]] * (to - at)
-                starts = np.flatnonzero(np.diff(row, prepend=-1))
-                for a, b in zip(starts, np.append(starts[1:], len(row)), strict=True):
-                    score[row[a]], evidence[row[a]] = index.score(term[a:b], uses[a:b])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at:to], pa.array(score, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
-                    names=["doc_id", "score", "evidence"])
+            score, evidence = column_scores(batch.column(1), shared.value)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(score, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                names=["doc_id", "score", "evidence"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(run, "doc_id long, score double, evidence array<long>")
@@ -204,9 +212,14 @@ def held_out(doc_id: Column) -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score under ``threshold``; labels of held-out documents are not used."""
-    scores = score_toxicity(docs, learn_examples(docs, labels.where(~held_out(F.col("doc_id")))))
-    toxic = scores.where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    examples = learn_examples(docs, labels.where(~held_out(F.col("doc_id"))))
+    shared = docs.sparkSession.sparkContext.broadcast(examples)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(column_scores(pa.array(texts, pa.string(), from_pandas=True), shared.value)[0], dtype=float)
+
+    return docs.where(score(F.col("text").cast("string")) < threshold)
 
 
 def score_toxicity_job(spark: SparkSession, base: str) -> DataFrame:
