@@ -8,9 +8,10 @@ empty.  Three registers make a band; documents that share a band are compared.
 At the threshold of 0.75 a pair shares no band once in five million times.
 
 Groups stay linear in their size: copies with equal sets are one class from the
-start, each band compares its members with one centre first, and only members
-that this leaves apart from the rest of their band are compared with the
-others.
+start, and each band compares its members with one centre, drawn anew for those
+left apart as long as that links many.  What is still apart then mostly shares
+no more than a common passage; those documents are paired by their rare
+shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
@@ -31,6 +32,8 @@ BANDS, BAND_REGISTERS = 28, 3
 MANTISSA_BITS = 10
 #: Confirmation starts this far below the threshold: over five standard errors of the estimate.
 ESTIMATE_MARGIN = 0.25
+#: Centres are drawn anew while at least one in so many comparisons with them finds a link.
+LINKING_SHARE = 10
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +132,47 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
         .where(F.col("n_common") * 100 >= F.col("n_all") * percent).select("a", "b")
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, to in slices(batch.column(1)):
+            keys, bounds = shingle_sets(batch.column(1)[at:to])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[at:to], batch.column(2)[at:to], batch.column(3)[at:to],
+                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(keys.view(np.int64)))],
+                names=["doc_id", "group", "outside", "shingles"])
+
+
+def rare_shingle_pairs(docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can reach ``percent`` between a document marked ``outside`` and one of another group.
+
+    Sets this similar share a shingle among the rarest ``100 - percent``
+    hundredths of each, whatever the order of equally rare ones.  A passage
+    that many documents quote is frequent, so it brings none of them together.
+    """
+    rows = docs.select("doc_id", "text", "group", "outside").mapInArrow(
+        _sets, "doc_id long, group long, outside boolean, shingles array<long>") \
+        .select("doc_id", "group", "outside", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    rows, _ = stage(docs.sparkSession, rows, "shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    order = Window.partitionBy("doc_id").orderBy(F.coalesce("n_docs", F.lit(1)), "shingle")
+    first = rows.join(common, "shingle", "left").withColumn("rank", F.row_number().over(order)) \
+        .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("n_docs > 1")
+    first, _ = stage(docs.sparkSession, first.select("doc_id", "group", "outside", "shingle"), "rare")
+    x = first.where("outside").select("shingle", F.col("doc_id").alias("x"), F.col("group").alias("gx"))
+    y = first.select("shingle", F.col("doc_id").alias("y"), F.col("group").alias("gy"))
+    return x.join(y, "shingle").where("gx <> gy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
+def _apart(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of bands whose members are in several groups, with their group and the band's largest."""
+    placed, _ = stage(bands.sparkSession, bands.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                      .select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")), "placed")
+    largest = placed.groupBy("band", "group").agg(F.count("*").alias("n")) \
+        .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")) \
+        .where("groups > 1").select("band", "main")
+    return placed.join(largest, "band")
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document of ``docs``.
 
@@ -171,18 +215,23 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     found = links(bands.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(found)
-
-    # Members of a band that are not yet joined: those outside its largest group meet all others.
-    placed, _ = stage(spark, bands.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                      .select("band", "doc_id", "centre", F.coalesce("component", "doc_id").alias("group")), "placed")
-    largest = placed.groupBy("band", "group").agg(F.count("*").alias("n")) \
-        .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")) \
-        .where("groups > 1").select("band", "main")
-    apart = placed.join(largest, "band").where("doc_id <> centre")
-    few = apart.where(F.col("group") != F.col("main")).select("band", F.col("doc_id").alias("x"), F.col("group").alias("gx"))
-    rest = apart.select("band", F.col("doc_id").alias("y"), F.col("group").alias("gy"))
-    more = links(few.join(rest, "band").where("gx <> gy")
-                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    turn, linking = 0, True
+    while linking:
+        turn += 1
+        apart = _apart(bands, groups)
+        outside = apart.where(F.col("group") != F.col("main"))
+        centres = apart.where(F.col("group") == F.col("main")).groupBy("band").agg(
+            F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("a"))
+        pairs, _ = stage(spark, outside.join(centres, "band").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
+        new = links(pairs)
+        n_new, n_pairs = new.count(), pairs.count()
+        found = found.union(new)
+        groups = connected_components(found) if n_new else groups
+        linking = n_new * LINKING_SHARE > n_pairs
+
+    apart = _apart(bands, groups).groupBy("doc_id").agg(
+        F.first("group").alias("group"), F.max(F.col("group") != F.col("main")).alias("outside"))
+    more = links(rare_shingle_pairs(texts.join(apart, "doc_id"), percent))
     groups = connected_components(found.union(more))
 
     placed = members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left") \
@@ -192,6 +241,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """One row of ``docs`` for each group of near-copies, that of the smallest doc_id.
+
+    Rows with the same doc_id count as one document.  Rows without one are
+    dropped only where another such row has the same text.
+    """
+    dropped = near_copy_groups(docs, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns) \
+        .withColumn("_document", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.md5("text")), F.lit(""))) \
+        .dropDuplicates(["_document"]).drop("_document")
+
+
 def near_copy_groups_job(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-copies among all documents."""
     return near_copy_groups(spark.read.parquet(f"{base}/documents.parquet"))
