@@ -123,13 +123,12 @@ def estimated_similarity(a: Column, b: Column, size_a: Column, size_b: Column) -
     return (same - chance) / (1 - chance)
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have a similarity of ``percent`` or more."""
+def compared_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with ``n_common`` shingles in both texts and ``n_all`` in either."""
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b") \
         .select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_common, "a long, b long, n_common long, n_all long") \
-        .where(F.col("n_common") * 100 >= F.col("n_all") * percent).select("a", "b")
+    return both.mapInArrow(_common, "a long, b long, n_common long, n_all long")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +142,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rare_shingle_pairs(docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can reach ``percent`` between a document marked ``outside`` and one of another group.
+    """Pairs (a, b) that can reach ``percent`` and join every group that a document marked ``outside`` links to.
 
     Sets this similar share a shingle among the rarest ``100 - percent``
     hundredths of each, whatever the order of equally rare ones.  A passage
@@ -154,12 +153,24 @@ def rare_shingle_pairs(docs: DataFrame, percent: int) -> DataFrame:
         .select("doc_id", "group", "outside", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     rows, _ = stage(docs.sparkSession, rows, "shingles")
     common = rows.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    order = Window.partitionBy("doc_id").orderBy(F.coalesce("n_docs", F.lit(1)), "shingle")
-    first = rows.join(common, "shingle", "left").withColumn("rank", F.row_number().over(order)) \
-        .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("n_docs > 1")
-    first, _ = stage(docs.sparkSession, first.select("doc_id", "group", "outside", "shingle"), "rare")
+    is_common = F.col("n_docs") > 1
+    counted, _ = stage(docs.sparkSession, rows.join(common, "shingle", "left"), "counted")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("n_docs", F.lit(1)), "shingle"))
+    first = counted.withColumn("rank", rank).where(is_common & (
+        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+
+    # A document that holds all common shingles of another, and no more shingles in all, is at least as
+    # similar to any third one.  Who links with the other links with it, so the other needs no partners.
+    known = counted.where(is_common).groupBy("doc_id").agg(
+        F.max_by("shingle", F.struct("n_docs", "shingle")).alias("top"),
+        F.struct(F.count("*").alias("n_common"), (-F.first("n")).alias("less"), (-F.col("doc_id")).alias("id")).alias("order"))
+    known, _ = stage(docs.sparkSession, known, "known")
+    likely = known.join(known.groupBy("top").agg(F.max("order").alias("best")), "top").where("best > order and best.less >= order.less")
+    held = compared_sets(likely.select(F.col("doc_id").alias("a"), (-F.col("best.id")).alias("b")), docs).select("a", "n_common")
+    covered = held.join(known.select(F.col("doc_id").alias("a"), F.col("order.n_common").alias("n_common")), ["a", "n_common"])
     x = first.where("outside").select("shingle", F.col("doc_id").alias("x"), F.col("group").alias("gx"))
-    y = first.select("shingle", F.col("doc_id").alias("y"), F.col("group").alias("gy"))
+    y = first.join(covered.select(F.col("a").alias("doc_id")), "doc_id", "left_anti") \
+        .select("shingle", F.col("doc_id").alias("y"), F.col("group").alias("gy"))
     return x.join(y, "shingle").where("gx <> gy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
@@ -211,7 +222,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         likely = pairs.distinct().join(side[0], "a").join(side[1], "b").where(
             estimated_similarity(F.col("bands_a"), F.col("bands_b"), F.col("n_a"), F.col("n_b"))
             >= percent / 100 - ESTIMATE_MARGIN).select("a", "b")
-        return stage(spark, confirmed_links(likely, texts, percent), "links")[0]
+        linked = compared_sets(likely, texts).where(F.col("n_common") * 100 >= F.col("n_all") * percent)
+        return stage(spark, linked.select("a", "b"), "links")[0]
 
     found = links(bands.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
     groups = connected_components(found)
