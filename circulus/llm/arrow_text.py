@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # any odd number has an inverse modulo 2^64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 #: Whether a byte is part of words: of those between white space, and of plain ones.
 WORD_BYTES = np.array([[b not in b" \t\n\v\f\r" for b in range(256)],
@@ -65,10 +65,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after the other, and the n+1 offsets; null counts as empty."""
-    column = column.fill_null("").cast(pa.large_string())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    if column.null_count:
+        column = column.fill_null("")
+    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     if column.buffers()[2] is None or not len(column):
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
+    offsets = np.frombuffer(column.buffers()[1], kind)[column.offset:column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     return data, offsets - offsets[0]
 

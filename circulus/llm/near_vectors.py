@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
@@ -24,11 +24,11 @@ from .components import connected_components
 
 SAMPLE = 20_000
 VECTORS_PER_LIST = 100
-SUBSPACES, CODES = 8, 256
-#: Lists are compared in blocks of at most about so many vectors and queries.
+SUBSPACES, CODES = 4, 256
+#: Vectors in a bundle of lists, and queries compared at a time.
 BLOCK = 1_000
-#: Allowance for rounding in the bounds.
-SLACK = 1e-6
+#: Allowance for rounding in the bounds; squared distances are summed in single precision.
+SLACK = 2e-3
 
 
 class Quantiser(NamedTuple):
@@ -49,7 +49,10 @@ class Quantiser(NamedTuple):
         return own, codes, np.sqrt(off)
 
     def probes(self, x: np.ndarray, radius: float) -> list[np.ndarray]:
-        """The lists that can hold a vector within ``radius`` of each query.
+        return [np.flatnonzero(n) for n in self.probed(x, radius)]
+
+    def probed(self, x: np.ndarray, radius: float) -> np.ndarray:
+        """For each query, which lists can hold a vector within ``radius``.
 
         A list's vectors lie on its own side of the plane midway between its
         centre and that of the query, so no closer than that plane.
@@ -57,15 +60,14 @@ class Quantiser(NamedTuple):
         away = (self.centres ** 2).sum(1) - 2 * x @ self.centres.T
         own = np.argmin(away, axis=1)
         between = np.sqrt(((self.centres[:, None] - self.centres) ** 2).sum(2))[own]
-        near = away - away.min(1, keepdims=True) <= 2 * between * (radius + SLACK) + SLACK
-        return [np.flatnonzero(n) for n in near]
+        return away - away.min(1, keepdims=True) <= between * 2 * (radius + SLACK) + SLACK
 
     def distances(self, x: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each query to each code of one list, summed from a table per query."""
-        total = np.zeros((len(x), len(codes)))
+        total = np.zeros((len(x), len(codes)), np.float32)
         for p, book, code in zip(self.parts(x - self.centres[own]), self.codebooks, codes.T, strict=True):
             table = (p ** 2).sum(1, keepdims=True) + (book ** 2).sum(1) - 2 * p @ book.T
-            total += table[:, code]
+            total += table.astype(np.float32).take(code, axis=1)
         return np.sqrt(np.maximum(total, 0))
 
 
@@ -105,8 +107,8 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     smallest vec_id reachable over links; ``kept`` marks it.
     """
     spark = vectors.sparkSession
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"),
-                             F.col("label").cast("string"))
+    stored = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(stored), F.col("label").cast("string"))
     usable = vectors.where("""vec_id is not null and label is not null and exists(embedding, v -> v <> 0)
         and forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('inf'))""")
     # Equal vectors are one class, so a large group of copies is compared once.
@@ -126,42 +128,60 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
             x = unit_vectors(f["embedding"], size)
             own, codes, off = shared.value.encode(x)
             yield pd.DataFrame({"kind": f["label"] + ":" + f["embedding"].map(len).astype(str), "class_id": f["class_id"],
-                                "copies": f["copies"], "vector": list(x), "list": own, "codes": list(codes), "off": off,
+                                "copies": f["copies"], "vector": f["embedding"], "list": own,
+                                "codes": [c.astype(np.uint8).tobytes() for c in codes], "off": off,
                                 "probes": shared.value.probes(x, radius)})
 
-    index, _ = stage(spark, classes.mapInPandas(indexed, """kind string, class_id long, copies long, vector array<double>,
-        list int, codes array<int>, off double, probes array<int>"""), "index")
-    queries = index.select(F.col("kind").alias("kind"), F.col("class_id").alias("class_id"), F.col("vector").alias("vector"),
-                           F.explode("probes").alias("list"))
-
-    # Blocks of a list's vectors meet blocks of its queries, so no group outgrows a task.
-    blocks = index.groupBy("kind", "list").agg(F.ceil(F.count("*") / BLOCK).alias("n_x")).join(
-        queries.groupBy("kind", "list").agg(F.ceil(F.count("*") / BLOCK).alias("n_q")), ["kind", "list"])
+    index, _ = stage(spark, classes.mapInPandas(indexed, f"""kind string, class_id long, copies long, vector {stored},
+        list int, codes binary, off double, probes array<int>"""), "index")
+
+    # Short lists lie together in bundles of about BLOCK vectors, so a query travels to few places.  Blocks of
+    # a long list's vectors meet blocks of its queries, so no group outgrows a task.
+    sizes = index.groupBy("kind", "list").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("kind").orderBy("list").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    bundles, _ = stage(spark, sizes.select("kind", "list", "n", F.floor(before / BLOCK).alias("bundle")), "bundles")
+    placed = index.join(bundles.select("kind", "list", "bundle"), ["kind", "list"])
+    asked = index.select("kind", "class_id", F.explode("probes").alias("list")) \
+        .join(bundles.select("kind", "list", "bundle"), ["kind", "list"]).select("kind", "class_id", "bundle").distinct()
+    asked, _ = stage(spark, asked, "queries")
+    blocks = bundles.groupBy("kind", "bundle").agg(F.ceil(F.sum("n") / (2 * BLOCK)).alias("n_x")).join(
+        asked.groupBy("kind", "bundle").agg(F.ceil(F.count("*") / (10 * BLOCK)).alias("n_q")), ["kind", "bundle"])
+    blocks, _ = stage(spark, blocks, "blocks")
     spread = F.pmod(F.xxhash64("class_id"), F.lit(1 << 30))
-    held = index.join(blocks, ["kind", "list"]).select(
-        "kind", "list", "class_id", "copies", "vector", "codes", "off", (spread % F.col("n_x")).alias("x"),
+    held = placed.join(blocks, ["kind", "bundle"]).select(
+        "kind", "bundle", "class_id", "copies", "vector", "list", "codes", "off", (spread % F.col("n_x")).alias("x"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_q") - 1)).alias("q"))
-    asked = queries.join(blocks, ["kind", "list"]).select(
-        "kind", "list", "class_id", "vector", (spread % F.col("n_q")).alias("q"),
+    asked = asked.join(blocks, ["kind", "bundle"]).join(index.select("class_id", "vector"), "class_id").select(
+        F.col("kind").alias("kind"), F.col("bundle").alias("bundle"), F.col("class_id").alias("class_id"),
+        F.col("vector").alias("vector"), (spread % F.col("n_q")).alias("q"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_x") - 1)).alias("x"))
 
     def compared(asking: pd.DataFrame, holding: pd.DataFrame) -> pd.DataFrame:
         found = pd.DataFrame({"class_id": [], "links": [], "reached": []})
         if asking.empty or holding.empty:
             return found
-        q, x = np.stack(asking["vector"]), np.stack(holding["vector"])
-        rough = shared.value.distances(q, int(holding["list"].iloc[0]), np.stack(holding["codes"]))
-        i, j = np.nonzero(rough - holding["off"].to_numpy() <= radius + SLACK)
-        near = np.concatenate([np.einsum("ij,ij->i", q[i[k:k + 50_000]], x[j[k:k + 50_000]]) >= min_cosine - 1e-15
-                               for k in range(0, max(len(i), 1), 50_000)])
-        i, j = i[near], j[near]
+        q, x = unit_vectors(asking["vector"], size), unit_vectors(holding["vector"], size)
+        codes = np.frombuffer(b"".join(holding["codes"]), np.uint8).reshape(len(x), -1)
+        lists, off = holding["list"].to_numpy(), holding["off"].to_numpy()
+        pairs = []
+        for at in range(0, len(q), BLOCK):
+            wanted = shared.value.probed(q[at:at + BLOCK], radius)
+            for own in np.unique(lists):
+                rows, entries = np.flatnonzero(wanted[:, own]) + at, np.flatnonzero(lists == own)
+                rough = shared.value.distances(q[rows], own, codes[entries])
+                i, j = np.nonzero(rough - off[entries] <= radius + SLACK)
+                i, j = rows[i], entries[j]
+                near = np.einsum("ij,ij->i", q[i], x[j]) >= min_cosine - 1e-15
+                pairs.append((i[near], j[near]))
+        i, j = (np.concatenate(side) for side in zip(*pairs, strict=True))
         ids, place = np.unique(np.concatenate([asking["class_id"], holding["class_id"]]), return_inverse=True)
         reached = smallest_reachable(place[i], place[len(q) + j], ids)
         links = np.bincount(place[i], weights=holding["copies"].to_numpy()[j], minlength=len(ids)).astype(np.int64)
         told = (links > 0) | (reached != ids)
         return pd.DataFrame({"class_id": ids[told], "links": links[told], "reached": reached[told]})
 
-    key = ["kind", "list", "x", "q"]
+    key = ["kind", "bundle", "x", "q"]
     found, _ = stage(spark, asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(
         compared, "class_id long, links long, reached long"), "links")
     groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("reached").alias("b")))
