@@ -178,8 +178,8 @@ def column_scores(column: pa.Array, index: Examples) -> tuple[list[float], list[
     for at, to in slices(column):
         row, term, uses, _ = term_counts(column[at:to], index.term)
         score, shown = [index.none] * (to - at), [[]] * (to - at)
-        starts = np.flatnonzero(np.diff(row, prepend=-1))
-        for a, b in zip(starts, np.append(starts[1:], len(row)), strict=True):
+        bounds = np.append(np.flatnonzero(np.diff(row, prepend=-1)), len(row))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             score[row[a]], shown[row[a]] = index.score(term[a:b], uses[a:b])
         scores += score
         evidence += shown
