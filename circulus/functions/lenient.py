@@ -13,6 +13,12 @@ def lenient_number(c, to: str = "double") -> Column:
     return F.trim(blank_to_null(c)).try_cast(to)
 
 
+def whole_number(c) -> Column:
+    """A count typed as ``12`` or ``12.0``; other text and numbers beyond an int are null."""
+    text = F.trim(col_(c))
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), text.try_cast("decimal(38,2)").try_cast("int"))
+
+
 def lenient_date(c, fmt: str = "dd/MM/yyyy", trim: bool = False) -> Column:
     """A date written exactly in ``fmt``; anything else (31/02/2024, 1/2/2024) is null."""
     text = F.trim(col_(c)) if trim else col_(c)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .dates import col_
 
-# Latin letters with diacritics, paired one-to-one with their ASCII base letter.
-ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝŸàáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-ASCII_BASE = "AAAAAACEEEEIIIINOOOOOOUUUUYYaaaaaaceeeeiiiinoooooouuuuyy"
+# Letters with a stroke or without a dot, which have no decomposition.
+STROKED = {"Ø": "O", "ø": "o", "Ł": "L", "ł": "l", "Đ": "D", "đ": "d", "Ð": "D", "ð": "d", "Ħ": "H", "ħ": "h",
+           "Ŧ": "T", "ŧ": "t", "ı": "i"}
+# All Latin letters with diacritics, each with the ASCII letter it is built on.
+BASE_LETTERS = STROKED | {chr(c): unicodedata.normalize("NFD", chr(c))[0]
+                          for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))
+                          if "a" <= unicodedata.normalize("NFD", chr(c))[0].lower() <= "z"}
+ACCENTED, ASCII_BASE = "".join(BASE_LETTERS), "".join(BASE_LETTERS.values())
 # Ligatures expand to two letters, so they are replaced before the one-to-one map.
 LIGATURES = {"Œ": "OE", "œ": "oe", "Æ": "AE", "æ": "ae", "ß": "ss"}
 

@@ -215,7 +215,7 @@ def daily_activity_28d(spark: SparkSession, events: DataFrame, as_of) -> DataFra
     first, last = window_28d(as_of)
     daily = daily_activity(_drop_sunday_morning_entries(events), first, last)
     domain = service_days(spark, SERVICES_28D, first, last)
-    joined = F.broadcast(domain).join(daily, ["service", "day"], "left")
+    joined = domain.join(daily, ["service", "day"], "left")
     return joined.select(
         "service", "day", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         F.when(F.col("service") == "entries", F.lit(None).cast("bigint"))
@@ -322,7 +322,7 @@ def week_heatmap(spark: SparkSession, events: DataFrame, as_of) -> DataFrame:
     domain = (spark.range(1)
               .select(F.explode(F.array(F.lit("loans"), F.lit("returns"))).alias("service"))
               .select("service", F.explode(F.sequence(F.lit(9), F.lit(18))).alias("hour")))
-    out = F.broadcast(domain).join(pivoted, ["service", "hour"], "left")
+    out = domain.join(pivoted, ["service", "hour"], "left")
     return out.select("service", "hour", *[F.col(str(i + 2)).cast("bigint").alias(name)
                                            for i, name in enumerate(HEATMAP_DAYS)])
 

@@ -77,7 +77,7 @@ def load_web_stats(export: DataFrame, calendar: DataFrame, origin: str,
         "__ok", F.when(F.lit(as_date(today)) <= F.col("last_day"), F.lit(True))
         .otherwise(F.raise_error(F.lit("the holiday calendar ends before today; extend it first"))))
     return (checked.where(F.col("__ok")).drop("__ok", "last_day")
-            .join(F.broadcast(periods), "date", "left"))
+            .join(periods, "date", "left"))
 
 
 def portal_usage(web: DataFrame, as_of) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_weekday
-from ..functions.lenient import lenient_timestamp
+from ..functions.lenient import lenient_timestamp, whole_number
 from ..sources.tables import Tables
 
 LOG_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -24,20 +24,19 @@ def gate_counts(cells: DataFrame) -> DataFrame:
     formulas are dropped.  The same day exported in two files collapses.
     """
     label = F.upper(F.trim("label"))
-    value = F.trim("value").try_cast("double")
+    value = whole_number("value")
     day = F.to_date(F.try_to_timestamp(F.col("sheet"), F.lit("yyyy-MM-dd")))
     hour = F.regexp_extract(label, r"^(\d{2})H$", 1)
     rows = (cells
             .select(day.alias("day"), hour.alias("hour_text"), value.alias("count"))
             .where(F.col("day").isNotNull() & (F.col("hour_text") != "")
-                   & F.col("count").isNotNull() & (F.col("count") != 0)
-                   & (F.col("count") == F.floor("count"))))
+                   & F.col("count").isNotNull() & (F.col("count") != 0)))
     hour_int = F.col("hour_text").cast("int")
     return (rows
             .where(hour_int < 24)
             .select((F.to_timestamp_ntz(F.col("day")) + F.make_dt_interval(F.lit(0), hour_int))
                     .alias("datetime"),
-                    F.col("count").cast("int").alias("entrees"))
+                    F.col("count").alias("entrees"))
             .distinct())
 
 
@@ -164,7 +163,7 @@ def presence_counts(cells: DataFrame) -> DataFrame:
     day = F.try_to_timestamp(ymd, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
     label = F.lower(F.trim("label"))
     time_pattern = r"^(\d{1,2})h(\d{2})$"
-    value = F.trim("value").try_cast("double")
+    value = whole_number("value")
     hour = F.regexp_extract(label, time_pattern, 1)
     minute = F.regexp_extract(label, time_pattern, 2)
     rows = cells.select(day.alias("day"), F.when(hour != "", hour.cast("int")).alias("h"),
@@ -172,10 +171,10 @@ def presence_counts(cells: DataFrame) -> DataFrame:
                         value.alias("count"))
     valid = (F.col("day").isNotNull() & F.col("h").isNotNull() & F.col("m").isNotNull()
              & (F.col("h") < 24) & (F.col("m") < 60) & F.col("count").isNotNull()
-             & (F.col("count") != 0) & (F.col("count") == F.floor("count")))
+             & (F.col("count") != 0))
     return (rows.where(valid)
             .select((F.col("day") + F.make_dt_interval(F.lit(0), F.col("h"), F.col("m")))
-                    .alias("datetime"), F.col("count").cast("int").alias("present"))
+                    .alias("datetime"), F.col("count").alias("present"))
             .distinct())
 
 

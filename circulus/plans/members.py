@@ -248,7 +248,7 @@ def service_mix(spark: SparkSession, borrowers: DataFrame, users: DataFrame) ->
     domain = spark.createDataFrame([(a, b, c) for a in (False, True) for b in (False, True)
                                     for c in (False, True)],
                                    "loan boolean, hold boolean, computer boolean")
-    out = F.broadcast(domain).join(combos, ["loan", "hold", "computer"], "left") \
+    out = domain.join(combos, ["loan", "hold", "computer"], "left") \
         .withColumn("members", F.coalesce("members", F.lit(0)).cast("bigint"))
     return with_share(out, "members")
 
@@ -299,7 +299,7 @@ def visit_frequency(spark: SparkSession, borrowers: DataFrame, loans: DataFrame,
     counts = per_member.groupBy(band(F.coalesce("visits", F.lit(0)), VISIT_BOUNDS)
                                 .alias("band")).agg(F.count("*").alias("members"))
     domain = spark.createDataFrame([(str(b),) for b in VISIT_BOUNDS], "band string")
-    out = F.broadcast(domain).join(counts, "band", "left") \
+    out = domain.join(counts, "band", "left") \
         .withColumn("members", F.coalesce("members", F.lit(0)).cast("bigint"))
     return with_share(out, "members")
 

@@ -69,7 +69,7 @@ def policy_sheets(copies: DataFrame, collections: DataFrame, issues: DataFrame,
     if selections is None:
         selections = default_selections(collections)
     codes = sheet_codes(collections, selections)
-    code_sheet = F.broadcast(codes.select("sheet", "ccode"))
+    code_sheet = codes.select("sheet", "ccode")
     jan1, jan1_next = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     idle_since = dt.date(year - 2, 1, 1)
 
@@ -113,7 +113,7 @@ def policy_sheets(copies: DataFrame, collections: DataFrame, issues: DataFrame,
     sector_of = codes.groupBy("sheet").agg(
         F.min("lib1").alias("sector"),
         F.array_sort(F.collect_set("sub_label")).alias("sub_collections"))
-    levels = F.broadcast(collections.select("ccode", "lib1"))
+    levels = collections.select("ccode", "lib1")
     sector_stock = stock_rows.join(levels, "ccode").groupBy(F.col("lib1").alias("sector")).agg(
         F.count("*").alias("sector_total"), count_if(created).alias("sector_created"))
     sector_loans = (loan_rows.where(F.col("year") == year)

@@ -16,30 +16,29 @@ UPSERT_COLUMNS = ["suggestionid", "status", "suggestedby", "suggesteddate", "man
                   "acceptedby", "rejectedby", "title", "extracted_on"]
 
 
-def demo_staff(n: int = 39) -> dict[int, str]:
-    """Placeholder staff names ('Agent 1' .. 'Agent n') for examples and tests."""
-    return {i: f"Agent {i}" for i in range(1, n + 1)}
-
-
 def latest_suggestions(rows: DataFrame) -> DataFrame:
     """The newest extract row of every suggestion (exact repeats collapse)."""
     return keep_one(rows, ["suggestionid"], ["extracted_on"], latest=True)
 
 
-def name_staff(df: DataFrame, staff: dict[int, str]) -> DataFrame:
-    """Replace staff ids by names from a small literal map; unknown ids give null."""
+def name_staff(df: DataFrame, staff: dict[int, str] | None = None) -> DataFrame:
+    """Replace staff ids by names from a small literal map; unknown ids give null.
+
+    Without a map, staff member n is called 'Agent n'.
+    """
+    if staff is None:
+        return df.withColumns({c: F.concat(F.lit("Agent "), F.col(c)) for c in STAFF_COLUMNS})
     m = F.create_map(*[x for k, v in staff.items() for x in (F.lit(k).cast("bigint"), F.lit(v))])
     return df.withColumns({c: F.try_element_at(m, F.col(c)) for c in STAFF_COLUMNS})
 
 
 def suggestion_upsert_job(spark: SparkSession, base: str, staff=None) -> DataFrame:
-    staff = staff if staff is not None else demo_staff()
     return name_staff(latest_suggestions(Tables(spark, base).suggestions), staff) \
         .select(*UPSERT_COLUMNS)
 
 
 def run_suggestion_upsert(spark: SparkSession, history_path: str, fresh: DataFrame,
-                          staff: dict[int, str], first_load: bool = False) -> None:
+                          staff: dict[int, str] | None = None, first_load: bool = False) -> None:
     """Merge a fresh extract (staff as ids) into the stored table (staff as names).
 
     The fresh rows are named, the newest row per suggestion wins, and the
@@ -57,9 +56,9 @@ SUGGESTION_UPSERT_SQL = """
 WITH l AS (SELECT DISTINCT * FROM suggestions s WHERE extracted_on =
            (SELECT max(extracted_on) FROM suggestions t WHERE t.suggestionid = s.suggestionid))
 SELECT suggestionid, status, suggestedby, suggesteddate,
-  CASE WHEN managedby BETWEEN 1 AND 39 THEN 'Agent ' || managedby END AS managedby,
-  CASE WHEN acceptedby BETWEEN 1 AND 39 THEN 'Agent ' || acceptedby END AS acceptedby,
-  CASE WHEN rejectedby BETWEEN 1 AND 39 THEN 'Agent ' || rejectedby END AS rejectedby,
+  'Agent ' || managedby AS managedby,
+  'Agent ' || acceptedby AS acceptedby,
+  'Agent ' || rejectedby AS rejectedby,
   title, extracted_on
 FROM l
 """

@@ -60,8 +60,8 @@ STOCK_CLASSES = {
     "serial": "D1 - Publications en série imprimées",
     "graphic": "D3 - Documents graphiques",
     "other": "D3 - Autres documents",
-    "map": "D3 - Documents cartographiques",
-    "printed_music": "D3 - Musique imprimée",
+    "map": "D3 – Documents cartographiques",
+    "printed_music": "D3 – Musique imprimée",
     ("audiobook", "adultes"): "D4 - Documents audiovisuels fonds adultes / Documents sonores : livres enregistrés",
     ("audiobook", "enfants"): "D4 - Documents audiovisuels fonds enfants / Documents sonores : livres enregistrés",
     ("music", "adultes"): "D4 - Documents audiovisuels fonds adultes / Documents sonores : musique",
@@ -73,13 +73,13 @@ STOCK_CLASSES = {
 # Loan class of each family.
 LOAN_CLASSES = {
     "book": "E2 - Livres",
-    "serial": "E2 - Publications en série imprimées",
+    "serial": "E2 – Publications en série imprimées",
     "graphic": "Autres documents",
     "other": "Autres documents",
     "map": "Autres documents",
     "printed_music": "Autres documents",
-    "audiobook": "E2 - Documents sonores : livres",
-    "music": "E2 - Documents sonores : musique",
+    "audiobook": "E2 – Documents sonores : livres",
+    "music": "E2 – Documents sonores : musique",
     "video": "E2 - Documents vidéo",
     "multimedia": "Autres documents",
 }

@@ -76,4 +76,4 @@ def write_search_bulk(docs: DataFrame, path: str, index: str) -> None:
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),
                                          F.col("doc_id").alias("_id")).alias("index")))
     lines = docs.select(F.concat_ws("\n", action, F.col("body")).alias("value"))
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.repartition(1).write.mode("overwrite").text(path)

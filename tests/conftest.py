@@ -15,10 +15,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    extra = {"spark.driver.memory": "8g"}
+    extra = {"spark.driver.memory": "8g", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
     s = build_session("local[4]", "circulus-tests", shuffle_partitions=4, extra=extra)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

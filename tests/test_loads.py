@@ -78,3 +78,22 @@ def test_daily_prints_fills_days_and_types(spark):
     assert len(out) == 56
     got = {(r.day.isoformat(), r.print_type): (r.pages, r.jobs) for r in out if r.jobs}
     assert got == {("2025-03-09", "COULEUR"): (5, 2), ("2025-02-10", "N&B"): (1, 1)}
+
+
+def test_whole_numbers_only(spark):
+    from circulus.functions.lenient import whole_number
+    texts = ["12", " 12.0 ", "12d", "1.5", "3000000000", "", None, "fermé", "12\n"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    assert [r[0] for r in rows.orderBy("i").select(whole_number("value")).collect()] == [12, 12, *[None] * 7]
+
+
+def test_letters_beyond_latin_1_lose_their_marks(spark):
+    from circulus.functions.text import normalise_text
+    row = spark.createDataFrame([("Łódź d'été, Œuvre",)], "t string").select(normalise_text("t")).first()
+    assert row[0] == "LODZ D ETE, OEUVRE"
+
+
+def test_every_staff_id_has_a_name(spark):
+    from circulus.plans.suggestions import name_staff
+    row = name_staff(spark.createDataFrame([(1, 40, None)], "managedby long, acceptedby long, rejectedby long")).first()
+    assert tuple(row) == ("Agent 1", "Agent 40", None)

@@ -10,7 +10,7 @@ from circulus.plans.catalogue import catalogue_extract_job, export_catalogue
 from circulus.plans.collections import scorecard_sections, write_report_sections
 from circulus.plans.loads import (gate_count_load_job, quarantined_session_lines,
                                   session_log_load_job, write_gate_counts, write_session_facts)
-from circulus.plans.suggestions import demo_staff, run_suggestion_upsert, suggestion_upsert_job
+from circulus.plans.suggestions import run_suggestion_upsert, suggestion_upsert_job
 from circulus.plans.warehouse import loan_search_export_job, search_documents
 from circulus.sources.sinks import export_delimited, write_search_bulk
 from circulus.sources.tables import Tables
@@ -86,7 +86,7 @@ def test_search_bulk_file_and_duplicate_guard(spark, small_dir, tmp_path):
 def test_suggestion_upsert_is_idempotent(spark, small_dir, tmp_path):
     path = str(tmp_path / "suggestions")
     fresh = Tables(spark, small_dir).suggestions
-    staff = demo_staff()
+    staff = {i: f"Agent {i}" for i in range(1, 40)}
     run_suggestion_upsert(spark, path, fresh, staff, first_load=True)
     first = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     run_suggestion_upsert(spark, path, fresh, staff)

@@ -33,7 +33,7 @@ def test_classification_boundaries(spark):
     assert [r.access for r in got][:2] == ["accès direct", "accès direct"]
     assert got[5].access == "accès indirect" and got[5].stock_class == "D1 - Livres imprimés"
     assert got[4].institutional and got[4].stock_class.endswith("fonds enfants / Documents sonores : musique")
-    assert got[6].loan_class == "E2 - Documents sonores : livres"
+    assert got[6].loan_class == "E2 – Documents sonores : livres"
     assert got[7].stock_class.endswith("documents vidéo adultes")
 
 

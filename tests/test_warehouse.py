@@ -58,6 +58,9 @@ def test_daily_load_appends_once(spark, small_dir, tmp_path):
     assert first["before_joins"] == first["after_joins"]
     after_first = spark.read.parquet(path).count()
     assert after_first == before + first["after_joins"]
+    loaded = spark.read.parquet(path)
+    assert loaded.where("pret_id is null or updated_on is null").count() == 0
+    assert loaded.select("pret_id").distinct().count() == after_first
     second = W.run_daily_loan_load(spark, small_dir, path, "2025-12-24", "s")
     assert second["after_joins"] == 0
     assert spark.read.parquet(path).count() == after_first
