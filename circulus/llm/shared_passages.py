@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
-from .arrow_text import Words, gram_keys, mix, slices, words
+from .arrow_text import Words, gram_keys, slices, words
 from .repeats import sharing_texts, windowed, with_text_key
 
 MIN_WORDS = 50
