@@ -30,27 +30,15 @@ def normalise_for_match(c: Column) -> Column:
     return strip_accents(F.upper(c))
 
 
-# Largest reference list whose trigram vectors are broadcast to the query side.
-MAX_BROADCAST_REFERENCE = 200_000
-
-
 def nearest_text(queries: DataFrame, reference: DataFrame, query_col: str = "text",
-                 ref_col: str = "text", ref_order: str = "ord",
-                 broadcast_reference: bool = True) -> DataFrame:
+                 ref_col: str = "text", ref_order: str = "ord") -> DataFrame:
     """Best reference per query text: (query, match, score); no shared trigram gives null and 0.
 
-    ``reference`` carries ``ref_order`` for tie-breaking.  A reference list
-    (a gazetteer, a street register) is bounded by the territory it covers:
-    its size is counted first, and up to ``MAX_BROADCAST_REFERENCE`` entries
-    its vectors are broadcast, so the query side is never shuffled for the
-    candidate join however skewed its trigrams are.  A larger reference is
-    joined by a shuffle, where adaptive execution splits skewed trigrams.
-    Each query meets at most every reference entry, so the candidate pairs
-    are bounded by queries times the reference size.
+    ``reference`` carries ``ref_order`` for tie-breaking.  Adaptive execution
+    chooses how to join the trigrams from their measured size, and splits
+    frequent ones.  Scores are compared to twelve decimals, so the order of a
+    sum does not decide between equal matches.
     """
-    if broadcast_reference:
-        size = reference.limit(MAX_BROADCAST_REFERENCE + 1).count()
-        broadcast_reference = size <= MAX_BROADCAST_REFERENCE
     q = queries.select(F.col(query_col).alias("doc")).distinct() \
         .select(F.lit("q").alias("side"), "doc", F.lit(-1).cast("long").alias("ord"))
     r = reference.select(F.lit("r").alias("side"), F.col(ref_col).alias("doc"),
@@ -73,10 +61,8 @@ def nearest_text(queries: DataFrame, reference: DataFrame, query_col: str = "tex
                                                   F.col("u").alias("uq"))
     rv = unit.where(F.col("side") == "r").select(F.col("doc").alias("match"), "ord", "g",
                                                   F.col("u").alias("ur"))
-    if broadcast_reference:
-        rv = F.broadcast(rv)
     pairs = qv.join(rv, "g").groupBy("query", "match", "ord") \
-        .agg(F.sum(F.col("uq") * F.col("ur")).alias("score"))
+        .agg(F.round(F.sum(F.col("uq") * F.col("ur")), 12).alias("score"))
     best = pairs.groupBy("query").agg(
         F.max_by(F.struct("match", "score"), F.struct(F.col("score"), -F.col("ord"))).alias("b"))
     all_q = queries.select(F.col(query_col).alias("query")).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import col_
@@ -141,3 +141,69 @@ def outreach_totals(reach: DataFrame, nurseries: DataFrame, forms: DataFrame) ->
                               .agg(F.sum("participants").alias("value"))
                               .select(F.lit(f"forms_by_{dim}").alias("section"), "key", "value"))
     return out
+
+
+#: Audiences that are reported against all others.
+COMPARED_AUDIENCES = ["Adolescents", "Adultes", "Enfants", "Familles", "Parents", "Petite enfance", "Tout public"]
+
+
+def attendance_trend(events: DataFrame, first_year: int = 2019, skip_years: Sequence[int] = (2020, 2021)) -> DataFrame:
+    """Events and participants per year, per half-year, and per year and audience.
+
+    ``events`` has event_date, audience and participants; uncounted events add
+    none.  ``dimension`` says what a row is about.  Audience rows exist for
+    every compared audience of each year with events, with the figures of the
+    other compared audiences together beside them.
+    """
+    year = F.year("event_date")
+    rows = events.where((year >= first_year) & ~year.isin(*skip_years)).select(
+        year.alias("year"), F.when(F.month("event_date") <= 6, "S1").otherwise("S2").alias("half"), "audience",
+        F.coalesce("participants", F.lit(0)).cast("long").alias("participants"))
+    counts = rows.groupBy("year", "half", "audience").agg(F.count("*").alias("events"), F.sum("participants").alias("participants"))
+    figures = [F.sum("events").alias("events"), F.sum("participants").alias("participants")]
+    none = F.lit(None)
+    by_year = counts.groupBy("year").agg(*figures).select(
+        F.lit("year").alias("dimension"), "year", none.cast("string").alias("half"), none.cast("string").alias("audience"),
+        "events", "participants", none.cast("long").alias("rest_events"), none.cast("long").alias("rest_participants"))
+    by_half = counts.groupBy("year", "half").agg(*figures).select(
+        F.lit("half").alias("dimension"), "year", "half", none.cast("string").alias("audience"),
+        "events", "participants", none.cast("long").alias("rest_events"), none.cast("long").alias("rest_participants"))
+
+    def total(column: str, audience: Column | None = None) -> Column:
+        own = F.col("audience").isin(*COMPARED_AUDIENCES) if audience is None else F.col("audience") == audience
+        return F.coalesce(F.sum(F.when(own, F.col(column))), F.lit(0))
+
+    per_audience = counts.groupBy("year").agg(
+        total("events").alias("all_events"), total("participants").alias("all_participants"),
+        F.array(*(F.struct(F.lit(a).alias("audience"), total("events", F.lit(a)).alias("events"),
+                           total("participants", F.lit(a)).alias("participants")) for a in COMPARED_AUDIENCES)).alias("own"))
+    by_audience = per_audience.select("year", "all_events", "all_participants", F.inline("own")).select(
+        F.lit("audience").alias("dimension"), "year", none.cast("string").alias("half"), "audience", "events", "participants",
+        (F.col("all_events") - F.col("events")).alias("rest_events"),
+        (F.col("all_participants") - F.col("participants")).alias("rest_participants"))
+    return by_year.unionByName(by_half).unionByName(by_audience)
+
+
+def attendance_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    return attendance_trend(spark.read.parquet(f"{base}/programme_events.parquet"))
+
+
+ATTENDANCE_TREND_SQL = """
+WITH e AS (SELECT year(event_date) AS year, CASE WHEN month(event_date) < 7 THEN 'S1' ELSE 'S2' END AS half,
+             audience, coalesce(participants, 0) AS p
+           FROM programme_events WHERE year(event_date) >= 2019 AND year(event_date) NOT IN (2020, 2021)),
+a AS (SELECT unnest(['Adolescents', 'Adultes', 'Enfants', 'Familles', 'Parents', 'Petite enfance', 'Tout public']) AS name)
+SELECT 'year' AS dimension, CAST(year AS INT) AS year, NULL AS half, NULL AS audience, count(*) AS events,
+  CAST(sum(p) AS BIGINT) AS participants, CAST(NULL AS BIGINT) AS rest_events, CAST(NULL AS BIGINT) AS rest_participants
+FROM e GROUP BY year
+UNION ALL SELECT 'half', year, half, NULL, count(*), sum(p), NULL, NULL FROM e GROUP BY year, half
+UNION ALL SELECT 'audience', year, NULL, name, count(*) FILTER (audience = name),
+  coalesce(sum(p) FILTER (audience = name), 0), count(*) FILTER (audience <> name AND audience IN (SELECT name FROM a)),
+  coalesce(sum(p) FILTER (audience <> name AND audience IN (SELECT name FROM a)), 0)
+FROM e, a GROUP BY year, name
+"""
+
+
+def survey_events_job(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    """The survey's event lines of one year, from the cultural programme."""
+    return survey_events(spark.read.parquet(f"{base}/programme_events.parquet").withColumnRenamed("event_date", "date"), year)

@@ -3,6 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same
+
+from circulus.plans import programme
 from circulus.plans.external import extract_log_refs, load_web_stats, portal_usage
 from circulus.plans.programme import (load_programme_events, outreach_reach, outreach_totals,
                                       programme_attendance, survey_events)
@@ -85,3 +88,19 @@ def test_web_stats_and_portal_usage(spark):
     assert usage == {"2025-06": (100, 2.0), "2025-07": (50, 4.0), None: (150, 3.0)}
     with pytest.raises(Exception, match="holiday calendar"):
         load_web_stats(export, calendar, "externe", "2025-07-02").collect()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_attendance_trend_matches_its_statement(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(programme.attendance_trend_job(spark, base), programme.ATTENDANCE_TREND_SQL, base)
+
+
+def test_attendance_trend_of_a_few_events(spark):
+    day = dt.date
+    events = spark.createDataFrame([(day(2022, 6, 30), "Adultes", 5), (day(2022, 7, 1), "Autre", None), (day(2020, 1, 1), "Adultes", 9)],
+                                   "event_date date, audience string, participants int")
+    rows = {(r.dimension, r.half, r.audience): (r.events, r.participants, r.rest_events) for r in programme.attendance_trend(events).collect()}
+    assert rows["year", None, None] == (2, 5, None) and rows["half", "S2", None] == (1, 0, None)
+    assert rows["audience", None, "Adultes"] == (1, 5, 0) and rows["audience", None, "Enfants"] == (0, 0, 1)
+    assert len(rows) == 10
