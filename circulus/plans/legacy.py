@@ -82,7 +82,7 @@ def legacy_loan_match(closed: DataFrame, facts: DataFrame, salt: str) -> DataFra
     return cascade_match(source, warehouse, "issue_id", "pret_id").select(*MATCH_COLUMNS)
 
 
-def legacy_loan_match_job(spark: SparkSession, base: str, salt: str = "demo-salt") -> DataFrame:
+def legacy_loan_match_job(spark: SparkSession, base: str, salt: str = "sel") -> DataFrame:
     t = Tables(spark, base)
     return legacy_loan_match(t.old_issues, t.loan_facts, salt)
 
@@ -110,7 +110,7 @@ def _legacy_sql() -> str:
     return f"""
 WITH a0 AS (SELECT issue_id, issuedate AS ts, date_trunc('minute', issuedate) AS minute,
                    itemnumber AS item,
-                   substr(sha256('demo-salt' || CAST(borrowernumber AS VARCHAR)), 33, 10) AS member
+                   substr(sha256('sel' || CAST(borrowernumber AS VARCHAR)), 33, 10) AS member
             FROM old_issues),
 b0 AS (SELECT pret_id, pret_date_pret AS ts, date_trunc('minute', pret_date_pret) AS minute,
               doc_item_id AS item, adh_id AS member FROM loan_facts),

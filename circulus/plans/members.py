@@ -28,7 +28,7 @@ TOWNS = ["VALBRUNE", "SAINT-AUBIN-LES-PRES", "HAUTMOREL", "LA COURNEUVE-SUR-LYS"
          "BRESSOLLES", "MONTFAUCHET", "ESTRÉVILLE", "GRANDPRÉ-LE-BAS",
          "LOUVIERS-LA-FORET", "MARQUEVIN", "NEUVILLE-EN-BRAIE", "TOURCHAMP", "WATTRELIN"]
 # Demonstration salt; production callers pass their own secret.
-DEMO_SALT = "demo-salt"
+DEMO_SALT = "sel"
 
 AGE_BOUNDS = [0, 3, 6, 11, 15, 18, 20, 25, 30, 40, 55, 65, 80]
 COARSE_AGE_BOUNDS = [0, 15, 25, 65]
@@ -47,6 +47,16 @@ def sex_code(title="title", category="categorycode") -> Column:
             .when(F.col(title) == "Monsieur", "M").otherwise("NC"))
 
 
+def personality(category="categorycode") -> Column:
+    """I for the card of an institution, C for a person's."""
+    return F.when(is_institution(category), "I").otherwise("C")
+
+
+def census_area(area="altcontactcountry") -> Column:
+    """The census area if it is one of the department, else null."""
+    return F.when(F.col(area).startswith("59"), F.col(area))
+
+
 def age_years(as_of, birth="dateofbirth") -> Column:
     return (F.lit(as_date(as_of).year) - F.year(birth)).cast("int")
 
@@ -64,13 +74,12 @@ def member_codes(borrowers: DataFrame, as_of, salt: str = DEMO_SALT,
     return borrowers.select(
         "borrowernumber",
         pseudonym("borrowernumber", salt).alias("adh_id"),
-        F.when(is_institution(), "I").otherwise("C").alias("personality"),
+        personality().alias("personality"),
         sex_code().alias("sex_code"),
         F.when(is_institution(), "NP").when(age.isNull(), "NC")
         .otherwise(age.cast("string")).alias("age_code"),
         town_code("city", towns).alias("town"),
-        F.when(F.col("altcontactcountry").startswith("59"), F.col("altcontactcountry"))
-        .alias("iris"),
+        census_area().alias("iris"),
         "categorycode", "branchcode",
         (F.lit(year) - F.year("dateenrolled")).cast("int").alias("tenure"),
         age.alias("age"), "dateenrolled", "dateexpiry")

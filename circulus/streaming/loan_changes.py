@@ -3,8 +3,9 @@
 Closed-loan rows arrive as files in modification-time order.  Each
 micro-batch keeps the newest change per loan, applies it to the fact rows of
 that loan (every copy of a duplicated row), and rewrites only the months it
-touched through a staging copy.  A change never replaces a newer stamp, so a
-replayed or reordered batch leaves the table as it was.
+touched through a staging copy.  Only the last batch can be replayed after a
+stop, and applying it again gives the same rows, so the table always equals
+one merge of all changes seen so far.
 """
 
 from __future__ import annotations
@@ -13,46 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.dates import as_timestamp, ts_lit
-from ..plans.warehouse import MERGE_COLUMNS, PARTITION
-from ..sources.sinks import overwrite_partitions
+from ..plans.warehouse import MERGE_COLUMNS, loan_changes, merge_changes
 from ..sources.tables import SCHEMAS
 
 
 def newest_changes(batch: DataFrame, since) -> DataFrame:
-    s = ts_lit(as_timestamp(since))
-    changes = batch.where((F.col("issuedate") < s) & (F.col("timestamp") >= s))
-    return (changes.groupBy(F.col("issue_id").alias("chg_id"))
-            .agg(F.max_by(F.struct("returndate", "date_due", "renewals", "timestamp"),
-                          F.col("timestamp")).alias("c"))
-            .select("chg_id", F.col("c.returndate").alias("chg_return"),
-                    F.col("c.date_due").alias("chg_due"),
-                    F.col("c.renewals").alias("chg_renewals"),
-                    F.col("c.timestamp").alias("chg_ts")))
-
-
-def apply_newer(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a change only when it is at least as new as the row's stamp."""
-    j = facts.join(changes, facts["pret_source_id"] == changes["chg_id"], "left")
-    newer = F.col("chg_id").isNotNull() & (F.col("updated_on").isNull()
-                                           | (F.col("chg_ts") >= F.col("updated_on")))
-
-    def pick(new, old):
-        return F.when(newer, F.col(new)).otherwise(F.col(old)).alias(old)
-
-    replaced = {"pret_date_retour_effectif": "chg_return", "pret_date_retour_prevue": "chg_due",
-                "pret_nb_renouvellement": "chg_renewals", "updated_on": "chg_ts"}
-    return j.select(*[pick(replaced[c], c) if c in replaced else F.col(c) for c in facts.columns])
+    """The last change of each loan in the batch."""
+    changes = loan_changes(batch, since)
+    values = [c for c in changes.columns if c != "chg_id"]
+    return (changes.groupBy("chg_id").agg(F.max_by(F.struct(*values), F.col("updated_on")).alias("c"))
+            .select("chg_id", "c.*"))
 
 
 def _batch_writer(spark: SparkSession, facts_path: str, since):
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = newest_changes(batch, since)
-        facts = spark.read.parquet(facts_path)
-        touched = facts.join(changes, facts["pret_source_id"] == changes["chg_id"], "left_semi") \
-            .select(PARTITION).distinct()
-        scope = facts.join(touched, PARTITION, "left_semi")
-        overwrite_partitions(spark, apply_newer(scope, changes), facts_path, [PARTITION])
+        merge_changes(spark, newest_changes(batch, since), facts_path)
     return write
 
 
