@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import add_months, as_date
 from ..functions.pseudonym import pseudonym
 from ..sources.tables import Tables
 
@@ -188,3 +189,29 @@ def migrate_legacy_sessions(legacy: DataFrame,
         "weekday": iso_weekday("start"),
         "hour": F.hour("start"),
     })
+
+
+def code_legacy_sessions(legacy: DataFrame, salt: str, as_of) -> DataFrame:
+    """Old session rows as coded session facts; codes already present are kept.
+
+    The old row carries the member's town, area, age and card, so nothing is
+    looked up.  A session without a member has no member codes, and sessions
+    more than a year before ``as_of`` lose the pseudonym.
+    """
+    from .members import census_area, is_institution, personality, town_code
+    known = F.col("borrowernumber").isNotNull()
+    recent = F.to_date("heure_deb") >= F.lit(add_months(as_date(as_of), -12))
+    unknown = F.when(is_institution(), "NP").otherwise("NC")
+    codes = {
+        "adh_sexe_code": F.coalesce("sexe", unknown),
+        "adh_age": F.when(is_institution(), "NP").otherwise(F.coalesce(F.col("age").cast("string"), F.lit("NC"))),
+        "adh_geo_ville": town_code("ville"), "adh_geo_iris_code": census_area("iris"),
+        "adh_inscription_carte_code": F.col("categorycode"), "adh_inscription_site_code": F.col("branchcode"),
+        "adh_inscription_carte_personnalite_code": personality(),
+        "adh_inscription_nb_annees_adhesion": F.col("fidelite").cast("int"),
+    }
+    return legacy.select(
+        F.col("heure_deb").alias("session_date_heure_deb"), F.col("heure_fin").alias("session_date_heure_fin"),
+        F.lit("poste").alias("session_mode"), F.col("espace").alias("session_groupe"), F.col("poste").alias("session_poste"),
+        F.when(recent, pseudonym("borrowernumber", salt)).alias("adh_id"),
+        *[F.when(known, code).alias(name) for name, code in codes.items()])

@@ -68,9 +68,13 @@ def town_code(city="city", towns=TOWNS) -> Column:
 
 def member_codes(borrowers: DataFrame, as_of, salt: str = DEMO_SALT,
                  towns=TOWNS) -> DataFrame:
-    """One coded row per member, as stored in the statistics tables."""
-    year = as_date(as_of).year
-    age = age_years(as_of)
+    """One coded row per member, as stored in the statistics tables.
+
+    ``as_of`` is a date, or the name of a date column, which is then kept.
+    """
+    dated = as_of in borrowers.columns
+    year = F.year(as_of) if dated else F.lit(as_date(as_of).year)
+    age = (year - F.year("dateofbirth")).cast("int")
     return borrowers.select(
         "borrowernumber",
         pseudonym("borrowernumber", salt).alias("adh_id"),
@@ -81,8 +85,8 @@ def member_codes(borrowers: DataFrame, as_of, salt: str = DEMO_SALT,
         town_code("city", towns).alias("town"),
         census_area().alias("iris"),
         "categorycode", "branchcode",
-        (F.lit(year) - F.year("dateenrolled")).cast("int").alias("tenure"),
-        age.alias("age"), "dateenrolled", "dateexpiry")
+        (year - F.year("dateenrolled")).cast("int").alias("tenure"),
+        age.alias("age"), "dateenrolled", "dateexpiry", *([as_of] if dated else []))
 
 
 MEMBER_CODE_COLUMNS = ["borrowernumber", "adh_id", "personality", "sex_code", "age_code",

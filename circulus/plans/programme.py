@@ -110,16 +110,17 @@ def outreach_reach(crates: DataFrame, rolls: DataFrame, default_per_borrower: in
     ``crates`` are loans of crates to schools: (school, crate_kind ``nursery``
     or ``library``, borrowernumber).  ``rolls`` gives each school's nursery and
     primary pupils.  A school reaches its nursery roll if it had a nursery
-    crate, plus its primary roll if it had a library crate; without a roll the
-    estimate is ``default_per_borrower`` per distinct borrowing class.  A
+    crate, plus its primary roll if it had a library crate; without a roll, or with
+    other crates only, the estimate is ``default_per_borrower`` per distinct borrowing class.  A
     missing roll counts as zero, never as unknown.
     """
     per_school = crates.groupBy("school").agg(
-        F.max((F.col("crate_kind") == "nursery").cast("int")).alias("nursery_crate"),
-        F.max((F.col("crate_kind") == "library").cast("int")).alias("library_crate"),
+        F.max(F.col("crate_kind").eqNullSafe("nursery").cast("int")).alias("nursery_crate"),
+        F.max(F.col("crate_kind").eqNullSafe("library").cast("int")).alias("library_crate"),
         F.countDistinct("borrowernumber").alias("borrowers"))
     joined = per_school.join(rolls.select("school", "nursery_roll", "primary_roll"), "school", "left")
-    has_roll = F.col("nursery_roll").isNotNull() | F.col("primary_roll").isNotNull()
+    has_roll = (F.col("nursery_roll").isNotNull() | F.col("primary_roll").isNotNull()) \
+        & ((F.col("nursery_crate") == 1) | (F.col("library_crate") == 1))
     from_rolls = (F.when(F.col("nursery_crate") == 1, F.coalesce("nursery_roll", F.lit(0))).otherwise(0)
                   + F.when(F.col("library_crate") == 1, F.coalesce("primary_roll", F.lit(0)))
                   .otherwise(0))
@@ -207,3 +208,33 @@ FROM e, a GROUP BY year, name
 def survey_events_job(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
     """The survey's event lines of one year, from the cultural programme."""
     return survey_events(spark.read.parquet(f"{base}/programme_events.parquet").withColumnRenamed("event_date", "date"), year)
+
+
+NURSERY_LEVELS = ["TPS", "PS", "MS", "GS"]
+PRIMARY_LEVELS = ["CP", "CE1", "CE2", "CM1", "CM2"]
+#: Crate types whose loan reaches every pupil of a level.
+CRATE_KINDS = {"MARM": "nursery", "BCD": "library"}
+
+
+def outreach_reach_job(spark: SparkSession, base: str, school_year: int = 2024) -> DataFrame:
+    """People reached in a school year: a row per borrowing school, then totals
+    of schools, day-nursery places and staff forms, as (section, key, value)."""
+    crates, rolls, forms = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("crate_loans", "school_rolls", "outreach_forms"))
+    in_year = F.col("school_year") == school_year
+    nurseries = rolls.where(F.col("level") == "CRECHE").select("school", F.col("pupils").alias("capacity"))
+
+    def pupils(levels: list[str]) -> Column:
+        return F.sum(F.when(F.col("level").isin(*levels), F.col("pupils")))
+
+    per_school = rolls.where(in_year).groupBy("school").agg(
+        pupils(NURSERY_LEVELS).alias("nursery_roll"), pupils(PRIMARY_LEVELS).alias("primary_roll"))
+    kind = F.lit(None).cast("string")
+    for crate_type, name in CRATE_KINDS.items():
+        kind = F.when(F.col("crate_type") == crate_type, name).otherwise(kind)
+    lent = crates.where(in_year).join(nurseries, "school", "left_anti").select(
+        "school", kind.alias("crate_kind"), F.col("borrower").alias("borrowernumber"))
+    reach = outreach_reach(lent, per_school)
+    reported = forms.where(in_year).select("place", F.col("partner_type").alias("partner"), "audience",
+                                           F.col("people").alias("participants"))
+    schools = reach.select(F.lit("school").alias("section"), F.col("school").alias("key"), F.col("reached").alias("value"))
+    return schools.unionByName(outreach_totals(reach, nurseries, reported))
