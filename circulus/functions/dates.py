@@ -101,10 +101,10 @@ def calendar_parts(c) -> dict[str, Column]:
         "month": F.date_format(c, "MM"),
         "day": F.date_format(c, "dd"),
         "hour": F.date_format(c, "HH"),
-        "weekday_label": F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]),
-                                      iso_weekday(c)),
-        "month_name": F.element_at(F.array(*[F.lit(x) for x in MONTH_NAMES]),
-                                   F.month(c)),
+        "weekday_label": F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]),
+                                                            iso_weekday(c))),
+        "month_name": F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in MONTH_NAMES]),
+                                                         F.month(c))),
         "iso_year": iso_year(c),
         "iso_week": iso_week(c),
         "half": F.when(F.month(c) <= 6, F.lit("S1")).otherwise(F.lit("S2")),

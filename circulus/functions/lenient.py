@@ -26,8 +26,14 @@ def lenient_date(c, fmt: str = "dd/MM/yyyy", trim: bool = False) -> Column:
     return F.when(F.date_format(parsed, fmt) == text, parsed)
 
 
-def lenient_timestamp(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    return F.try_to_timestamp(F.trim(col_(c)), F.lit(fmt)).cast("timestamp_ntz")
+def lenient_timestamp(c, separator: str = "-") -> Column:
+    """A local time written ``yyyy-MM-dd HH:mm:ss``, or with another date separator; else null.
+
+    No time zone takes part, so hours skipped by summer time stay as written.
+    """
+    text, date = F.trim(col_(c)), separator.join(["[0-9]{4}", "[0-9]{2}", "[0-9]{2}"])
+    return F.when(text.rlike(rf"^{date} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"),
+                  F.translate(text, separator, "-").try_cast("timestamp_ntz"))
 
 
 def null_tolerant_sum(*cols) -> Column:

@@ -182,7 +182,8 @@ def marc_describe(record, heritage_codes=()) -> dict[str, Column]:
         "key_title": first_of(marc_value(record, "530", "a"), marc_value(record, "200", "ae")),
         "part_title": first_of(marc_value(record, "464", "t"), marc_value(record, "200", "ae")),
         "volume": first_of(marc_value(record, "200", "h"), marc_value(record, "461", "v")),
-        "series": marc_values(record, ["410t", "225a"]),
+        "series": F.coalesce(F.array_join(F.array_distinct(F.concat(
+            field_values(record, "410", "t"), field_values(record, "225", "a"))), FIELD_SEPARATOR), F.lit("")),
         "responsibility": first_of(marc_values(record, RESPONSIBILITY_SELECTORS),
                                    marc_value(record, "200", "f")),
         "subjects": marc_values(record, SUBJECT_SELECTORS),

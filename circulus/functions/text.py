@@ -45,11 +45,11 @@ def town_key(c) -> Column:
     return collapse_spaces(F.upper(col_(c)))
 
 
-def blank_to_null(c) -> Column:
+def is_blank(c) -> Column:
+    """Whether a text is null or holds white space only."""
     c = col_(c)
-    return F.when(F.trim(c) == "", F.lit(None)).otherwise(c)
+    return c.isNull() | ~c.rlike(r"[^\s\x{A0}]")
 
 
-def is_blank(c) -> Column:
-    c = col_(c)
-    return c.isNull() | (F.trim(c) == "")
+def blank_to_null(c) -> Column:
+    return F.when(~is_blank(c), col_(c))

@@ -1,8 +1,7 @@
-"""Keep one row per key without a global sort.
+"""Keep one row per key.
 
-``keep_one`` aggregates ``min_by`` of the whole row per key: the hash
-aggregation combines map-side, so a key holding a large share of the rows
-costs one partial state per task instead of a skewed sort.
+Rows are reduced to the best of each key before the shuffle, so a key that
+holds a large share of the rows costs one row per task.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from ..functions.dates import (as_date, day_start, iso_week, iso_weekday,
 from ..functions.numbers import growth, safe_divide
 from ..operators.reshape import attach_row
 from ..sources.tables import Tables
-from .loads import gate_counts, session_facts
+from .loads import gate_counts, session_facts, sessions_of
 
 ACTIVITY_COLUMNS = ["service", "ts", "user_id", "n", "site"]
 
@@ -400,7 +400,7 @@ def sunday_vs_week(sessions: DataFrame, year: int) -> DataFrame:
 
 def sunday_vs_week_job(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
     t = Tables(spark, base)
-    return sunday_vs_week(session_facts(t.kiosk_sessions, t.borrowers), year)
+    return sunday_vs_week(sessions_of(t.kiosk_sessions), year)
 
 
 def _sessions_sql() -> str:

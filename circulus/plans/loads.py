@@ -13,7 +13,6 @@ from ..functions.dates import iso_weekday
 from ..functions.lenient import lenient_timestamp, whole_number
 from ..sources.tables import Tables
 
-LOG_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def gate_counts(cells: DataFrame) -> DataFrame:
@@ -63,13 +62,18 @@ def parse_session_lines(lines: DataFrame) -> DataFrame:
 
     A null, empty, zero or unparsable end becomes the start.
     """
-    start = lenient_timestamp("start_text", LOG_TS_FORMAT)
-    end = lenient_timestamp("end_text", LOG_TS_FORMAT)
+    start = lenient_timestamp("start_text")
+    end = lenient_timestamp("end_text")
     return lines.select("log_line", "start_text", start.alias("start"),
                         F.coalesce(end, start).alias("end"), "space", "workstation",
                         "cardnumber")
 
 
+def sessions_of(lines: DataFrame) -> DataFrame:
+    """The sessions of log lines, each once, for reports that need no member."""
+    return parse_session_lines(lines).where(F.col("start").isNotNull()).drop("log_line", "start_text").distinct()
+
+
 def quarantined_session_lines(lines: DataFrame) -> DataFrame:
     """Log lines whose start cannot be parsed, with their line number."""
     return parse_session_lines(lines).where(F.col("start").isNull()) \
@@ -201,8 +205,8 @@ def print_facts(log: DataFrame, borrowers: DataFrame | None = None, as_of=None,
     integer credits and pages, the print type as a label, and, when members
     are given, the profile of the member holding the card."""
     from .members import DEMO_SALT, member_codes
-    ts = F.coalesce(lenient_timestamp("date_impression", "yyyy-MM-dd HH:mm:ss"),
-                    lenient_timestamp("date_impression", "yyyy/MM/dd HH:mm:ss"))
+    ts = F.coalesce(lenient_timestamp("date_impression"),
+                    lenient_timestamp("date_impression", "/"))
     kind = F.trim("type_impression")
     out = log.select(
         ts.alias("printed_at"), F.trim("wk_id").try_cast("bigint").alias("job_id"),

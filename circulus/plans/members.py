@@ -17,6 +17,7 @@ from ..functions.pseudonym import pseudonym
 from ..functions.text import town_key
 from ..operators.classify import band
 from ..operators.shares import with_share, with_cumulative_share
+from ..sources.sinks import export_delimited
 from ..sources.tables import Tables
 from .activity import in_range
 from .loads import session_facts
@@ -557,6 +558,11 @@ def member_open_data_job(spark: SparkSession, base: str, year: int = 2025) -> Da
     return member_open_data(t.borrowers, t.loans(), year)
 
 
+def write_member_open_data(spark: SparkSession, base: str, path: str, year: int) -> bool:
+    """Write the year's open data as delimited text with a header; no members, no file."""
+    return export_delimited(member_open_data_job(spark, base, year), path, skip_empty=True)
+
+
 MEMBER_OPEN_DATA_SQL = f"""
 WITH m AS ({member_codes_sql(2025)}),
 loans AS (SELECT * FROM issues UNION ALL SELECT * FROM old_issues),

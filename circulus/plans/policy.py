@@ -38,14 +38,12 @@ def dictionary_levels(collections: DataFrame) -> DataFrame:
     return out.where(F.col("label").isNotNull())
 
 
-def default_selections(collections: DataFrame) -> DataFrame:
-    """One sheet per level-2 group of each sector ("Adultes - Fiction"), selecting
-    its level-3 collections."""
-    return (collections.where(F.col("lib1").isNotNull() & F.col("lib2").isNotNull()
-                              & F.col("lib3").isNotNull())
-            .select(F.concat_ws(" - ", "lib1", "lib2").alias("sheet"), F.lit(3).alias("level"),
-                    F.col("lib3").alias("label"))
-            .distinct())
+def default_sheet_codes(collections: DataFrame) -> DataFrame:
+    """``(sheet, ccode, lib1, sub_label)`` of one sheet per level-2 group of each
+    sector ("Adultes - Fiction"), with the collections that have a level-3 label."""
+    named = F.col("lib1").isNotNull() & F.col("lib2").isNotNull() & F.col("lib3").isNotNull()
+    return collections.where(named).select(F.concat_ws(" - ", "lib1", "lib2").alias("sheet"), "ccode", "lib1",
+                                           F.col("lib4").alias("sub_label")).distinct()
 
 
 def sheet_codes(collections: DataFrame, selections: DataFrame) -> DataFrame:
@@ -66,9 +64,7 @@ def policy_sheets(copies: DataFrame, collections: DataFrame, issues: DataFrame,
     years with growth; turnover, active, out and idle shares of borrowable stock;
     the sheet's share of its sector's stock, acquisitions and loans; and its
     sub-collections."""
-    if selections is None:
-        selections = default_selections(collections)
-    codes = sheet_codes(collections, selections)
+    codes = default_sheet_codes(collections) if selections is None else sheet_codes(collections, selections)
     code_sheet = codes.select("sheet", "ccode")
     jan1, jan1_next = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     idle_since = dt.date(year - 2, 1, 1)
@@ -90,10 +86,10 @@ def policy_sheets(copies: DataFrame, collections: DataFrame, issues: DataFrame,
         count_if(borrowable & (F.col("datelastborrowed").isNull()
                                | (F.col("datelastborrowed") < F.lit(idle_since)))).alias("idle"))
 
-    in_years = in_range("pret_date_pret", dt.datetime(year - 2, 1, 1), jan1_next) \
-        & SCOPES[scope](F.col("doc_item_localisation_code"))
     loan_rows = unique_facts_where(
-        facts, in_years, ["pret_date_pret", "adh_id", "doc_item_id", "doc_item_collection_ccode"]) \
+        facts, in_range("pret_date_pret", dt.datetime(year - 2, 1, 1), jan1_next),
+        ["pret_date_pret", "adh_id", "doc_item_id", "doc_item_collection_ccode", "doc_item_localisation_code"]) \
+        .where(SCOPES[scope](F.col("doc_item_localisation_code"))) \
         .withColumn("year", F.year("pret_date_pret"))
     per_year = (loan_rows.join(code_sheet.withColumnRenamed("ccode", "doc_item_collection_ccode"),
                                "doc_item_collection_ccode")
@@ -159,15 +155,8 @@ def _pct_sql(a: str, b: str, scale: str = "100.0") -> str:
 
 
 POLICY_SHEETS_SQL = f"""
-WITH lv AS (
-  SELECT ccode, lib1, 1 AS level, lib1 AS label, lib2 AS sub_label FROM collection_codes
-  UNION ALL SELECT ccode, lib1, 2, lib2, lib3 FROM collection_codes
-  UNION ALL SELECT ccode, lib1, 3, lib3, lib4 FROM collection_codes
-  UNION ALL SELECT ccode, lib1, 4, lib4, NULL FROM collection_codes),
-sel AS (SELECT DISTINCT lib1 || ' - ' || lib2 AS sheet, 3 AS level, lib3 AS label
-        FROM collection_codes WHERE lib1 IS NOT NULL AND lib2 IS NOT NULL AND lib3 IS NOT NULL),
-codes AS (SELECT DISTINCT sel.sheet, lv.ccode, lv.lib1, lv.sub_label
-          FROM lv JOIN sel ON lv.level = sel.level AND lv.label = sel.label),
+WITH codes AS (SELECT DISTINCT lib1 || ' - ' || lib2 AS sheet, ccode, lib1, lib4 AS sub_label FROM collection_codes
+          WHERE lib1 IS NOT NULL AND lib2 IS NOT NULL AND lib3 IS NOT NULL),
 cs AS (SELECT DISTINCT sheet, ccode FROM codes),
 st AS (SELECT c.*, c.itemnumber IN (SELECT itemnumber FROM issues WHERE itemnumber IS NOT NULL) AS on_loan,
               notforloan = 0 AND damaged = 0 AND itemlost = 0 AS borrowable_,

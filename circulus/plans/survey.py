@@ -5,7 +5,7 @@ audience), by audience (children or adults) and by access (open shelves or
 not).  Classification is a set of ``CASE`` expressions over collection code,
 location and format, so it needs neither a join nor a shuffle; holdings and
 usage are one ``GROUPING SETS`` pass each.  Class labels are the survey's
-line names, written with a plain hyphen throughout.
+line names, as stored.
 """
 
 from __future__ import annotations
@@ -300,8 +300,6 @@ def survey_usage(facts: DataFrame, holds: DataFrame, sessions: DataFrame, year:
 
     Loan rows carry ``level`` 2 (class and audience), 1 (class or audience
     alone, the other null) and 0 (all loans of that institutional flag).
-    Rerun copies of a loan are dropped before the year is chosen; only the id
-    columns of the other years are shuffled.
     """
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     cols = ["pret_date_pret", "doc_item_collection_ccode", "doc_item_localisation_code",

@@ -2,10 +2,10 @@
 
 Lines arrive as files in a folder.  Each micro-batch is parsed like the batch
 loader, matched to members, and appended to the session table under its
-batch number.  A line repeated by a double export is dropped when an equal
+month and batch number.  A line repeated by a double export is dropped when an equal
 row is already stored: the table itself is the deduplication state, looked
 up only in the months the batch touches, so no unbounded streaming state is
-kept.  Replaying a batch overwrites its own folder, so the table is written
+kept.  Replaying a batch overwrites its own folders, so the table is written
 exactly once per batch.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.loads import session_facts
+from ..plans.warehouse import months_of
 from ..sources.tables import SCHEMAS
 
 STREAM_COLUMNS = ["start", "end", "space", "workstation", "cardnumber", "borrowernumber",
@@ -27,6 +28,7 @@ def row_key(cols) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
+PARTITIONS = ["month", "batch_id"]
 TABLE_SCHEMA = ("start timestamp_ntz, `end` timestamp_ntz, space string, workstation string, "
                 "cardnumber string, borrowernumber bigint, duration_min bigint, month string, "
                 "row_key string, batch_id bigint")
@@ -37,14 +39,12 @@ def _batch_writer(spark: SparkSession, borrowers: DataFrame, table_path: str):
         facts = session_facts(batch, borrowers).select(*STREAM_COLUMNS)
         facts = facts.withColumn("month", F.date_format("start", "yyyy-MM")) \
             .withColumn("row_key", row_key(STREAM_COLUMNS)).dropDuplicates(["row_key"])
-        stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path) \
-            .where(F.col("batch_id") != batch_id)
-        stored = stored.join(facts.select("month").distinct(), "month", "left_semi") \
-            .select("row_key")
+        stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path).where(
+            F.col("month").isin(months_of(facts, "start")) & (F.col("batch_id") != batch_id)).select("row_key")
         fresh = facts.join(stored, "row_key", "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
+         .partitionBy(*PARTITIONS).parquet(table_path))
     return write
 
 
@@ -52,7 +52,7 @@ def start_session_stream(spark: SparkSession, source_dir: str, borrowers: DataFr
                          table_path: str, checkpoint: str, files_per_batch: int = 1,
                          available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``source_dir`` (Parquet files of log lines) into ``table_path``."""
-    spark.createDataFrame([], TABLE_SCHEMA).write.mode("ignore").partitionBy("batch_id") \
+    spark.createDataFrame([], TABLE_SCHEMA).write.mode("ignore").partitionBy(*PARTITIONS) \
         .parquet(table_path)
     lines = (spark.readStream.schema(SCHEMAS["kiosk_sessions"])
              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))

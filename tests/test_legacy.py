@@ -55,14 +55,18 @@ def test_migrate_legacy_loans_keeps_present_codes(spark):
         "sexe string, age string, ville string")
     members = spark.createDataFrame(
         [(10, "Monsieur", dt.date(1980, 1, 1), "BIBL"), (11, "Madame", dt.date(2010, 6, 1), "MEDA")],
-        "borrowernumber long, title string, dateofbirth date, categorycode string")
+        "borrowernumber long, title string, dateofbirth date, categorycode string") \
+        .selectExpr("*", "date'2015-01-01' dateenrolled", "'MED' branchcode", "' valbrune ' city", "'591' altcontactcountry")
     copies = spark.createDataFrame([(100, 7, "A101", "MED1A"), (101, 8, "J101", "BUS1A")],
-                                   "itemnumber long, biblionumber long, ccode string, location string")
-    biblio = spark.createDataFrame([(7, "LI"), (8, "LIJ")], "biblionumber long, itemtype string")
+                                   "itemnumber long, biblionumber long, ccode string, location string") \
+        .selectExpr("*", "'1' barcode", "'MED' homebranch", "'R' itemcallnumber", "date'2018-01-01' dateaccessioned")
+    biblio = spark.createDataFrame([(7, "LI"), (8, "LIJ")], "biblionumber long, itemtype string") \
+        .selectExpr("*", "'Mer' title", "'2015' publicationyear")
     out = {r.pret_source_id: r for r in migrate_legacy_loans(legacy, members, copies, biblio, "s").collect()}
     assert (out[1].adh_sexe_code, out[1].adh_age, out[1].adh_geo_ville) == ("F", "33", "VALBRUNE")
     assert (out[2].adh_sexe_code, out[2].adh_age, out[2].pret_site_pret_code) == ("F", "9", "BUS")
     assert out[2].doc_biblio_support_code == "LIJ" and out[3].adh_sexe_code is None
+    assert (out[2].adh_geo_ville, out[2].pret_bus_arret_code, out[2].doc_biblio_annee_publication) == ("VALBRUNE", "INC", 2015)
     assert out[3].adh_geo_ville == "AUTRE" and out[1].pret_nb_renouvellement == 0
 
 
