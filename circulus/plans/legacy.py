@@ -136,12 +136,6 @@ LEGACY_LOAN_ALIASES = {
 # Coded columns a legacy row may already carry; a present value is kept.
 LEGACY_LOAN_CODES = ["adh_sexe_code", "adh_age", "adh_geo_ville", "adh_geo_iris_code",
                      "pret_bus_arret_code", "adh_inscription_nb_annees_adhesion"]
-# Column names of the old session layout and their current names.
-LEGACY_SESSION_ALIASES = {
-    "heure_deb": "start", "heure_fin": "end", "espace": "space", "poste": "workstation",
-    "sexe": "adh_sexe_code", "age": "adh_age", "ville": "adh_geo_ville",
-    "iris": "adh_geo_iris_code", "fidelite": "adh_inscription_nb_annees_adhesion",
-}
 
 
 def conform(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
@@ -175,23 +169,7 @@ def migrate_legacy_loans(legacy: DataFrame, borrowers: DataFrame, copies: DataFr
     return coded.withColumns(kept).drop(*[f"__old_{c}" for c in present])
 
 
-def migrate_legacy_sessions(legacy: DataFrame,
-                            aliases: dict[str, str] = LEGACY_SESSION_ALIASES) -> DataFrame:
-    """Old session rows in the session fact layout: a missing end is the start,
-    duration in rounded minutes, ISO weekday and hour; codes present are kept."""
-    from ..functions.dates import iso_weekday
-    rows = conform(legacy, aliases)
-    end = F.coalesce(F.col("end"), F.col("start"))
-    seconds = F.timestamp_diff("MICROSECOND", F.col("start"), end) / 1e6
-    return rows.withColumns({
-        "end": end,
-        "duration_min": F.bround(seconds / 60.0, 0).cast("bigint"),
-        "weekday": iso_weekday("start"),
-        "hour": F.hour("start"),
-    })
-
-
-def code_legacy_sessions(legacy: DataFrame, salt: str, as_of) -> DataFrame:
+def migrate_legacy_sessions(legacy: DataFrame, salt: str, as_of) -> DataFrame:
     """Old session rows as coded session facts; codes already present are kept.
 
     The old row carries the member's town, area, age and card, so nothing is

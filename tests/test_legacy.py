@@ -73,11 +73,15 @@ def test_migrate_legacy_loans_keeps_present_codes(spark):
 def test_migrate_legacy_sessions(spark):
     import datetime as dt
     from circulus.plans.legacy import migrate_legacy_sessions
-    # Made-up old-layout sessions.
+    # Made-up old-layout sessions: a member with a stored code, an institution without, nobody.
+    old, new = dt.datetime(2020, 1, 5, 14, 0), dt.datetime(2025, 1, 1, 9, 0)
     legacy = spark.createDataFrame(
-        [(dt.datetime(2020, 1, 5, 14, 0), dt.datetime(2020, 1, 5, 14, 44, 40), "Jeunesse", "P1", "M"),
-         (dt.datetime(2020, 1, 6, 9, 0), None, "Étude", "P2", None)],
-        "heure_deb timestamp_ntz, heure_fin timestamp_ntz, espace string, poste string, sexe string")
-    rows = sorted(migrate_legacy_sessions(legacy).collect(), key=lambda r: r.start)
-    assert [(r.space, r.duration_min, r.weekday, r.hour, r.adh_sexe_code) for r in rows] == [
-        ("Jeunesse", 45, 7, 14, "M"), ("Étude", 0, 1, 9, None)]
+        [(old, old, "Jeunesse", "P1", 1, " valbrune ", "59001", "MED", "BIBL", 31, 4, "M"),
+         (new, new, "Étude", "P2", 2, None, "62001", "BUS", "ECOL", None, 1, None),
+         (new, new, "Étude", "P3", None, None, None, None, None, None, None, None)],
+        "heure_deb timestamp_ntz, heure_fin timestamp_ntz, espace string, poste string, borrowernumber long, ville string, "
+        "iris string, branchcode string, categorycode string, age int, fidelite int, sexe string")
+    rows = {r.session_poste: r for r in migrate_legacy_sessions(legacy, "s", "2026-01-01").collect()}
+    assert [tuple(rows[p])[5:] for p in ("P1", "P3")] == [
+        (None, "M", "31", "VALBRUNE", "59001", "BIBL", "MED", "C", 4), (None,) * 9]
+    assert len(rows["P2"].adh_id) == 10 and tuple(rows["P2"])[6:] == ("NP", "NP", None, None, "ECOL", "BUS", "I", 1)
