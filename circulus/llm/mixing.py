@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import discard_scratch
 from ..sources.sinks import stage
 from .arrow_text import slices, words
 from .clusters import k_means, nearest_centre
@@ -25,9 +25,12 @@ TOPICS = 12
 TOPIC_FEATURES = 256
 #: Topics are learned from at most so many documents, drawn by a hash of their ids.
 TOPIC_SAMPLE = 5_000
-#: Categories of one column with targets of their own; smaller ones share the last target.
-MOST_CATEGORIES = 200
+#: Stands for all values of a column that have no target of their own.
 OTHER = "(other)"
+#: Up to so many cells are raked in memory, more as a table; the probabilities are the same.
+CELLS_IN_MEMORY = 200_000
+#: Raking ends after so many rounds, or once no probability moves by more.
+ROUNDS, SETTLED = 500, 1e-9
 #: Share of all tokens to keep, and the power that flattens the present shares into targets.
 KEPT_SHARE, FLATTENING = 0.8, 0.8
 
@@ -75,74 +78,104 @@ def with_topics(docs: DataFrame, n_topics: int = TOPICS, sample: int = TOPIC_SAM
         .mapInArrow(assigned, "doc_id long, source string, lang string, n_tokens long, topic int")
 
 
-def flattened_targets(docs: DataFrame, column: str, power: float = FLATTENING,
-                      most: int = MOST_CATEGORIES) -> dict[str, float]:
-    """Target shares from the present ones raised to ``power``: below 1, small categories gain."""
-    total = docs.groupBy(_category(column)).agg(F.sum("n_tokens").alias("n")).where("n > 0")
-    largest = {r[0]: r["n"] for r in total.orderBy(F.desc("n"), F.col(total.columns[0])).limit(most).collect()}
-    rest = (total.agg(F.sum("n")).first()[0] or 0) - sum(largest.values())
-    weight = {k: n ** power for k, n in largest.items()} | ({OTHER: rest ** power} if rest > 0 else {})
-    return {k: w / sum(weight.values()) for k, w in weight.items()}
+def flattened_targets(docs: DataFrame, column: str, power: float = FLATTENING) -> DataFrame:
+    """category and target: the tokens of every category raised to ``power``; below 1, small ones gain."""
+    return docs.groupBy(_category(column).alias("category")).agg(F.sum("n_tokens").alias("n")).where("n > 0") \
+        .select("category", F.pow("n", F.lit(power)).alias("target"))
 
 
 def _category(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit("(none)")).alias(f"{column}_category")
+    return F.coalesce(F.col(column).cast("string"), F.lit("(none)"))
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], share: float, rounds: int = 500) -> np.ndarray:
-    """The sampling probability of each cell (one column per target and ``n_tokens``).
+def rake(tokens: np.ndarray, columns: list[tuple[np.ndarray, np.ndarray]], share: float,
+         rounds: int = ROUNDS) -> np.ndarray:
+    """The sampling probability of each cell, from its tokens and, per column, its category's number and target share.
 
     The expected tokens are ``share`` of all.  Where the targets cannot all be
     met with probabilities of at most 1, the result is the last round's.
     """
-    tokens = cells["n_tokens"].to_numpy(float)
-    probability = np.full(len(cells), share)
-    members = [[(cells[c].to_numpy() == k, t / sum(goal.values())) for k, t in goal.items()]
-               for c, goal in targets.items()]
+    kept = share * tokens.sum()
+    probability = np.full(len(tokens), share)
     for _ in range(rounds):
-        before = probability.copy()
-        for column in members:
-            for own, target in column:
-                now = (tokens * probability)[own].sum()
-                if now > 0:
-                    probability[own] = np.minimum(1, probability[own] * target * share * tokens.sum() / now)
-        if np.abs(probability - before).max(initial=0) < 1e-9:
+        before = probability
+        for own, target in columns:
+            now = np.bincount(own, tokens * probability)[own]
+            probability = np.minimum(1, probability * np.divide(target * kept, now, out=np.ones(len(now)), where=now > 0))
+        if np.abs(probability - before).max(initial=0) < SETTLED:
             break
     return probability
 
 
-def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]], share: float = KEPT_SHARE,
-               seed: int = 1) -> DataFrame:
+def rake_table(cells: DataFrame, columns: list[str], share: float, rounds: int = ROUNDS) -> DataFrame:
+    """``cells`` with the probability that ``rake`` gives, for tables of any size.
+
+    ``cells`` has n_tokens and, per column, its category in ``{column}_group`` and the target share in ``{column}_target``.
+    """
+    spark = cells.sparkSession
+    kept = share * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
+    raked, folder = cells.withColumn("probability", F.lit(float(share))), None
+    for _ in range(rounds):
+        raked = raked.withColumn("before", F.col("probability"))
+        for c in columns:
+            now = raked.groupBy(f"{c}_group").agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("now"))
+            scaled = F.col("probability") * F.col(f"{c}_target") * kept / F.col("now")
+            moved = raked.join(now, f"{c}_group").withColumn(
+                "probability", F.when(F.col("now") > 0, F.least(F.lit(1.0), scaled)).otherwise(F.col("probability")))
+            last = folder
+            raked, folder = stage(spark, moved.drop("now"), "raked")
+            if last:
+                discard_scratch(spark, last)
+        if (raked.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0) < SETTLED:
+            break
+        raked = raked.drop("before")
+    return raked
+
+
+def sample_mix(docs: DataFrame, targets: dict[str, DataFrame | dict[str, float]], share: float = KEPT_SHARE,
+               seed: int = 1, in_memory: int = CELLS_IN_MEMORY) -> DataFrame:
     """``docs`` (doc_id, n_tokens and the columns of ``targets``) with ``probability`` and ``sampled``.
 
-    ``targets`` gives the wanted share of tokens per value of each column.
+    ``targets`` gives the wanted tokens per value of each column, relative to
+    each other, as a dictionary or as a table of category and target.
     Values without a target of their own share that of "(other)", and are left
     out if there is none; null counts as "(none)".  Rows of one doc_id and cell are
     drawn together.  Documents without tokens take the probability of their
-    cell, 0 if that holds no tokens.
+    cell, 0 if that holds no tokens.  More than ``in_memory`` cells are raked as a table.
     """
-    names = {c: f"{c}_category" for c in targets}
-    placed = docs.select("*", *(F.when(_category(c).isin(list(goal)), _category(c)).otherwise(OTHER).alias(names[c])
-                                for c, goal in targets.items()))
-    cells = placed.groupBy(*names.values()).agg(F.sum("n_tokens").alias("n_tokens")).toPandas()
-    known = np.ones(len(cells), bool)
-    for c, goal in targets.items():
-        known &= cells[names[c]].isin(list(goal)).to_numpy(bool)
-    cells = cells[known & (cells["n_tokens"] > 0).to_numpy(bool)].reset_index(drop=True)
-    cells["probability"] = rake(cells, {names[c]: goal for c, goal in targets.items()}, share)
-    schema = ", ".join(f"`{n}` string" for n in names.values()) + ", probability double"
-    table = docs.sparkSession.createDataFrame(
-        list(cells[[*names.values(), "probability"]].itertuples(index=False, name=None)), schema)
+    spark = docs.sparkSession
+    names = [f"{c}_category" for c in targets]
+    placed = docs.select("*", *(_category(c).alias(n) for c, n in zip(targets, names, strict=True)))
+    cells = placed.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
+    for (c, goal), name in zip(targets.items(), names, strict=True):
+        if isinstance(goal, dict):
+            goal = spark.createDataFrame([(k, float(t)) for k, t in goal.items()], "category string, target double")
+        total = goal.agg(F.sum("target")).first()[0] or 1.0
+        own = goal.select(F.col("category").alias(name), F.col("category").alias(f"{c}_group"))
+        share_of = goal.select(F.col("category").alias(f"{c}_group"), (F.col("target") / total).alias(f"{c}_target"))
+        cells = cells.join(own, name, "left").withColumn(f"{c}_group", F.coalesce(f"{c}_group", F.lit(OTHER))) \
+            .join(share_of, f"{c}_group")
+    cells, _ = stage(spark, cells, "cells")
+    if cells.count() > in_memory:
+        table = rake_table(cells, list(targets), share).select(*names, "probability")
+    else:
+        rows = cells.toArrow().combine_chunks()
+        columns = [(rows[f"{c}_group"].combine_chunks().dictionary_encode().indices.to_numpy(), rows[f"{c}_target"].to_numpy())
+                   for c in targets] if len(rows) else []
+        probability = rake(rows["n_tokens"].to_numpy().astype(float), columns, share)
+        table = F.broadcast(spark.createDataFrame(rows.select(names).append_column("probability", pa.array(probability))))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return placed.join(F.broadcast(table), list(names.values()), "left").select(
+    return placed.join(table, names, "left").select(
         *docs.columns, F.coalesce("probability", F.lit(0.0)).alias("probability")) \
         .withColumn("sampled", draw < F.col("probability"))
 
 
 def mix_documents(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:
     """All documents with their topic, probability and draw, for flattened shares of source, language and topic."""
+    columns = ["source", "lang", "topic"]
     placed, _ = stage(docs.sparkSession, with_topics(docs), "topics")
-    return sample_mix(placed, {c: flattened_targets(placed, c) for c in ("source", "lang", "topic")}, share)
+    tokens, _ = stage(docs.sparkSession, placed.groupBy(*columns).agg(F.sum("n_tokens").alias("n_tokens")), "tokens")
+    return sample_mix(placed, {c: flattened_targets(tokens, c) for c in columns}, share)
 
 
 def draw_mix(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:

@@ -115,6 +115,24 @@ def test_raked_tokens_meet_the_targets(spark):
             assert abs(expected[value] - share) < 1e-6 and abs(drawn[value] - share) < 0.04
 
 
+def test_every_category_has_a_target_of_its_own(spark):
+    rows = [(i, 100, f"site {i % 300}") for i in range(600)] + [(1000 + i, 100, "large") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, n_tokens long, source string")
+    mixed = mixing.sample_mix(docs, {"source": mixing.flattened_targets(docs, "source")}, share=0.3).toPandas()
+    weight = {"site": 200 ** 0.8, "large": 60_000 ** 0.8}
+    unit = 0.3 * 120_000 / (300 * weight["site"] + weight["large"])
+    expected = {"site": min(1, unit * weight["site"] / 200), "large": unit * weight["large"] / 60_000}
+    assert np.allclose(mixed.probability, mixed.source.str.split().str[0].map(expected))
+
+
+def test_cells_raked_as_a_table_have_the_same_probabilities(spark):
+    rows = [(i, 10 + i % 7, f"s{i * i % 11}", "xyz"[i % 3] if i % 5 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, n_tokens long, source string, lang string")
+    targets = {"source": {"s0": 2, "s1": 3, mixing.OTHER: 5}, "lang": {"x": 1, "y": 2, "(none)": 1}}
+    small, large = (mixing.sample_mix(docs, targets, share=0.2, in_memory=n).orderBy("doc_id").toPandas() for n in (1000, 0))
+    assert np.allclose(small.probability, large.probability) and 0 < (small.probability > 0).mean() < 1
+
+
 @pytest.mark.parametrize("operator", [near_copies.drop_near_copies, repeated_windows.remove_repeats,
                                       shared_passages.shared_passages])
 def test_empty_tables_stay_empty(spark, operator):
