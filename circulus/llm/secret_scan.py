@@ -23,8 +23,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Three base64url parts, of which the first begins as the encoded '{"' of a JSON object.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-#: Encoded bytes that begin as a DER sequence (30) or as "openssh-key-v1", alone or in wrapped lines.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: The first line of encoded bytes that begin as a DER sequence (30) or as "openssh-key-v1", also after an escaped line break.
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{30,}")
+#: A further line, after line breaks that are real or escaped as in JSON, with indentation.
+NEXT_LINE = re.compile(r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)+([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6f70656e7373682d6b65792d|6F70656E7373682D6B65792D)[0-9A-Fa-f]{60,}")
 #: In the order in which findings at one position are listed.
 KINDS = ("assign", "access", "hex", "key", "signed_token")
@@ -88,6 +91,46 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def key_size(data: bytes) -> int:
+    """The length that the header of a DER item states, or the fields of an OpenSSH key; more than there is if it is cut."""
+    if not data.startswith(b"openssh-key-v1\0"):
+        width = max(0, data[1] - 0x80)
+        return 2 + width + (int.from_bytes(data[2:2 + width]) if width else data[1])
+    at, left = 15, 3  # cipher, key derivation and its options
+    while left and at < len(data):
+        at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
+    left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4  # public keys and the private part
+    while left and at < len(data):
+        at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
+    sealed = re.match(rb"[a-z0-9-]*(?:gcm|poly1305)", data[19:60])
+    return at + 16 * bool(sealed) if not left else len(data) + 1
+
+
+def encoded_key_end(text: str, start: int, end: int) -> int | None:
+    """Where the private key ends whose first encoded line is ``start`` to ``end``; None if it is none.
+
+    The key is as long as it states, whatever follows it.
+    """
+    packed = text[start:end]
+    ends = [(len(packed), end)]
+    is_der = packed[0] == "M"
+    size = encoded_size(packed[:8]) if is_der else len(text)
+    while len(packed) < size and (line := NEXT_LINE.match(text, ends[-1][1])):
+        packed += line[1]
+        ends.append((len(packed), line.end()))
+    if not is_der:
+        size = min(len(packed), encoded_size(packed[:len(packed) // 4 * 4]))
+    if len(packed) < size or not is_private_key(decoded(packed[:size - (size % 4 == 1)])):
+        return None
+    have, end = next(e for e in ends if e[0] >= size)
+    return PADDING.match(text, end - (have - size)).end()
+
+
+def encoded_size(part: str) -> int:
+    """How many base64 characters the key that begins with ``part`` has, without padding."""
+    return -(-key_size(decoded(part)) * 4 // 3)
+
+
 def is_signed_token_header(part: str) -> bool:
     try:
         header = json.loads(decoded(part))
@@ -101,7 +144,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("key", *m.span()) for m in BASE64_KEY.finditer(text) if is_private_key(decoded(m[0]))]
+    found += [("key", m.start(), end) for m in BASE64_KEY.finditer(text) if (end := encoded_key_end(text, *m.span()))]
     found += [("key", *m.span()) for m in HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token_header(m[1])]

@@ -88,6 +88,23 @@ def test_secrets_are_confirmed_by_their_structure():
     assert kinds("AKIA" + "A1" * 8 + " " + "0a" * 12) == ["access", "hex"]
 
 
+def test_private_keys_are_found_however_their_lines_are_broken():
+    # The keys are made up for the test.
+    der_key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k]) * (40 + (k == 8))) for k in range(1, 9)))
+    field = lambda b: len(b).to_bytes(4) + b
+    ssh_key = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"p" * 51) + field(b"s" * 137)
+    for key in (der_key, ssh_key):
+        whole = base64.b64encode(key).decode()
+        assert whole.endswith("=")
+        lines = [whole[k:k + 64] for k in range(0, len(whole), 64)]
+        for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\n    ", "\n\t"):
+            text = f"-----BEGIN KEY-----{gap}{gap.join(lines)}{gap}-----END KEY-----"
+            first, last = text.index(lines[0]), text.index(gap + "-----END")
+            assert secret_scan.find_secrets(text) == [("key", first, last)]
+        bare = whole.rstrip("=")
+        assert secret_scan.find_secrets(f"{bare}\nnext line") == [("key", 0, len(bare))]
+
+
 def test_redaction_changes_only_the_findings(spark):
     # The password is made up for the test.
     docs = spark.createDataFrame([(1, "a password: hunter22 b", 99), (2, None, None), (3, "clean", 5)],
