@@ -69,11 +69,11 @@ def export_delimited(df: DataFrame, path: str, header: bool = True, sep: str = "
 
 
 def write_search_bulk(docs: DataFrame, path: str, index: str) -> None:
-    """One bulk file of JSON lines: an index action line then the document body.
+    """Bulk files of JSON lines: for each document an index action line, then its body.
 
-    A day's updates are a bounded set, so they are gathered into one file.
+    Both lines are written as one value, so every file can be loaded on its own.
     """
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),
                                          F.col("doc_id").alias("_id")).alias("index")))
     lines = docs.select(F.concat_ws("\n", action, F.col("body")).alias("value"))
-    lines.repartition(1).write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").text(path)

@@ -1,6 +1,7 @@
 """Writers: each required output is written and read back."""
 
 import gzip
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,16 @@ def test_search_bulk_file_and_duplicate_guard(spark, small_dir, tmp_path):
         search_documents(repeated, Tables(spark, small_dir).collection_codes, day.date()).collect()
 
 
+def test_search_bulk_files_are_written_in_parallel(spark, tmp_path):
+    docs = spark.range(40).repartition(3).selectExpr("id as doc_id", "to_json(struct(id)) as body")
+    write_search_bulk(docs, str(tmp_path / "bulk"), "loans")
+    files = [p.read_text().splitlines() for p in (tmp_path / "bulk").glob("part-*")]
+    assert len(files) == 3 and sum(map(len, files)) == 80
+    for lines in files:
+        for action, body in zip(lines[::2], lines[1::2], strict=True):
+            assert json.loads(action)["index"]["_id"] == json.loads(body)["id"]
+
+
 def test_suggestion_upsert_is_idempotent(spark, small_dir, tmp_path):
     path = str(tmp_path / "suggestions")
     fresh = Tables(spark, small_dir).suggestions
