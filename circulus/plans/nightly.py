@@ -8,17 +8,18 @@ loans past the retention period.  Running it again changes nothing.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_timestamp, ts_lit
-from ..sources.sinks import overwrite_partitions
+from ..sources.sinks import overwrite_bucketed, overwrite_partitions, store_buckets
 from ..sources.tables import Tables
 from .members import DEMO_SALT, TOWNS, _sql_list, census_area, town_code
 from .occupancy import DEMO_TIMETABLE, _timetable_sql
-from .warehouse import (PARTITION, apply_loan_changes, apply_retention, code_loans, duplicate_loans, loan_changes,
+from .warehouse import (PARTITION, apply_loan_changes, apply_retention, code_loans, issued_since, loan_changes,
                         months_of, not_stored, numbered, retention_cutoff, with_partition)
 
 log = logging.getLogger(__name__)
@@ -44,15 +45,16 @@ def loans_to_add(t: Tables, facts: DataFrame, since, salt: str, timetable) -> Da
     recent = F.col("issuedate") >= ts_lit(since)
     still_open = not_stored(t.issues.where(recent), "issue_id", t.old_issues, "issue_id")
     source = t.old_issues.where(recent).unionByName(still_open)
-    fresh = not_stored(source, "issue_id", facts, "pret_source_id")
+    fresh = not_stored(source, "issue_id", issued_since(facts, since), "pret_source_id")
     coded = code_loans(fresh, t.borrowers, t.copies, t.biblio, salt, [F.col("itemnumber").alias("loan_item")], timetable)
     return coded.withColumn("doc_item_id", F.col("loan_item")).drop("loan_item")
 
 
 def refreshed(facts: DataFrame, changes: DataFrame, new_rows: DataFrame, now) -> DataFrame:
     """``facts`` without rerun copies, with ``changes`` applied, ``new_rows`` added and old pseudonyms cleared."""
-    first = facts.groupBy("pret_source_id").agg(F.min("pret_id").alias("pret_id"))
-    kept = facts.join(first, ["pret_source_id", "pret_id"], "left_semi").select(*facts.columns)
+    first = facts.groupBy(F.col("pret_source_id").alias("loan")).agg(F.min("pret_id").alias("kept"))
+    # No id is below the smallest.  Compared so, the loan stays the only join key, by which facts may lie in buckets.
+    kept = facts.join(first, F.col("pret_source_id") == F.col("loan")).where("pret_id <= kept").select(*facts.columns)
     return apply_retention(apply_loan_changes(kept, changes).unionByName(new_rows), now)
 
 
@@ -66,19 +68,42 @@ def nightly_run_job(spark: SparkSession, base: str, since="2025-12-24", now="202
 
 
 def run_nightly(spark: SparkSession, base: str, facts_path: str, since, now, salt: str,
-                timetable=DEMO_TIMETABLE) -> dict[str, int]:
+                timetable=DEMO_TIMETABLE, copies_since=None) -> dict[str, int]:
     """Write the nightly run into the month-partitioned fact table at ``facts_path``.
 
     Only months with a repeated, changed, new or expired row are read in full
-    and rewritten.  Returns and logs how many loans were added and how many
-    changed loans were brought up to date.
+    and rewritten.  Reruns repeat recent loans only, so once the history is
+    clean ``copies_since`` can limit the search for them to loans issued since
+    that day.  Returns and logs how many loans were added and how many changed
+    loans were brought up to date.
     """
-    t = Tables(spark, base)
-    facts = spark.read.parquet(facts_path)
+    return _run(Tables(spark, base), spark.read.parquet(facts_path), since, now, salt, timetable, copies_since,
+                lambda result: overwrite_partitions(spark, result, facts_path, [PARTITION]))
+
+
+def store_nightly_buckets(facts: DataFrame, table: str, buckets: int) -> None:
+    """Save loan facts as a catalogue table by month, dealt into ``buckets`` by loan, for ``run_nightly_buckets``.
+
+    Choose ``buckets`` so that one of a month holds some 100 MB.
+    """
+    store_buckets(with_partition(facts), table, "pret_source_id", buckets, [PARTITION])
+
+
+def run_nightly_buckets(spark: SparkSession, base: str, table: str, buckets: int, since, now, salt: str,
+                        timetable=DEMO_TIMETABLE, copies_since=None) -> dict[str, int]:
+    """``run_nightly`` on a table of ``store_nightly_buckets``: loans meet their facts where these lie."""
+    return _run(Tables(spark, base), spark.table(table), since, now, salt, timetable, copies_since,
+                lambda result: overwrite_bucketed(spark, result, table, "pret_source_id", buckets, [PARTITION]))
+
+
+def _run(t: Tables, facts: DataFrame, since, now, salt: str, timetable, copies_since,
+         write: Callable[[DataFrame], None]) -> dict[str, int]:
     changes = complete_changes(t, since)
     new_rows = numbered(loans_to_add(t, facts, since, salt, timetable), facts, ts_lit(now))
-    repeated = facts.join(duplicate_loans(facts).select("pret_id"), "pret_id", "left_semi")
-    expired = facts.where((F.to_date("pret_date_pret") < F.lit(retention_cutoff(as_timestamp(now)))) & F.col("adh_id").isNotNull())
+    searched = facts if copies_since is None else issued_since(facts, copies_since)
+    repeated = searched.groupBy("pret_source_id").agg(F.count("*").alias("n"), F.min("pret_date_pret").alias("pret_date_pret")) \
+        .where("n > 1")
+    expired = facts.where((F.col("pret_date_pret") < ts_lit(retention_cutoff(as_timestamp(now)))) & F.col("adh_id").isNotNull())
     touched = [repeated.select("pret_date_pret"), expired.select("pret_date_pret"), new_rows.select("pret_date_pret"),
                changes.select(F.col("chg_issued").alias("pret_date_pret"))]
     months = months_of(reduce(DataFrame.unionByName, touched), "pret_date_pret")
@@ -87,8 +112,7 @@ def run_nightly(spark: SparkSession, base: str, facts_path: str, since, now, sal
     n = F.count(F.lit(1)).alias("rows")
     scope = facts.where(F.col(PARTITION).isin(months))
     stored_changes = changes.join(scope.select(F.col("pret_source_id").alias("chg_id")), "chg_id", "left_semi")
-    result = refreshed(scope, stored_changes.observe(updated, n), with_partition(new_rows).observe(added, n), as_timestamp(now))
-    overwrite_partitions(spark, result, facts_path, [PARTITION])
+    write(refreshed(scope, stored_changes.observe(updated, n), with_partition(new_rows).observe(added, n), as_timestamp(now)))
     counts = {"added": added.get["rows"], "updated": updated.get["rows"]}
     log.info("nightly loan run: %s", counts)
     return counts

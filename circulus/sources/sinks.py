@@ -8,6 +8,8 @@ is still reading it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,35 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     discard_scratch(spark, folder)
 
 
+def store_buckets(df: DataFrame, table: str, key: str, buckets: int, partition_by: list[str] | None = None) -> None:
+    """Save ``df`` as a catalogue table dealt into ``buckets`` by ``key``.
+
+    Tables with equal numbers of buckets join on their keys, and group by them,
+    without moving their rows.
+    """
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+
+
+def overwrite_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buckets: int,
+                       partition_by: list[str]) -> None:
+    """Replace exactly the partitions of a bucketed ``table`` that are present in ``df``, which may derive from it.
+
+    The new rows wait in a bucketed table of their own, so no rows are dealt out again.
+    """
+    waiting = f"{table}_{uuid.uuid4().hex}"
+    store_buckets(df, waiting, key, buckets, partition_by)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.table(waiting).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        spark.sql(f"DROP TABLE {waiting}")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:

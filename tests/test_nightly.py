@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from circulus.plans import labels, nightly, snapshots
 from circulus.plans import warehouse as W
 from circulus.plans.collections import loans_by_outlet
+from circulus.sources.sinks import store_buckets
 from circulus.sources.tables import SCHEMAS, Tables
 from oracle import assert_same
 
@@ -50,6 +51,39 @@ def test_nightly_run_is_complete_and_repeatable(spark, odd_dir, tmp_path):
     assert sorted(spark.read.parquet(path).drop(W.PARTITION).collect(), key=lambda r: r.pret_id) == before
 
 
+def test_nightly_run_over_buckets_moves_no_facts(spark, odd_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS night LOCATION '{tmp_path}/night'")
+    t = Tables(spark, odd_dir)
+    nightly.store_nightly_buckets(t.loan_facts, "night.facts", 3)
+    store_buckets(t.old_issues, "night.closed", "issue_id", 3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # without broadcasts every join shows whether it moves its rows
+        facts, closed = spark.table("night.facts"), spark.table("night.closed")
+        run = nightly.refreshed(facts, W.loan_changes(closed, SINCE), facts.where("false"), nightly.as_timestamp(NOW))
+        drift = nightly.warehouse_drift(facts, closed, closed)
+        for plan in (run, drift):
+            assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+            assert plan.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    counts = nightly.run_nightly_buckets(spark, odd_dir, "night.facts", 3, SINCE, NOW, "sel")
+    assert counts["added"] > 0 and counts["updated"] > 0
+    columns = [c for c in t.loan_facts.columns if c != "pret_id"]
+    assert_same(spark.table("night.facts").select(*columns), nightly.NIGHTLY_RUN_SQL, odd_dir)
+    again = nightly.run_nightly_buckets(spark, odd_dir, "night.facts", 3, SINCE, NOW, "sel", copies_since="2025-12-01")
+    assert again["added"] == 0
+    assert [r.tableName for r in spark.sql("SHOW TABLES IN night").collect()] == ["closed", "facts"]
+    spark.sql("DROP DATABASE night CASCADE")
+
+
+def test_only_facts_of_the_new_loans_days_are_searched(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "facts")
+    W.with_partition(Tables(spark, odd_dir).loan_facts).write.partitionBy(W.PARTITION).parquet(path)
+    plan = W.new_loans(Tables(spark, odd_dir), spark.read.parquet(path), SINCE)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(pret_date_pret" in plan and "(pret_month" in plan and ">= 2025-12)" in plan
+
+
 def test_drift_of_single_fields(spark):
     due, back = dt.datetime(2024, 3, 1, 12), dt.datetime(2024, 2, 9, 8, 30)
     facts = rows_of(spark, "loan_facts",
