@@ -22,10 +22,11 @@ LIGATURES = {"Œ": "OE", "œ": "oe", "Æ": "AE", "æ": "ae", "ß": "ss"}
 
 
 def strip_accents(c) -> Column:
+    """Latin letters without accents and ligatures, whether an accent is part of the letter or a mark of its own."""
     out = col_(c)
     for lig, rep in LIGATURES.items():
         out = F.replace(out, F.lit(lig), F.lit(rep))
-    return F.translate(out, ACCENTED, ASCII_BASE)
+    return F.regexp_replace(F.translate(out, ACCENTED, ASCII_BASE), r"([A-Za-z])[\x{300}-\x{36F}]+", "$1")
 
 
 def collapse_spaces(c) -> Column:

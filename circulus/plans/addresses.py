@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import col_
 from ..functions.numbers import round_even
 from ..operators.shares import with_share
+from ..operators.similarity import nearest_text
 from ..functions.text import collapse_spaces, normalise_text
 
 # Abbreviations written out before comparing: street types and saints.
@@ -76,6 +77,44 @@ def resolve_addresses(members: DataFrame, register: DataFrame) -> DataFrame:
         F.when(differs, chosen["census_area"]).alias("proposed_census_area"))
 
 
+def correct_addresses(members: DataFrame, register: DataFrame) -> DataFrame:
+    """Each member's address with the nearest one of the register in the member's town.
+
+    ``members`` has borrowernumber, town, address, state and altcontactcountry;
+    ``register`` has address_id, town, address, street_id and iris.  Addresses
+    equal as written win over those equal once cleaned, and these over the most
+    similar one (``pass`` says which); ties go to the smallest address_id.
+    ``changed`` tells whether the proposed street or area is new to the member.
+    Members without a town or an address are left out.
+    """
+    members = members.where("address is not null and town is not null")
+    cleaned = normalise_text("address")
+    entry = F.struct("address_id", F.col("address").alias("proposal"), "street_id", "iris")
+
+    def first_by(text: Column, name: str) -> DataFrame:
+        return register.groupBy("town", text.alias(name)).agg(F.min_by(entry, F.col("address_id")).alias(f"by_{name}"))
+
+    direct = members.select("borrowernumber", "town", "address", "state", "altcontactcountry", cleaned.alias("cleaned")) \
+        .join(first_by(F.col("address"), "address"), ["town", "address"], "left") \
+        .join(first_by(cleaned, "cleaned"), ["town", "cleaned"], "left")
+    texts = register.groupBy("town", cleaned.alias("text")).agg(F.min("address_id").alias("address_id"))
+    corpus = texts.select(F.col("text").alias("doc")).union(members.select(cleaned))
+    open_ = direct.where("by_address is null and by_cleaned is null").select("town", F.col("cleaned").alias("text"))
+    similar = nearest_text(open_, texts, ref_order="address_id", within=["town"], corpus=corpus) \
+        .join(register.select(F.col("address_id").alias("ord"), entry.alias("by_likeness")), "ord") \
+        .select("town", F.col("query").alias("cleaned"), "by_likeness", "score")
+    chosen = F.coalesce("by_address", "by_cleaned", "by_likeness")
+    rows = direct.join(similar, ["town", "cleaned"], "left").withColumn("chosen", chosen)
+    found = F.col("chosen").isNotNull()
+    differs = ~F.col("state").eqNullSafe(F.col("chosen.street_id")) | ~F.col("altcontactcountry").eqNullSafe(F.col("chosen.iris"))
+    return rows.select(
+        "borrowernumber",
+        F.when(F.col("by_address").isNotNull(), "exact").when(F.col("by_cleaned").isNotNull(), "cleaned")
+        .when(found, "similar").otherwise("none").alias("pass"),
+        "chosen.*", F.when(found, F.coalesce("score", F.lit(1.0))).otherwise(0.0).alias("score"),
+        F.when(found, differs).alias("changed"))
+
+
 def match_rate(resolved: DataFrame) -> DataFrame:
     """Members per match kind and their share of all members with an address."""
     counts = resolved.groupBy("match").agg(F.count("*").alias("members"))
