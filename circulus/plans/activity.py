@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import (as_date, day_start, iso_week, iso_weekday,
                                iso_year, last_sunday_before, add_months, calendar_parts)
 from ..functions.numbers import growth, safe_divide
-from ..operators.reshape import attach_row
+from ..operators.reshape import attach_row, rescale
 from ..sources.tables import Tables
-from .loads import gate_counts, session_facts, sessions_of
+from .loads import GATE_COUNT_LOAD_SQL, gate_counts, session_facts, sessions_of
 
 ACTIVITY_COLUMNS = ["service", "ts", "user_id", "n", "site"]
 
@@ -612,3 +612,51 @@ SELECT CASE WHEN grouping(hour) = 0 THEN 'hour' WHEN grouping(space) = 0 THEN 's
          AS level, date, hour, space, count(*) AS sessions, count(DISTINCT borrowernumber) AS users
 FROM r GROUP BY GROUPING SETS ((date), (date, hour), (date, space))
 """
+
+
+# ---------------------------------------------------------------- weekly rhythm
+
+def service_rhythm(events: DataFrame, year: int) -> DataFrame:
+    """Typical use per service, weekday and hour in an ISO year, and the same rescaled by its spread.
+
+    ``events`` has service, ts and n.  Tuesday to Saturday, 9 to 18 h, count.
+    ``typical`` is the median over the ``weeks`` with any use in that hour;
+    ``scaled`` makes services of any size comparable: 0 is the median of the
+    service's hours and 1 the distance between their quartiles.
+    """
+    first, after = (dt.datetime.combine(dt.date.fromisocalendar(y, 1, 1), dt.time()) for y in (year, year + 1))
+    weekday, hour = iso_weekday("ts"), F.hour("ts")
+    weekly = events.where(in_range("ts", first, after) & weekday.between(2, 6) & hour.between(9, 18)) \
+        .groupBy("service", iso_week("ts").alias("week"), weekday.alias("weekday"), hour.alias("hour")).agg(F.sum("n").alias("n"))
+    typical = weekly.groupBy("service", "weekday", "hour").agg(F.count("*").alias("weeks"), F.median("n").alias("typical"))
+    return rescale(typical, "typical", ["service"], name="scaled", flat=1.0) \
+        .select("service", "weekday", "hour", "weeks", "typical", "scaled")
+
+
+def service_rhythm_job(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    t = Tables(spark, base)
+    one = F.lit(1).cast("long").alias("n")
+    sessions = sessions_of(t.kiosk_sessions).select(F.lit("computers").alias("service"), F.col("start").alias("ts"), one)
+    entries = gate_counts(t.gate_cells).select(F.lit("entries").alias("service"), F.col("datetime").alias("ts"),
+                                               F.col("entrees").cast("long").alias("n"))
+    loans = t.loans()
+    events = loan_events(loans).unionByName(return_events(loans)).select("service", "ts", "n") \
+        .unionByName(sessions).unionByName(entries)
+    return service_rhythm(events, year)
+
+
+SERVICE_RHYTHM_SQL = """
+WITH l AS (SELECT * FROM old_issues UNION ALL SELECT * FROM issues),
+s AS (SELECT DISTINCT try_strptime(trim(start_text), '%Y-%m-%d %H:%M:%S') AS a,
+        coalesce(try_strptime(trim(end_text), '%Y-%m-%d %H:%M:%S'), try_strptime(trim(start_text), '%Y-%m-%d %H:%M:%S')) AS b,
+        space, workstation, cardnumber FROM kiosk_sessions),
+g AS (""" + GATE_COUNT_LOAD_SQL + """),
+e AS (SELECT 'loans' AS service, issuedate AS ts, 1 AS n FROM l UNION ALL SELECT 'returns', returndate, 1 FROM l
+  UNION ALL SELECT 'computers', a, 1 FROM s UNION ALL SELECT 'entries', datetime, entrees FROM g),
+w AS (SELECT service, week(ts) AS week, isodow(ts) AS weekday, hour(ts) AS hour, sum(n) AS n FROM e
+  WHERE isoyear(ts) = 2025 AND isodow(ts) BETWEEN 2 AND 6 AND hour(ts) BETWEEN 9 AND 18 GROUP BY ALL),
+t AS (SELECT service, weekday, hour, count(*) AS weeks, median(n) AS typical FROM w GROUP BY ALL),
+q AS (SELECT service, quantile_cont(typical, 0.5) AS mid, quantile_cont(typical, 0.75) - quantile_cont(typical, 0.25) AS spread
+  FROM t GROUP BY service)
+SELECT service, weekday, hour, weeks, typical, (typical - mid) / coalesce(nullif(spread, 0), 1) AS scaled FROM t JOIN q USING (service)
+"""
