@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .dates import col_
-from .text import blank_to_null
-
-
-def lenient_number(c, to: str = "double") -> Column:
-    return F.trim(blank_to_null(c)).try_cast(to)
 
 
 def whole_number(c) -> Column:

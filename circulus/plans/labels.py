@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, calendar_parts, ts_lit
 from ..operators.classify import band
+from ..operators.relate import decode
 from ..sources.tables import Tables
 from .collections import with_levels
 from .members import AGE_BOUNDS, TENURE_BOUNDS, _band_sql
@@ -60,6 +61,35 @@ def loan_fact_labels_job(spark: SparkSession, base: str, day="2025-12-23", stops
     return fact_labels(t.loan_facts, t.collection_codes, day, stops).drop("stock_class", "loan_class")
 
 
+#: Code dictionaries of ``code_labels``: the fact or copy column with the code, and the labels that its dictionary gives.
+FACT_CODES = {"area": ("adh_geo_iris_code", ["area", "district", "sector"]),
+              "card": ("adh_inscription_carte_code", ["card", "card_type", "card_price"]),
+              "location": ("doc_item_localisation_code", ["location"]),
+              "document_type": ("doc_biblio_support_code", ["document_type"])}
+COPY_CODES = {"status": ("notforloan", ["status"]), "damage": ("damaged", ["damage"]), "loss": ("itemlost", ["loss"]),
+              "removal": ("withdrawn", ["removal"])}
+
+
+def code_labels(facts: DataFrame, copies: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:
+    """Labels of every fact's area, card, location and document type, and of its copy's present status.
+
+    ``dictionaries`` has a table per entry of FACT_CODES and COPY_CODES, with
+    ``code`` and these labels.  Codes must be equal as written; null and unknown
+    ones give null.  ``on_loan`` is null where the copy is gone.  Copies are
+    labelled before they meet the facts, which are many more.
+    """
+    def labelled(df: DataFrame, codes: dict[str, tuple[str, list[str]]]) -> DataFrame:
+        for name, (column, labels) in codes.items():
+            df = decode(df, column, dictionaries[name], "code", labels)
+        return df
+
+    present = copies.select(F.col("itemnumber").alias("doc_item_id"), F.col("onloan").isNotNull().alias("on_loan"),
+                            *[column for column, _ in COPY_CODES.values()])
+    rows = labelled(facts.select("pret_id", "doc_item_id", *[column for column, _ in FACT_CODES.values()]), FACT_CODES) \
+        .join(labelled(present, COPY_CODES), "doc_item_id", "left")
+    return rows.select("pret_id", *[label for _, labels in [*FACT_CODES.values(), *COPY_CODES.values()] for label in labels], "on_loan")
+
+
 def _label_sql(column: str, labels: dict[str, str]) -> str:
     return f"CASE {column} " + " ".join(f"WHEN '{code}' THEN '{text}'" for code, text in labels.items()) + " END"
 

@@ -15,15 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import col_
-from ..functions.lenient import lenient_date, lenient_number
-from ..operators.shares import with_share
-
-# Workbook headings of the event records and their column names.
-EVENT_COLUMNS = {
-    "Date": "date", "Action": "action", "Lieu": "place", "Type": "type", "Public": "audience",
-    "Partenariat": "partner", "Participants": "participants", "Evénement": "festival",
-}
-EVENT_ORDER = ["date", "action", "place", "type", "audience", "partner", "participants", "festival"]
+from ..functions.lenient import lenient_date, whole_number
+from ..functions.numbers import ratio
+from ..functions.text import blank_to_null, normalise_text
+from ..operators.reshape import with_group_totals
+from ..session import discard_scratch
+from ..sources.sinks import append_rows, stage
 
 # Audiences that count as children in the survey; every other audience is "Tous publics".
 CHILD_AUDIENCES = ["Enfants", "Petite enfance"]
@@ -38,20 +35,6 @@ SURVEY_EVENT_TYPES = {
 FESTIVAL_LINE = "Fêtes, salons du livre, festivals"
 
 
-def load_programme_events(cells: DataFrame, date_format: str = "dd/MM/yyyy") -> DataFrame:
-    """Event rows renamed, dated and put in the fact-table column order;
-    participants as integers (blank or unreadable counts become null)."""
-    renamed = cells.withColumnsRenamed({k: v for k, v in EVENT_COLUMNS.items() if k in cells.columns})
-    for c in EVENT_ORDER:
-        if c not in renamed.columns:
-            renamed = renamed.withColumn(c, F.lit(None).cast("string"))
-    date = F.coalesce(F.col("date").try_cast("date"), lenient_date("date", date_format, trim=True))
-    return renamed.select(
-        date.alias("date"), *[F.col(c) for c in EVENT_ORDER[1:6]],
-        lenient_number("participants", "double").cast("int").alias("participants"),
-        F.col("festival"))
-
-
 def survey_audience(audience="audience") -> Column:
     return F.when(F.coalesce(col_(audience).isin(*CHILD_AUDIENCES), F.lit(False)), "Enfants") \
         .otherwise("Tous publics")
@@ -86,24 +69,6 @@ def survey_events(events: DataFrame, year: int) -> DataFrame:
                 "partner", "events", "participants")))
 
 
-def programme_attendance(events: DataFrame, skip_years: Sequence[int] = ()) -> DataFrame:
-    """Events and participants by year, half-year and audience, each audience's
-    share of its half-year, and every audience against the rest of the year."""
-    rows = events.where(~F.year("date").isin(*skip_years) if skip_years else F.lit(True)).select(
-        F.year("date").alias("year"),
-        F.when(F.month("date") <= 6, 1).otherwise(2).alias("half"), "audience", "participants")
-    cells = rows.groupBy("year", "half", "audience").agg(
-        F.count("*").alias("events"), F.sum("participants").alias("participants"))
-    cells = with_share(cells, "participants", ["year", "half"], "share_of_half")
-    yearly = rows.groupBy("year", "audience").agg(F.sum("participants").alias("p"))
-    totals = yearly.groupBy("year").agg(F.sum("p").alias("all_p"))
-    versus = yearly.join(totals, "year").select(
-        "year", "audience", F.col("p").alias("participants"),
-        (F.col("all_p") - F.col("p")).alias("participants_others"))
-    return cells.join(versus.select("year", "audience", F.col("participants_others")),
-                      ["year", "audience"], "left")
-
-
 def outreach_reach(crates: DataFrame, rolls: DataFrame, default_per_borrower: int = 25) -> DataFrame:
     """People reached per school.
 
@@ -238,3 +203,88 @@ def outreach_reach_job(spark: SparkSession, base: str, school_year: int = 2024)
                                            F.col("people").alias("participants"))
     schools = reach.select(F.lit("school").alias("section"), F.col("school").alias("key"), F.col("reached").alias("value"))
     return schools.unionByName(outreach_totals(reach, nurseries, reported))
+
+
+# ---------------------------------------------------------------- partners
+
+def partner_events(events: DataFrame, large: int = 1_000_000) -> DataFrame:
+    """Each event held with a partner, beside all that the partner did that year.
+
+    Uncounted events add no participants; ``share`` is the event's part of the
+    year's participants in percent, null where it or all of them were not counted.
+    """
+    rows = events.where("partner is not null") \
+        .select("event_id", "partner", F.year("event_date").alias("year"), "participants", "audience", "place")
+    totals = with_group_totals(rows, ["partner", "year"], {"partner_participants": F.coalesce("participants", F.lit(0))},
+                               {"partner_audiences": "audience", "partner_places": "place"}, large)
+    return totals.select("event_id", "partner", "year", "participants", F.col("group_rows").alias("partner_events"),
+                         "partner_participants", "partner_audiences", "partner_places",
+                         ratio("participants", "partner_participants", percent=True).alias("share"))
+
+
+def partner_events_job(spark: SparkSession, base: str) -> DataFrame:
+    return partner_events(spark.read.parquet(f"{base}/programme_events.parquet"))
+
+
+PARTNER_EVENTS_SQL = """
+WITH e AS (SELECT *, year(event_date) AS year FROM programme_events WHERE partner IS NOT NULL),
+t AS (SELECT partner, year, count(*) AS n, coalesce(sum(participants), 0) AS p, count(DISTINCT audience) AS a, count(DISTINCT place) AS l
+  FROM e GROUP BY ALL)
+SELECT event_id, partner, year, participants, n AS partner_events, p AS partner_participants, a AS partner_audiences,
+  l AS partner_places, 100.0 * participants / nullif(p, 0) AS share
+FROM e JOIN t USING (partner, year)
+"""
+
+
+# ---------------------------------------------------------------- workbooks
+
+#: Headings of the staff's event workbooks and the columns they fill, in the usual order.
+EVENT_HEADINGS = {
+    "Date": "event_date", "Animation": "action", "Lieu Action": "place", "Type d'action": "type", "public": "audience",
+    "Partenariat": "partner", "Nombre de personnes venues": "participants", "Jauge": "capacity", "Evénement": "festival",
+    "Notes": "notes"}
+EVENT_COUNTS = ["participants", "capacity"]
+
+
+def workbook_lines(cells: DataFrame, headings: dict[str, str]) -> DataFrame:
+    """file, sheet, row and one text column per heading, for each filled line below the headings.
+
+    ``cells`` (file, sheet, row, col, value) are workbook cells.  The heading
+    line of a sheet is the one that holds most of the known headings, the first
+    of equals; their order, case and accents do not matter.  Sheets without any
+    give no rows, missing columns are null.
+    """
+    spark = cells.sparkSession
+    cells, _ = stage(spark, cells, "cells")  # read twice below, and workbooks are slow to decode
+    known = spark.createDataFrame(list(headings.items()), "heading string, field string").select(
+        normalise_text("heading").alias("heading"), "field")
+    titled = cells.select("file", "sheet", "row", "col", normalise_text("value").alias("heading")).join(F.broadcast(known), "heading")
+    lines = titled.groupBy("file", "sheet", "row").agg(F.countDistinct("field").alias("n"), F.collect_list(F.struct("field", "col")).alias("columns"))
+    heads = lines.groupBy("file", "sheet").agg(F.min_by(F.struct("row", "columns"), F.struct(-F.col("n"), "row")).alias("head")) \
+        .select("file", "sheet", F.col("head.row").alias("head"), F.inline("head.columns"))
+    below = cells.join(heads, ["file", "sheet", "col"]).where(F.col("row") > F.col("head"))
+    return below.groupBy("file", "sheet", "row").agg(
+        *[F.min(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in headings.values()])
+
+
+def programme_lines(cells: DataFrame) -> DataFrame:
+    """Typed events of workbook cells, with file, sheet and row; event_date is null where it cannot be read.
+
+    Dates are written yyyy-MM-dd or dd/MM/yyyy; blank texts are null, and so is a
+    count that is no whole number.
+    """
+    def typed(field: str) -> Column:
+        if field == "event_date":
+            return F.coalesce(lenient_date(field, "yyyy-MM-dd", trim=True), lenient_date(field, "dd/MM/yyyy", trim=True))
+        return whole_number(field) if field in EVENT_COUNTS else F.trim(blank_to_null(field))
+
+    fields = list(EVENT_HEADINGS.values())
+    return workbook_lines(cells, EVENT_HEADINGS).select("file", "sheet", "row", *[typed(f).alias(f) for f in fields])
+
+
+def load_programme(spark: SparkSession, cells: DataFrame, table_path: str, aside_path: str) -> None:
+    """Append the events of workbook cells to the programme table, by year; set aside filled lines without a readable date."""
+    lines, folder = stage(spark, programme_lines(cells), "programme-lines")
+    append_rows(lines.where("event_date is not null").withColumn("year", F.year("event_date")), table_path, ["year"])
+    append_rows(lines.where("event_date is null"), aside_path)
+    discard_scratch(spark, folder)

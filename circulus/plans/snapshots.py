@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, as_date
+from ..functions.numbers import safe_divide
+from ..operators.classify import band
+from ..session import scratch_path
 from ..sources.sinks import overwrite_partitions
 from ..sources.tables import Tables
 from .activity import in_range
 from .loads import member_by_card, parse_session_lines
-from .members import DEMO_SALT, member_codes, member_codes_sql
+from .members import AGE_BOUNDS, DEMO_SALT, TENURE_BOUNDS, _band_sql, member_codes, member_codes_sql
 
 MONTH_ENDS = [add_months(dt.date(2025, 1, 31), n) for n in range(12)]
 SNAPSHOT_COLUMNS = ["date_extraction", "adh_id", "personality", "sex_code", "age_code", "town", "iris", "categorycode",
@@ -66,6 +69,53 @@ def store_member_snapshots(spark: SparkSession, base: str, path: str, dates: Seq
     overwrite_partitions(spark, member_snapshots(Tables(spark, base), dates, salt), path, ["date_extraction"])
 
 
+# ---------------------------------------------------------------- usage report
+
+USAGE_DIMENSIONS = ["age_band", "tenure_band", "sex_code", "town", "branchcode", "categorycode", "personality"]
+
+
+def latest_snapshot_date(spark: SparkSession, path: str, year: int) -> dt.date | None:
+    """The newest date of the year stored under ``path``, from the names of its folders; no file is opened."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)]
+    prefix = "date_extraction="
+    return max((d for d in (as_date(n[len(prefix):]) for n in names if n.startswith(prefix)) if d.year == year), default=None)
+
+
+def member_usage_report(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """Which groups of members use which services, from the year's latest snapshot stored under ``path``.
+
+    One row for all members and one per value of each dimension.  Members fall
+    into loans_only, computers_only, both and neither; a year without a
+    snapshot gives no rows.  Only the folder of that one date is read.
+    """
+    latest = latest_snapshot_date(spark, path, year)
+    stored = spark.read.parquet(path)
+    rows = stored.where("false") if latest is None else stored.where(F.col("date_extraction") == F.lit(latest))
+    loans, computers = F.col("visits_main") + F.col("visits_bus") > 0, F.col("visits_computer") > 0
+    age = F.when(F.col("age_code").rlike(r"^-?[0-9]+\z"), F.col("age_code").try_cast("int"))
+    counts = {"members": F.lit(1), "loans_only": loans & ~computers, "computers_only": ~loans & computers,
+              "both": loans & computers, "neither": ~loans & ~computers, "visits": F.col("visits")}
+    banded = rows.withColumns({"age_band": band(age, AGE_BOUNDS), "tenure_band": band("tenure", TENURE_BOUNDS)})
+    groups = banded.groupBy("date_extraction", *USAGE_DIMENSIONS).agg(*[F.sum(c.cast("long")).alias(n) for n, c in counts.items()])
+    values = [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in USAGE_DIMENSIONS]
+    every = F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))
+    report = groups.select("date_extraction", *counts, F.inline(F.array(every, *values))) \
+        .groupBy("date_extraction", "dimension", "value").agg(*[F.sum(n).alias(n) for n in counts])
+    total = F.sum("members").over(Window.partitionBy("dimension"))  # every member has one value of each dimension
+    return report.withColumns({"mean_visits": safe_divide("visits", "members"), "share": F.col("members") * 100.0 / total})
+
+
+def member_usage_report_job(spark: SparkSession, base: str, year: int = 2025, path: str | None = None,
+                            dates: Sequence = MONTH_ENDS[-1:], salt: str = DEMO_SALT) -> DataFrame:
+    """The report from the snapshots under ``path``; without one, those of ``dates`` are stored in a folder of their own first."""
+    if path is None:
+        path = scratch_path(spark, "snapshots")
+        store_member_snapshots(spark, base, path, dates, salt)
+    return member_usage_report(spark, path, year)
+
+
 def _snapshot_sql(date: dt.date) -> str:
     day = f"DATE '{date}'"
     return f"""
@@ -87,3 +137,18 @@ WITH used AS (
   FROM kiosk_sessions s JOIN (SELECT lower(cardnumber) AS card, min(borrowernumber) AS who FROM borrowers GROUP BY 1) b
     ON b.card = lower(trim(s.cardnumber)))
 """ + " UNION ALL ".join(_snapshot_sql(date) for date in MONTH_ENDS)
+
+_DIMENSION_SQL = {"age_band": _band_sql("TRY_CAST(age_code AS INT)", AGE_BOUNDS), "tenure_band": _band_sql("tenure", TENURE_BOUNDS)}
+MEMBER_USAGE_REPORT_SQL = f"""
+WITH every AS ({MEMBER_SNAPSHOTS_SQL}),
+s AS (SELECT * FROM every WHERE date_extraction = (SELECT max(date_extraction) FROM every)),
+l AS (SELECT 'all' AS dimension, NULL AS value, * FROM s
+  {" ".join(f"UNION ALL SELECT '{d}', CAST({_DIMENSION_SQL.get(d, d)} AS VARCHAR), * FROM s" for d in USAGE_DIMENSIONS)})
+SELECT date_extraction, dimension, value, count(*) AS members,
+  count(*) FILTER (WHERE visits_main + visits_bus > 0 AND visits_computer = 0) AS loans_only,
+  count(*) FILTER (WHERE visits_main + visits_bus = 0 AND visits_computer > 0) AS computers_only,
+  count(*) FILTER (WHERE visits_main + visits_bus > 0 AND visits_computer > 0) AS both,
+  count(*) FILTER (WHERE visits_main + visits_bus = 0 AND visits_computer = 0) AS neither,
+  sum(visits) AS visits, sum(visits) / count(*) AS mean_visits, 100.0 * count(*) / (SELECT count(*) FROM s) AS share
+FROM l GROUP BY ALL
+"""

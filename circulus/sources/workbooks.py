@@ -107,8 +107,12 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield out
 
 
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Every cell of workbooks that a table holds as ``path`` and ``content``; ``file`` is the last part of the path."""
+    return files.select("path", "content").mapInPandas(_decode, CELL_SCHEMA)
+
+
 def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """Every cell of the workbooks under ``path`` (searched recursively)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_decode, CELL_SCHEMA)
+    return decode_workbooks(spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                            .option("recursiveFileLookup", "true").load(path))

@@ -1,4 +1,11 @@
-from circulus.plans.addresses import match_rate, resolve_addresses
+import math
+import random
+from collections import Counter
+
+import pytest
+
+from circulus.operators.similarity import nearest_text
+from circulus.plans.addresses import correct_addresses, match_rate, resolve_addresses
 
 
 def test_resolve_addresses(spark):
@@ -29,3 +36,41 @@ def test_resolve_addresses(spark):
     }
     rates = {r.match: (r.members, r.share) for r in match_rate(resolve_addresses(members, register)).collect()}
     assert rates == {"exact": (1, 20.0), "normalised": (3, 60.0), "none": (1, 20.0)}
+
+
+def test_addresses_are_corrected_within_the_town(spark):
+    # Members and register are made up for the test.
+    register = spark.createDataFrame(
+        [(10, "A", "12 rue des Lilas", "V1", "591"), (11, "A", "12 RUE DES LILAS", "V2", "592"), (12, "A", "14 rue des Lilas", "V3", None),
+         (13, "B", "3 place du Marché", "V4", "594"), (14, "A", "quai", "V5", "595")],
+        "address_id long, town string, address string, street_id string, iris string")
+    members = spark.createDataFrame(
+        [(1, "A", "12 RUE DES LILAS", "V2", "592"), (2, "A", "12  rue/des Lilas ", "V1", "591"), (3, "A", "14 rue de Lilas", "V3", None),
+         (4, "B", "12 rue des Lilas", None, None), (5, "B", "zzz", "V9", None), (6, None, "quai", None, None)],
+        "borrowernumber long, town string, address string, state string, altcontactcountry string")
+    rows = {r.borrowernumber: r for r in correct_addresses(members, register).collect()}
+    assert {i: (r["pass"], r.address_id, r.changed) for i, r in rows.items()} == {
+        1: ("exact", 11, False), 2: ("cleaned", 10, False), 3: ("similar", 12, False), 4: ("none", None, None), 5: ("none", None, None)}
+    assert 0 < rows[3].score < 1 and rows[1].score == 1 and rows[5].score == 0
+
+
+def test_pruned_search_finds_the_nearest_of_all(spark):
+    draw = random.Random(1)
+    words = ["RUE", "DES", "DE", "LA", "LILAS", "LILLE", "MOULIN", "MOULINS", "GARE", "GARENNE", "EGLISE"]
+    text = lambda: f"{draw.randint(1, 40)} " + " ".join(draw.choices(words, k=draw.randint(1, 4)))
+    refs, queries = [(i, text()) for i in range(300)], sorted({text() for _ in range(150)})
+
+    def grams(t):
+        return Counter(f" {w} "[i:i + 3] for w in t.split() for i in range(len(w)))
+
+    docs = [grams(t) for _, t in refs] + [grams(t) for t in queries]
+    df = Counter(g for d in docs for g in d)
+    weights = lambda d: {g: n * (math.log((1 + len(docs)) / (1 + df[g])) + 1) for g, n in d.items()}
+    unit = lambda v: {g: x / math.sqrt(sum(y * y for y in v.values())) for g, x in v.items()}
+    vectors = [(i, t, unit(weights(grams(t)))) for i, t in refs]
+    found = nearest_text(spark.createDataFrame([(q,) for q in queries], "text string"), spark.createDataFrame(refs, "ord long, text string"))
+    for r in found.collect():
+        own = unit(weights(grams(r.query)))
+        scores = [(sum(x * v.get(g, 0) for g, x in own.items()), -i, t) for i, t, v in vectors]
+        top = max(s for s, _, _ in scores)
+        assert r.score == pytest.approx(top) and (-r.ord, r.match) == max((i, t) for s, i, t in scores if s >= top - 1e-9)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from circulus.plans import labels, nightly, snapshots
+from circulus.plans import activity, catchment, classes, labels, nightly, snapshots
 from circulus.plans import warehouse as W
 from circulus.plans.collections import loans_by_outlet
 from circulus.sources.sinks import store_buckets
@@ -23,7 +23,11 @@ def rows_of(spark, table, *rows):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", [(nightly.warehouse_drift_job, nightly.WAREHOUSE_DRIFT_SQL),
                                      (labels.loan_fact_labels_job, labels.LOAN_FACT_LABELS_SQL),
-                                     (snapshots.member_snapshots_job, snapshots.MEMBER_SNAPSHOTS_SQL)])
+                                     (snapshots.member_snapshots_job, snapshots.MEMBER_SNAPSHOTS_SQL),
+                                     (snapshots.member_usage_report_job, snapshots.MEMBER_USAGE_REPORT_SQL),
+                                     (catchment.member_catchment_job, catchment.MEMBER_CATCHMENT_SQL),
+                                     (classes.copy_classification_job, classes.COPY_CLASSIFICATION_SQL),
+                                     (activity.service_rhythm_job, activity.SERVICE_RHYTHM_SQL)])
 def test_jobs_match_their_statements(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), sql, base)
@@ -128,3 +132,32 @@ def test_stored_snapshots_replace_only_their_dates(spark, small_dir, tmp_path):
     snapshots.store_member_snapshots(spark, small_dir, path, ["2025-02-28"], "b")
     second = dict(spark.read.parquet(path).groupBy("date_extraction").agg(F.min("adh_id").alias("id")).collect())
     assert [second[day] == value for day, value in sorted(first)] == [True, False]
+
+
+def test_usage_report_reads_only_the_latest_snapshot(spark, small_dir, tmp_path):
+    path = str(tmp_path / "snapshots")
+    snapshots.store_member_snapshots(spark, small_dir, path, ["2024-12-31", "2025-03-31", "2025-02-28"], "a")
+    report = snapshots.member_usage_report(spark, path, 2025)
+    scan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_extraction" in scan and "= 2025-03-31)]" in scan
+    before = sorted(report.collect(), key=str)
+    every = next(r for r in before if r.dimension == "all")
+    assert every.date_extraction == dt.date(2025, 3, 31) and every.share == 100.0
+    for dimension in snapshots.USAGE_DIMENSIONS:
+        own = [r for r in before if r.dimension == dimension]
+        for count in ("members", "loans_only", "computers_only", "both", "neither", "visits"):
+            assert sum(r[count] for r in own) == every[count]
+    snapshots.store_member_snapshots(spark, small_dir, path, ["2025-01-31", "2025-02-28"], "b")
+    assert sorted(snapshots.member_usage_report(spark, path, 2025).collect(), key=str) == before
+    assert snapshots.member_usage_report(spark, path, 2023).collect() == []
+
+
+def test_code_labels_of_a_few_facts(spark):
+    facts = rows_of(spark, "loan_facts", {"pret_id": 1, "doc_item_id": 5, "adh_inscription_carte_code": "MEDA"}, {"pret_id": 2, "doc_item_id": 6},
+                    {"pret_id": 3, "adh_inscription_carte_code": "meda"})
+    copies = rows_of(spark, "copies", {"itemnumber": 5, "notforloan": -1, "onloan": dt.date(2025, 1, 2)})
+    names = {n: labels for n, (_, labels) in (labels.FACT_CODES | labels.COPY_CODES).items()}
+    tables = {n: spark.createDataFrame([("MEDA", *own), ("-1", *own), ("-1", *own)], ", ".join(f"{c} string" for c in ["code", *own])) for n, own in names.items()}
+    tables |= {n: tables[n].where("code = '-1'").withColumn("code", F.col("code").cast("int")) for n in labels.COPY_CODES}
+    rows = {r.pret_id: (r.card, r.card_type, r.status, r.damage, r.on_loan) for r in labels.code_labels(facts, copies, tables).collect()}
+    assert rows == {1: ("card", "card_type", "status", None, True), 2: (None,) * 5, 3: (None,) * 5}

@@ -1,10 +1,16 @@
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from circulus.operators.relate import flag_exists, latest_snapshot, missing_rows, open_on_dates
-from circulus.operators.reshape import crosstab, densify, rescale, to_long, with_group_totals
+from circulus.functions.lenient import whole_number
+from circulus.functions.text import normalise_text
+from circulus.operators.classify import Rule, classify, rule_problems
+from circulus.operators.reshape import crosstab, densify, quantiles, rescale, to_long, with_group_totals
+from circulus.operators.rollup import distinct_subtotals
 
 
 def test_crosstab_keeps_absent_columns(spark):
@@ -92,3 +98,65 @@ def test_quantiles_and_stack(spark):
     right = spark.createDataFrame([(2, 5)], "id int, b int")
     rows = sorted(tuple(r) for r in stack([("l", left), ("r", right)]).collect())
     assert rows == [(1, "x", "l", None), (2, None, "r", 5)]
+
+
+@pytest.mark.parametrize("by", [["g"], []])
+def test_quantiles_equal_sorted_values(spark, by):
+    draw = random.Random(4)
+    rows = [(draw.choice(["a", "a", "a", "b", None]), draw.choice([None, float(draw.randint(0, 30)), draw.random() * 30])) for _ in range(3_000)]
+    found = quantiles(spark.createDataFrame(rows + [("empty", None)], "g string, x double").repartition(5), by, "x", (0.0, 0.25, 0.5, 0.99)).collect()
+    for r in found:
+        values = sorted(x for g, x in rows if x is not None and (not by or g == r.g))
+        assert r.n == len(values)
+        for p, name in ((0.0, "p00"), (0.25, "p25"), (0.5, "p50"), (0.99, "p99")):
+            at = p * (len(values) - 1)
+            want = values and values[math.floor(at)] + (values[math.ceil(at)] - values[math.floor(at)]) * (at - math.floor(at))
+            assert r[name] == (pytest.approx(want) if values else None)
+    assert len(found) == (4 if by else 1)
+
+
+@pytest.mark.parametrize("large", [1, 10, 1_000])
+def test_totals_are_the_same_however_large_groups_are_joined(spark, large):
+    rows = [("big" if i % 2 else f"small{i % 7}", i, i % 11, None if i % 3 else i) for i in range(200)] + [(None, 1, 1, 1)]
+    df = spark.createDataFrame(rows, "g string, id long, part long, v long")
+    for r in with_group_totals(df, ["g"], {"total": F.col("v")}, {"parts": "part"}, large).collect():
+        own = [row for row in rows if row[0] == r.g]
+        want = (None, None, None) if r.g is None else (len(own), sum(row[3] or 0 for row in own), len({row[2] for row in own}))
+        assert (r.group_rows, r.total, r.parts) == want
+
+
+def test_distinct_subtotals_equal_sets(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice([2024, 2025]), draw.choice(["x", "y", None]), draw.choice(["p", "q", None]), draw.choice([None, *"abcdefgh"]),
+             draw.choice([None, 1, 5, 32_768, 32_769, 900_000])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "year int, l1 string, l2 string, who string, item long")
+    found = distinct_subtotals(df, "n", {"people": "who", "items": "item"}, ["l1", "l2"], ["year"]).collect()
+    want = {}
+    for row in rows:
+        for level in range(3):
+            want.setdefault((row[0], level, *(row[1 + i] if i < level else None for i in range(2))), []).append(row)
+    assert {(r.year, r.level, r.l1, r.l2): (r.n, r.people, r["items"]) for r in found} == {
+        k: (len(own), len({r[3] for r in own} - {None}), len({r[4] for r in own} - {None})) for k, own in want.items()}
+    assert len(found) == len(want)
+
+
+def test_the_last_fitting_rule_wins(spark):
+    rules = [Rule(1, "s", "first"), Rule(2, "s", "second", "code", "starts", "A"), Rule(3, "s", "third", "code", "equals", "AB"),
+             Rule(3, "s", "third", "code", "equals", "C"), Rule(3, "s", "third", "n", "equals", "-1"), Rule(4, "t", "only", "code", "starts_any_case", "ab")]
+    df = spark.createDataFrame([(1, "AB", -1), (2, "AB", None), (3, "C", -1), (4, None, -1), (5, "ab", 0)], "id int, code string, n int")
+    rows = {(r.id, r.scheme): (r["class"], r.rule_id, r.fitting) for r in classify(df, rules, ["id"]).collect()}
+    assert [rows[i, "s"] for i in range(1, 6)] == [("third", 3, 3), ("second", 2, 2), ("third", 3, 2), ("first", 1, 1), ("first", 1, 1)]
+    assert [rows[i, "t"] for i in range(1, 6)] == [("only", 4, 1), ("only", 4, 1), (None, None, 0), (None, None, 0), ("only", 4, 1)]
+    faulty = [Rule(7, "s", "x", "colour", "equals", "red"), Rule(8, "s", "x", "code", "sounds_like", "A"), Rule(9, "s", "x", "code", "equals")]
+    assert rule_problems(faulty, df.columns) == [(7, "unknown field colour"), (8, "unknown test sounds_like"), (9, "no value")]
+    with pytest.raises(ValueError, match="rule 7: unknown field colour"):
+        classify(df, faulty, ["id"])
+
+
+def test_separate_accent_marks_and_strict_numbers(spark):
+    row = spark.createDataFrame([("Cafe\u0301 d\u2019E\u0302tre", "e\u0301\u0323\u00e9\u0301", "\u03b1\u0301")], "a string, b string, c string").select(
+        normalise_text("a").alias("a"), normalise_text("b").alias("b"), normalise_text("c").alias("c")).first()
+    assert tuple(row) == ("CAFE D ETRE", "EE", "\u0391\u0301")
+    texts = ["12", " 12.0 ", "-3", "+4.", "12d", "12f", "12.5", "1e3", "NaN", "", None, "1 2", "99999999999"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number("t")).collect()]
+    assert got == [12, 12, -3, 4] + [None] * 9

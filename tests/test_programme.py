@@ -7,28 +7,16 @@ from oracle import assert_same
 
 from circulus.plans import programme
 from circulus.plans.external import extract_log_refs, load_web_stats, portal_usage
-from circulus.plans.programme import (load_programme_events, outreach_reach, outreach_totals,
-                                      programme_attendance, survey_events)
-
-
-def _events(spark):
-    # Made-up cultural programme rows with the workbook headings.
-    rows = [("12/03/2024", "Expo photo", "Hall", "Exposition", "Adultes", "Musée", "120", None),
-            ("15/03/2024", "Contes", "Jeunesse", "Lecture/contes", "Enfants", None, "30", None),
-            ("20/09/2024", "Concert", "Auditorium", "Concert", "Tout public", "Conservatoire", "80",
-             "Fête du livre"),
-            ("02/10/2024", "Atelier", "Salle", "Atelier", "Petite enfance", "Crèche", " ", None),
-            ("05/05/2023", "Expo", "Hall", "Exposition", "Enfants", "Musée", "10", None)]
-    return spark.createDataFrame(rows, "Date string, Action string, Lieu string, Type string, "
-                                       "Public string, Partenariat string, Participants string, "
-                                       "`Evénement` string")
-
-
-def test_load_and_survey_events(spark):
-    ev = load_programme_events(_events(spark))
-    assert ev.columns[:3] == ["date", "action", "place"]
-    assert ev.where(F.col("action") == "Atelier").first().participants is None
-    out = survey_events(ev, 2024).collect()
+from circulus.plans.programme import outreach_reach, outreach_totals, survey_events
+
+
+def test_survey_events(spark):
+    # Made-up events.
+    rows = [("2024-03-12", "Exposition", "Adultes", "Musée", 120, None), ("2024-03-15", "Lecture/contes", "Enfants", None, 30, None),
+            ("2024-09-20", "Concert", "Tout public", "Conservatoire", 80, "Fête du livre"),
+            ("2024-10-02", "Atelier", "Petite enfance", "Crèche", None, None), ("2023-05-05", "Exposition", "Enfants", "Musée", 10, None)]
+    ev = spark.createDataFrame(rows, "date string, type string, audience string, partner string, participants int, festival string")
+    out = survey_events(ev.withColumn("date", F.to_date("date")), 2024).collect()
     lines = {(r.level, r.line, r.public): (r.events, r.participants) for r in out if r.section == "line"}
     assert lines[(2, "Exposition", "Tous publics")] == (1, 120)
     assert lines[(2, "Séances de conte", "Enfants")] == (1, 30)
@@ -38,12 +26,38 @@ def test_load_and_survey_events(spark):
     assert partners["Musée"] == 120 and partners["Crèche"] is None
 
 
-def test_programme_attendance(spark):
-    ev = load_programme_events(_events(spark))
-    rows = {(r.year, r.half, r.audience): r for r in programme_attendance(ev).collect()}
-    first = rows[(2024, 1, "Adultes")]
-    assert first.participants == 120 and first.share_of_half == pytest.approx(80.0)
-    assert first.participants_others == 110
+def cells_of(spark, *sheets):
+    """Made-up workbook cells: for each sheet its lines from row 1 on."""
+    return spark.createDataFrame([("f", f"s{k}", i + 1, chr(65 + j), text) for k, lines in enumerate(sheets)
+                                  for i, line in enumerate(lines) for j, text in enumerate(line) if text is not None],
+                                 "file string, sheet string, row int, col string, value string")
+
+
+def test_workbook_lines_become_typed_events(spark, tmp_path):
+    cells = cells_of(
+        spark,
+        [["Programme", "Date"], [None], ["Notes", "DATE", "evenement", "Nombre de  personnes venues", "TYPE D\u2019ACTION", "Autre"],
+         [" ", "2024-02-29", "Fête ", "12.0", " Atelier", "x"], ["n", " 01/03/2024 ", None, "12d"], ["Total", None, None, "24"],
+         ["late", "30/02/2024"]],
+        [["no headings here"], ["2024-01-01"]])
+    rows = {(r.sheet, r.row): r for r in programme.programme_lines(cells).collect()}
+    assert sorted(rows) == [("s0", 4), ("s0", 5), ("s0", 6), ("s0", 7)]
+    first, second = rows["s0", 4], rows["s0", 5]
+    assert (first.event_date, first.notes, first.festival, first.participants, first.type, first.action) == (
+        dt.date(2024, 2, 29), None, "Fête", 12, "Atelier", None)
+    assert (second.event_date, second.notes, second.participants) == (dt.date(2024, 3, 1), "n", None)
+    for _ in range(2):
+        programme.load_programme(spark, cells, str(tmp_path / "events"), str(tmp_path / "aside"))
+    assert spark.read.parquet(str(tmp_path / "events")).count() == 4
+    assert {r.row for r in spark.read.parquet(str(tmp_path / "aside")).collect()} == {6, 7}
+
+
+@pytest.mark.parametrize("large", [1, 1_000_000])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_partner_events_match_their_statement(spark, request, which, large):
+    base = request.getfixturevalue(which)
+    events = spark.read.parquet(f"{base}/programme_events.parquet")
+    assert_same(programme.partner_events(events, large), programme.PARTNER_EVENTS_SQL, base)
 
 
 def test_outreach_reach(spark):
