@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import discard_scratch
 from ..sources.sinks import stage
 from .arrow_text import gram_keys, mix, row_bounds, slices, words
 from .components import connected_components
@@ -147,31 +148,36 @@ def rare_shingle_pairs(docs: DataFrame, percent: int) -> DataFrame:
     Sets this similar share a shingle among the rarest ``100 - percent``
     hundredths of each, whatever the order of equally rare ones.  A passage
     that many documents quote is frequent, so it brings none of them together.
+    The rarest shingle that two sets share also bounds how many they can share,
+    the ones that follow it in each; a pair is made only where these suffice.
     """
     rows = docs.select("doc_id", "text", "group", "outside").mapInArrow(
         _sets, "doc_id long, group long, outside boolean, shingles array<long>") \
         .select("doc_id", "group", "outside", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    rows, _ = stage(docs.sparkSession, rows, "shingles")
+    rows, folder = stage(docs.sparkSession, rows, "shingles")
     common = rows.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    is_common = F.col("n_docs") > 1
-    counted, _ = stage(docs.sparkSession, rows.join(common, "shingle", "left"), "counted")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("n_docs", F.lit(1)), "shingle"))
-    first = counted.withColumn("rank", rank).where(is_common & (
-        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+    own = Window.partitionBy("doc_id")
+    # Shingles that no other document has come first in every order, so only their number matters.
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("n_docs", "shingle")) + 1
+    counted, _ = stage(docs.sparkSession, rows.join(common, "shingle").withColumn("left", left), "counted")
+    discard_scratch(docs.sparkSession, folder)
+    first = counted.where(F.col("left") >= F.ceil(F.col("n") * percent / 100))
 
     # A document that holds all common shingles of another, and no more shingles in all, is at least as
     # similar to any third one.  Who links with the other links with it, so the other needs no partners.
-    known = counted.where(is_common).groupBy("doc_id").agg(
+    known = counted.groupBy("doc_id").agg(
         F.max_by("shingle", F.struct("n_docs", "shingle")).alias("top"),
         F.struct(F.count("*").alias("n_common"), (-F.first("n")).alias("less"), (-F.col("doc_id")).alias("id")).alias("order"))
     known, _ = stage(docs.sparkSession, known, "known")
     likely = known.join(known.groupBy("top").agg(F.max("order").alias("best")), "top").where("best > order and best.less >= order.less")
     held = compared_sets(likely.select(F.col("doc_id").alias("a"), (-F.col("best.id")).alias("b")), docs).select("a", "n_common")
     covered = held.join(known.select(F.col("doc_id").alias("a"), F.col("order.n_common").alias("n_common")), ["a", "n_common"])
-    x = first.where("outside").select("shingle", F.col("doc_id").alias("x"), F.col("group").alias("gx"))
+    x = first.where("outside").select("shingle", F.col("doc_id").alias("x"), F.col("group").alias("gx"),
+                                        F.col("n").alias("nx"), F.col("left").alias("left_x"))
     y = first.join(covered.select(F.col("a").alias("doc_id")), "doc_id", "left_anti") \
-        .select("shingle", F.col("doc_id").alias("y"), F.col("group").alias("gy"))
-    return x.join(y, "shingle").where("gx <> gy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .select("shingle", F.col("doc_id").alias("y"), F.col("group").alias("gy"), F.col("n").alias("ny"), F.col("left").alias("left_y"))
+    enough = F.least("left_x", "left_y") * (100 + percent) >= (F.col("nx") + F.col("ny")) * percent
+    return x.join(y, "shingle").where((F.col("gx") != F.col("gy")) & enough).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def _apart(bands: DataFrame, groups: DataFrame) -> DataFrame:
@@ -260,9 +266,10 @@ def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     dropped only where another such row has the same text.
     """
     dropped = near_copy_groups(docs, percent).where("not kept").select("doc_id").distinct()
+    document = "_".join(["document", *docs.columns])  # longer than any column's name
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns) \
-        .withColumn("_document", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.md5("text")), F.lit(""))) \
-        .dropDuplicates(["_document"]).drop("_document")
+        .withColumn(document, F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.md5("text")), F.lit(""))) \
+        .dropDuplicates([document]).drop(document)
 
 
 def near_copy_groups_job(spark: SparkSession, base: str) -> DataFrame:

@@ -55,10 +55,27 @@ def test_near_copies_equal_brute_force(spark, corpus):
         i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_links_around_the_threshold_are_all_found(spark, seed):
+    rnd, rows = random.Random(seed), []
+    for _ in range(6):
+        base = prose(rnd, rnd.randint(60, 140))
+        for _ in range(35):
+            copy = list(base)
+            for _ in range(rnd.randint(0, 4)):  # a few edits bring copies of a text just below and above the threshold
+                copy[rnd.randrange(len(copy))] = rnd.choice(base) if rnd.random() < 0.3 else prose(rnd, 1)[0]
+            rows.append((len(rows), " ".join(copy), "x"))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t, _ in rows)]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(frame(spark, rows)).collect()}
+    assert found == joined(links, list(range(len(rows))))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d e f", "x"), (2, "a b c d e f", "x"), (2, "a b c d e f", "x"), (None, None, "x"), (None, None, "y")]
-    kept = near_copies.drop_near_copies(frame(spark, rows)).collect()
-    assert sorted(r.doc_id or 0 for r in kept) == [0, 2]
+    docs = frame(spark, rows).withColumnRenamed("component", "_document")
+    kept = near_copies.drop_near_copies(docs).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 2] and {r._document for r in kept} <= {"x", "y"}
 
 
 def test_repeated_windows_equal_brute_force(spark, corpus):
