@@ -6,7 +6,9 @@ words has such a position among its first twelve, in every copy the same one,
 and 39 words follow it.  Suffixes whose first 39 words occur nowhere else are
 dropped.  The rest are sorted, neighbours are compared, and their matches are
 extended to the right and to the left.  A match longer than what is stored of a
-suffix continues at the next selected position.
+suffix continues at the next selected position.  Neighbours on either side may
+be different passages, so the runs of 50 words inside the extended matches are
+counted at the end, and only those that occur twice are reported.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
@@ -146,13 +148,37 @@ def sparse_suffixes(texts: DataFrame, certain: int) -> DataFrame:
         .withColumn("suffix_key", F.xxhash64("before", "after"))
 
 
-def merged(parts: str) -> str:
-    """SQL that joins overlapping or adjoining (first, last) parts of an array into passages."""
-    return f"""aggregate(array_sort({parts}), cast(array() as array<struct<first: bigint, last: bigint>>), (done, p) ->
-        if(size(done) > 0 and p.first <= done[size(done) - 1].last + 1,
-           concat(slice(done, 1, size(done) - 1), array(struct(done[size(done) - 1].first as first,
-                                                               greatest(done[size(done) - 1].last, p.last) as last))),
-           concat(done, array(p))))"""
+def confirmed_passages(texts: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """text_key, first and last word of the passages in which every run of ``min_words`` words occurs twice.
+
+    ``found`` (text_key, parts) says where in each of ``texts`` repeats may lie.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, to in slices(batch.column(1)):
+                w = words(batch.column(1)[at:to])
+                parts = batch.column(2)[at:to]
+                begin = np.searchsorted(w.row, np.repeat(np.arange(to - at), parts.value_lengths().to_numpy(zero_copy_only=False)))
+                first, last = (parts.flatten().field(k).to_numpy() + begin for k in (0, 1))
+                change = np.zeros(len(w.key) + 1, np.int64)
+                np.add.at(change, first, 1)
+                np.add.at(change, last + 1, -1)
+                covered = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
+                grams = gram_keys(w.key, min_words)
+                start = np.flatnonzero((covered[min_words:] - covered[:-min_words] == min_words)
+                                       & (w.row[min_words - 1:] == w.row[:len(grams)])) if len(grams) else np.zeros(0, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[at:to].take(pa.array(w.row[start])), pa.array(start - np.searchsorted(w.row, w.row[start])),
+                     pa.array(grams[start].view(np.int64))], names=["text_key", "start", "run"])
+
+    runs, _ = stage(texts.sparkSession, texts.join(found, "text_key").select("text_key", "text", "parts")
+                    .mapInArrow(cut, "text_key long, start long, run long"), "candidates")
+    twice = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "run", "left_semi")
+    along = Window.partitionBy("text_key").orderBy("start")
+    before = F.lag("start").over(along)
+    begins = (before.isNull() | (F.col("start") > before + min_words)).cast("int")
+    return twice.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(along)) \
+        .groupBy("text_key", "passage").agg(F.min("start").alias("first_word"), (F.max("start") + min_words - 1).alias("last_word"))
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -195,12 +221,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     sizes, _ = stage(spark, sizes, "sizes")
     copied = sizes.groupBy("text_key").agg(F.count("*").alias("copies"))
     whole = (F.col("copies") > 1) & (F.col("size") >= min_words)
-    passages = sizes.join(copied, "text_key").join(found, "text_key", "left").select(
-        "doc_id", F.explode(F.when(whole, F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("size") - 1).alias("last"))))
-                            .otherwise(F.expr(merged("parts")))).alias("passage"))
-    return passages.select("doc_id", F.col("passage.first").alias("first_word"), F.col("passage.last").alias("last_word"),
-                           (F.col("passage.last") - F.col("passage.first") + 1).alias("n_words")) \
-        .where(F.col("n_words") >= min_words)
+    placed, _ = stage(spark, sizes.join(copied, "text_key").select("doc_id", "text_key", "size", whole.alias("whole")), "placed")
+    passages = placed.where("whole").select("doc_id", F.lit(0).cast("long").alias("first_word"), (F.col("size") - 1).alias("last_word")) \
+        .union(placed.where("not whole").join(confirmed_passages(texts, found, min_words), "text_key")
+               .select("doc_id", "first_word", "last_word"))
+    return passages.withColumn("n_words", F.col("last_word") - F.col("first_word") + 1)
 
 
 def shared_passages_job(spark: SparkSession, base: str) -> DataFrame:

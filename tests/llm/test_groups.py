@@ -87,16 +87,22 @@ def test_repeated_windows_equal_brute_force(spark, corpus):
         assert (rows[i].n_words, rows[i].n_removed) == (len(w), len(gone))
 
 
-def test_shared_passages_cover_every_repeat_of_50_words(spark, corpus):
+def test_shared_passages_are_the_repeats_of_50_words(spark, corpus):
     split = {i: (t or "").split() for i, t, _ in corpus}
     found = {i: set() for i in split}
     for r in shared_passages.shared_passages(frame(spark, corpus)).collect():
         found[r.doc_id] |= set(range(r.first_word, r.last_word + 1))
-    for size, covers in ((50, set.issubset), (39, set.issuperset)):
-        windows = Counter(tuple(w[k:k + size]) for w in split.values() for k in range(len(w) - size + 1))
-        for i, w in split.items():
-            repeated = {p for k in range(len(w) - size + 1) if windows[tuple(w[k:k + size])] > 1 for p in range(k, k + size)}
-            assert covers(repeated, found[i])
+    windows = Counter(tuple(w[k:k + 50]) for w in split.values() for k in range(len(w) - 49))
+    for i, w in split.items():
+        assert found[i] == {p for k in range(len(w) - 49) if windows[tuple(w[k:k + 50])] > 1 for p in range(k, k + 50)}
+
+
+def test_two_short_quotations_side_by_side_are_no_passage(spark):
+    rnd = random.Random(9)
+    a, b = prose(rnd, 200), prose(rnd, 200)
+    quoting = prose(rnd, 30) + a[60:105] + b[80:125] + prose(rnd, 30) + a[:51] + prose(rnd, 5)
+    rows = shared_passages.shared_passages(frame(spark, [(1, " ".join(a), ""), (2, " ".join(b), ""), (3, " ".join(quoting), "")]))
+    assert {tuple(r) for r in rows.collect()} == {(1, 0, 50, 51), (3, 150, 200, 51)}
 
 
 def test_linked_vectors_equal_brute_force(spark):
