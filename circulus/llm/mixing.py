@@ -142,8 +142,9 @@ def sample_mix(docs: DataFrame, targets: dict[str, DataFrame | dict[str, float]]
     out if there is none; null counts as "(none)".  Rows of one doc_id and cell are
     drawn together.  Documents without tokens take the probability of their
     cell, 0 if that holds no tokens.  More than ``in_memory`` cells are raked as a table.
+    Earlier columns of the names ``probability`` and ``sampled`` are replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("probability", "sampled")
     names = [f"{c}_category" for c in targets]
     placed = docs.select("*", *(_category(c).alias(n) for c, n in zip(targets, names, strict=True)))
     cells = placed.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")

@@ -109,12 +109,15 @@ def key_size(data: bytes) -> int:
 def encoded_key_end(text: str, start: int, end: int) -> int | None:
     """Where the private key ends whose first encoded line is ``start`` to ``end``; None if it is none.
 
-    The key is as long as it states, whatever follows it.
+    The key is as long as it states, whatever follows it.  A length that the
+    text cannot hold, or that takes more than four bytes, is refused at once.
     """
     packed = text[start:end]
     ends = [(len(packed), end)]
     is_der = packed[0] == "M"
-    size = encoded_size(packed[:8]) if is_der else len(text)
+    size = encoded_size(packed[:8]) if is_der else len(text) - start
+    if size > len(text) - start or is_der and decoded(packed[:4])[1] > 0x84:
+        return None
     while len(packed) < size and (line := NEXT_LINE.match(text, ends[-1][1])):
         packed += line[1]
         ends.append((len(packed), line.end()))

@@ -4,7 +4,9 @@ import base64
 import hashlib
 import json
 import os
+import random
 import re
+import time
 from pathlib import Path
 
 import pytest
@@ -105,6 +107,20 @@ def test_private_keys_are_found_however_their_lines_are_broken():
         assert secret_scan.find_secrets(f"{bare}\nnext line") == [("key", 0, len(bare))]
 
 
+def test_long_encoded_texts_take_time_in_proportion():
+    # The encoded bytes are random and hold no secret, but many of their lines begin like a key of any length.
+    encoded = base64.b64encode(random.Random(6).randbytes(3_000_000)).decode()
+    lines = [encoded[k:k + 76] for k in range(0, len(encoded), 76)]
+    lines[::9] = ["M" + "IJKLMNOP"[k % 8] + line[2:] for k, line in enumerate(lines[::9])]
+
+    def seconds(text: str) -> float:
+        begun = time.process_time()
+        assert "key" not in [k for k, _, _ in secret_scan.find_secrets(text)]
+        return time.process_time() - begun
+
+    assert seconds("\n".join(lines)) < 40 * max(seconds("\n".join(lines[:len(lines) // 10])), 0.02)
+
+
 def test_redaction_changes_only_the_findings(spark):
     # The password is made up for the test.
     docs = spark.createDataFrame([(1, "a password: hunter22 b", 99), (2, None, None), (3, "clean", 5)],
