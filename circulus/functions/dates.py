@@ -111,20 +111,14 @@ def calendar_parts(c) -> dict[str, Column]:
     }
 
 
-def sunday_week_start(c) -> Column:
-    """The Sunday starting the Sunday-based week of a date."""
-    d = F.to_date(col_(c))
-    return F.date_sub(d, F.dayofweek(d) - 1)
-
-
 def older_than(c, as_of, n: int, unit: str = "days") -> Column:
-    """True when the date of ``c`` lies strictly before ``as_of`` minus n units.
+    """True when ``c`` (a date or timestamp) lies before the day ``n`` units before ``as_of``.
 
-    Units: days, months, years, or sunday_weeks (whole Sunday-based weeks).
-    A null date gives null, so such rows never match a filter.
+    Units: days, months, years, or sunday_weeks (whole weeks that begin on a
+    Sunday).  The column is compared as it is with one literal, so the filter
+    reaches the scan.  A null date gives null, so such rows never match a filter.
     """
     as_of = as_date(as_of)
-    d = F.to_date(col_(c))
     if unit == "days":
         cutoff = as_of - dt.timedelta(days=n)
     elif unit == "months":
@@ -132,8 +126,7 @@ def older_than(c, as_of, n: int, unit: str = "days") -> Column:
     elif unit == "years":
         cutoff = add_months(as_of, -12 * n)
     elif unit == "sunday_weeks":
-        start = as_of - dt.timedelta(days=as_of.isoweekday() % 7)
-        return sunday_week_start(d) < F.lit(start - dt.timedelta(weeks=n - 1))
+        cutoff = as_of - dt.timedelta(days=as_of.isoweekday() % 7, weeks=n - 1)
     else:
         raise ValueError(unit)
-    return d < F.lit(cutoff)
+    return col_(c) < F.lit(cutoff)

@@ -16,6 +16,7 @@ from ..functions.dates import as_date, date_lit
 from ..functions.pseudonym import pseudonym
 from ..functions.text import town_key
 from ..operators.classify import band
+from ..operators.reshape import stack
 from ..operators.shares import with_share, with_cumulative_share
 from ..sources.sinks import export_delimited
 from ..sources.tables import Tables
@@ -240,14 +241,12 @@ def _year_range(year: int):
 def service_users(t: Tables, year: int) -> DataFrame:
     """(borrowernumber, service) pairs of members who used a service in the year."""
     lo, hi = _year_range(year)
-    loans = t.loans().where(in_range("issuedate", lo, hi)) \
-        .select("borrowernumber", F.lit("loan").alias("service"))
+    loans = t.loans().where(in_range("issuedate", lo, hi))
     holds = t.holds.where((F.col("reservedate") >= F.lit(lo.date()))
-                          & (F.col("reservedate") < F.lit(hi.date()))) \
-        .select("borrowernumber", F.lit("hold").alias("service"))
-    sessions = session_facts(t.kiosk_sessions, t.borrowers).where(in_range("start", lo, hi)) \
-        .select("borrowernumber", F.lit("computer").alias("service"))
-    return loans.unionByName(holds).unionByName(sessions) \
+                          & (F.col("reservedate") < F.lit(hi.date())))
+    sessions = session_facts(t.kiosk_sessions, t.borrowers).where(in_range("start", lo, hi))
+    users = [("loan", loans), ("hold", holds), ("computer", sessions)]
+    return stack([(service, rows.select("borrowernumber")) for service, rows in users], "service") \
         .where(F.col("borrowernumber").isNotNull())
 
 
@@ -692,7 +691,7 @@ VISIT_CAP = 3
 
 
 def cohort_return(borrowers: DataFrame, attributes: DataFrame, loans: DataFrame, as_of,
-                  code: str = "ACTION", value: str = "CHOL", home_town: str = TOWNS[0],
+                  code: str, value: str, home_town: str = TOWNS[0],
                   peer_ages: tuple[int, int] = (14, 16), site: str = "MED") -> DataFrame:
     """How often members came back to borrow in the year before ``as_of``.
 
@@ -729,9 +728,10 @@ def cohort_return(borrowers: DataFrame, attributes: DataFrame, loans: DataFrame,
     return with_share(counts, "members", ["group", "tenure"])
 
 
-def cohort_return_job(spark: SparkSession, base: str, as_of="2026-01-01") -> DataFrame:
+def cohort_return_job(spark: SparkSession, base: str, as_of="2026-01-01",
+                      code: str = "ACTION", value: str = "CHOL") -> DataFrame:
     t = Tables(spark, base)
-    return cohort_return(t.borrowers, t.borrower_attributes, t.loans(), as_of)
+    return cohort_return(t.borrowers, t.borrower_attributes, t.loans(), as_of, code, value)
 
 
 # ---------------------------------------------------------------- geography

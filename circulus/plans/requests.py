@@ -70,17 +70,16 @@ FORM_COLUMNS = {
 }
 # Heading of the parental-consent answer (OUI or NON).
 CONSENT_COLUMN = "autorisation transmise ?"
-# Values every imported member receives: enrolment site, card type and action attribute.
-IMPORT_DEFAULTS = {"branchcode": "MED", "categorycode": "BIBL", "patron_attributes": "ACTION:AM09"}
 UPPER_COLUMNS = ["cardnumber", "surname", "address", "city"]
 NEW, ENROLLED, NO_CONSENT = "new", "already_enrolled", "no_consent"
 
 
 def prepare_member_import(forms: DataFrame, members: DataFrame,
-                          defaults: dict[str, str] = IMPORT_DEFAULTS) -> DataFrame:
+                          defaults: dict[str, str]) -> DataFrame:
     """Forms as member rows with ``import_status``: ``new``, ``already_enrolled``
     (the card number exists, compared upper-cased) or ``no_consent`` (anything
-    but a yes to parental consent).  The login is the card number and the first
+    but a yes to parental consent).  ``defaults`` are the values that every new
+    member receives, such as enrolment site, card type and campaign.  The login is the card number and the first
     password the birth date.
     """
     renamed = forms.withColumnsRenamed({k: v for k, v in FORM_COLUMNS.items() if k in forms.columns})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import add_months, as_date
+from ..functions.dates import older_than
 from ..operators.dedup import keep_one
 from ..operators.ranking import global_row_number
 from ..sources.sinks import replace_table
@@ -66,10 +66,9 @@ FROM l
 
 def suggestion_actions(current: DataFrame, as_of, batch: int = 500) -> DataFrame:
     """Checked suggestions to reject, and old handled ones to delete in numbered batches."""
-    cutoff = add_months(as_date(as_of), -6)
     reject = current.where(F.col("status") == "CHECKED").select(
         F.lit("reject").alias("action"), "suggestionid", F.lit(None).cast("int").alias("batch_no"))
-    old = current.where((F.col("status") != "ASKED") & (F.col("suggesteddate") < F.lit(cutoff)))
+    old = current.where((F.col("status") != "ASKED") & older_than("suggesteddate", as_of, 6, "months"))
     numbered = global_row_number(old.select("suggestionid"), ["suggestionid"])
     delete = numbered.select(F.lit("delete").alias("action"), "suggestionid",
                              (F.floor((F.col("row_no") - 1) / batch) + 1).cast("int")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso_weekday
 from ..functions.numbers import growth
+from ..operators.reshape import to_long
 from ..sources.tables import Tables
 from .loads import gate_counts, session_facts
 
@@ -59,9 +60,7 @@ def annual_figures(t: Tables, years: list[int]) -> DataFrame:
                     "new_members"]
     out = out.select("year", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in zero_if_none],
                      "sunday_share")
-    pairs = F.array(*[F.struct(F.lit(i).alias("indicator"), F.col(i).cast("double").alias("v"))
-                      for i in INDICATORS])
-    return out.select("year", F.inline(pairs))
+    return to_long(out, ["year"], INDICATORS, value="v")
 
 
 def annual_summary(t: Tables, year: int) -> DataFrame:

@@ -160,3 +160,16 @@ def test_separate_accent_marks_and_strict_numbers(spark):
     texts = ["12", " 12.0 ", "-3", "+4.", "12d", "12f", "12.5", "1e3", "NaN", "", None, "1 2", "99999999999"]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number("t")).collect()]
     assert got == [12, 12, -3, 4] + [None] * 9
+
+
+@pytest.mark.parametrize("n, unit, cutoff", [
+    (10, "days", dt.date(2025, 2, 18)), (1, "months", dt.date(2025, 1, 28)), (1, "years", dt.date(2024, 2, 28)),
+    (1, "sunday_weeks", dt.date(2025, 2, 23)), (3, "sunday_weeks", dt.date(2025, 2, 9))])
+def test_older_than_compares_dates_and_timestamps(spark, n, unit, cutoff):
+    from circulus.functions.dates import older_than
+    before = cutoff - dt.timedelta(days=1)
+    rows = spark.createDataFrame([(before, dt.datetime(before.year, before.month, before.day, 23, 59)),
+                                  (cutoff, dt.datetime(cutoff.year, cutoff.month, cutoff.day)), (None, None)],
+                                 "day date, at timestamp_ntz")
+    got = rows.select(older_than("day", "2025-02-28", n, unit), older_than("at", "2025-02-28", n, unit)).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False), (None, None)]

@@ -38,7 +38,7 @@ def test_prepare_member_import(spark):
          ("ab79", "Petit", None, dt.date(2016, 5, 3))],
         "`numero de carte` string, `nom de famille` string, `autorisation transmise ?` string, "
         "`date de naissance` date")
-    out = {r.cardnumber: r for r in prepare_member_import(forms, _members(spark)).collect()}
+    out = {r.cardnumber: r for r in prepare_member_import(forms, _members(spark), {"branchcode": "MED"}).collect()}
     assert {k: r.import_status for k, r in out.items()} == {
         "AB00000000001": "already_enrolled", "AB77": "new", "AB78": "no_consent", "AB79": "no_consent"}
     assert out["AB77"].surname == "MARTIN" and out["AB77"].branchcode == "MED"
