@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,9 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Scratch folders made inside the innermost ``temporary_scratch`` block, if there is one.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def build_session(master: str | None = None, app: str = "circulus",
                   shuffle_partitions: int | None = None,
@@ -57,7 +63,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/circulus-{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/circulus-{purpose}-{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete every folder that ``scratch_path`` makes inside the block when it ends.
+
+    What reads these folders must be written elsewhere by then.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            discard_scratch(spark, path)
 
 
 def discard_scratch(spark: SparkSession, path: str) -> None:

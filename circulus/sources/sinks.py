@@ -9,11 +9,12 @@ is still reading it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import discard_scratch, scratch_path
+from ..session import discard_scratch, scratch_path, temporary_scratch
 
 
 def stage(spark: SparkSession, df: DataFrame, purpose: str,
@@ -27,6 +28,15 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str,
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> tuple[DataFrame, str]:
+    """As ``stage`` for the result of ``build``, whose own scratch folders are deleted once it is written."""
+    path = scratch_path(spark, purpose)
+    with temporary_scratch(spark):
+        df = build()
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
                          partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.

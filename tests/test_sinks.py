@@ -126,3 +126,17 @@ def test_rewrites_leave_no_staging_folder(spark, tmp_path):
     assert spark.read.parquet(table).count() == 2
     with pytest.raises(ValueError):
         discard_scratch(spark, str(tmp_path))
+
+
+def test_only_the_result_stays_in_the_scratch_folder(spark, tmp_path, monkeypatch):
+    from circulus import session
+    from circulus.sources.sinks import stage, stage_result
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: f"file:{tmp_path}")
+
+    def doubled():
+        inner, _ = stage_result(spark, lambda: stage(spark, spark.range(5), "first")[0], "second")
+        return stage(spark, inner.selectExpr("id * 2 AS id"), "third")[0]
+
+    rows, folder = stage_result(spark, doubled, "last")
+    assert sorted(r.id for r in rows.collect()) == [0, 2, 4, 6, 8]
+    assert [f"file:{p}" for p in tmp_path.iterdir()] == [folder]
