@@ -13,18 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import discard_scratch
-from ..sources.sinks import stage
+from ..sources.sinks import stage, stage_result
 from .arrow_text import slices, words
-from .clusters import k_means, nearest_centre
 
 TOPICS = 12
 TOPIC_FEATURES = 256
-#: Topics are learned from at most so many documents, drawn by a hash of their ids.
-TOPIC_SAMPLE = 5_000
 #: Stands for all values of a column that have no target of their own.
 OTHER = "(other)"
 #: Up to so many cells are raked in memory, more as a table; the probabilities are the same.
@@ -44,38 +42,31 @@ def word_profile(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         uses / np.maximum(np.sqrt((uses ** 2).sum(1, keepdims=True)), 1)
 
 
-def with_topics(docs: DataFrame, n_topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> DataFrame:
+def with_topics(docs: DataFrame, n_topics: int = TOPICS, seed: int = 7) -> DataFrame:
     """doc_id, source, lang, n_tokens (words) and topic of each document.
 
-    Topics are clusters of word profiles.  Texts without words have topic -1.
+    Topics are clusters of the word profiles of all documents.  Texts without
+    words have topic -1.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "source", "lang")
-
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, to in slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(list(word_profile(batch.column(0)[at:to])[1]))],
-                                                 names=["profile"])
-
-    drawn = docs.where("doc_id is not null").select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.join(F.broadcast(drawn), "doc_id").select("text").mapInArrow(profiles, "profile array<double>") \
-        .toPandas()["profile"]
-    points = np.stack(rows.to_numpy()) if len(rows) else np.zeros((0, TOPIC_FEATURES))
-    shared = docs.sparkSession.sparkContext.broadcast(k_means(points[points.any(1)], n_topics))
-
-    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to in slices(batch.column(1)):
                 count, profile = word_profile(batch.column(1)[at:to])
-                topic = nearest_centre(profile, shared.value) if len(shared.value) else np.zeros(to - at)
+                bounds = np.arange(0, profile.size + 1, TOPIC_FEATURES, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[at:to], batch.column(2)[at:to], batch.column(3)[at:to], pa.array(count),
-                     pa.array(np.where(profile.any(1), topic, -1).astype(np.int32))],
-                    names=["doc_id", "source", "lang", "n_tokens", "topic"])
+                     pa.array(profile.any(1)), pa.ListArray.from_arrays(bounds, profile.astype(np.float32).ravel())],
+                    names=["doc_id", "source", "lang", "n_tokens", "has_words", "profile"])
 
-    return docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string")) \
-        .mapInArrow(assigned, "doc_id long, source string, lang string, n_tokens long, topic int")
+    columns = [F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("text", "source", "lang"))]
+    placed, _ = stage(docs.sparkSession, docs.select(*columns).mapInArrow(
+        profiles, "doc_id long, source string, lang string, n_tokens long, has_words boolean, profile array<float>"), "profiles")
+    topic = F.lit(-1)
+    worded = placed.where("has_words")
+    if not worded.isEmpty():
+        model = KMeans(k=n_topics, seed=seed, featuresCol="profile", predictionCol="nearest").fit(worded.select("profile"))
+        placed, topic = model.transform(placed), F.when(F.col("has_words"), F.col("nearest")).otherwise(-1)
+    return placed.select("doc_id", "source", "lang", "n_tokens", topic.alias("topic"))
 
 
 def flattened_targets(docs: DataFrame, column: str, power: float = FLATTENING) -> DataFrame:
@@ -173,10 +164,14 @@ def sample_mix(docs: DataFrame, targets: dict[str, DataFrame | dict[str, float]]
 
 def mix_documents(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:
     """All documents with their topic, probability and draw, for flattened shares of source, language and topic."""
-    columns = ["source", "lang", "topic"]
-    placed, _ = stage(docs.sparkSession, with_topics(docs), "topics")
-    tokens, _ = stage(docs.sparkSession, placed.groupBy(*columns).agg(F.sum("n_tokens").alias("n_tokens")), "tokens")
-    return sample_mix(placed, {c: flattened_targets(tokens, c) for c in columns}, share)
+    columns, spark = ["source", "lang", "topic"], docs.sparkSession
+
+    def mixed() -> DataFrame:
+        placed, _ = stage_result(spark, lambda: with_topics(docs), "topics")
+        tokens, _ = stage(spark, placed.groupBy(*columns).agg(F.sum("n_tokens").alias("n_tokens")), "tokens")
+        return sample_mix(placed, {c: flattened_targets(tokens, c) for c in columns}, share)
+
+    return stage_result(spark, mixed, "mixed")[0]
 
 
 def draw_mix(docs: DataFrame, share: float = KEPT_SHARE) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import discard_scratch
-from ..sources.sinks import stage
+from ..sources.sinks import stage, stage_result
 from .arrow_text import gram_keys, mix, row_bounds, slices, words
 from .components import connected_components
 
@@ -200,6 +200,10 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     columns are ignored.  Repeated rows of one doc_id give repeated rows; rows
     without a doc_id have a null component and are kept.
     """
+    return stage_result(docs.sparkSession, lambda: _grouped(docs, percent), "groups")[0]
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches, _ = stage(spark, docs.mapInArrow(

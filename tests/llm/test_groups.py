@@ -156,6 +156,17 @@ def test_cells_raked_as_a_table_have_the_same_probabilities(spark):
     assert np.allclose(small.probability, large.probability) and 0 < (small.probability > 0).mean() < 1
 
 
+def test_a_rare_topic_among_all_documents_is_found(spark):
+    rnd = random.Random(5)
+    vocabularies = [prose(rnd, 30) for _ in range(3)]
+    kinds = [0, 1] * 400 + [2] * 6
+    rows = [(i, " ".join(rnd.choices(vocabularies[k], k=80)), "s", None) for i, k in enumerate(kinds)] + [(900, None, "s", "x"), (901, " ", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    topic = {r.doc_id: r.topic for r in mixing.with_topics(docs, n_topics=3).collect()}
+    assert {(k, topic[i]) for i, k in enumerate(kinds)} == {(k, topic[i]) for k, i in ((0, 0), (1, 1), (2, 800))}
+    assert len(set(topic.values())) == 4 and topic[900] == topic[901] == -1
+
+
 @pytest.mark.parametrize("operator", [near_copies.drop_near_copies, repeated_windows.remove_repeats,
                                       shared_passages.shared_passages])
 def test_empty_tables_stay_empty(spark, operator):
