@@ -7,13 +7,15 @@ returns what it keeps with the columns of ``documents``; the last returns ids.
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulus.llm import bpe, mixing, near_copies, secret_scan, toxicity
-from circulus.sources.sinks import stage
+from circulus.session import discard_scratch
+from circulus.sources.sinks import stage_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -52,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over ``documents`` under ``base``; each result is written before the next stage reads it."""
-    docs = spark.read.parquet(f"{base}/documents.parquet")
+    """All stages over ``documents`` under ``base``; each result is written before the next stage reads it.
+
+    Of all files written on the way, only those of the last result stay.
+    """
+    docs, before = spark.read.parquet(f"{base}/documents.parquet"), None
     for name, function in STAGES:
-        docs, _ = stage(spark, function(spark, docs, base), name)
+        docs, folder = stage_result(spark, partial(function, spark, docs, base), name)
+        if before:
+            discard_scratch(spark, before)
+        before = folder
     return docs
