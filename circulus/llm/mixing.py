@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ def with_topics(docs: DataFrame, n_topics: int = TOPICS, seed: int = 7) -> DataF
     columns = [F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("text", "source", "lang"))]
     placed, _ = stage(docs.sparkSession, docs.select(*columns).mapInArrow(
         profiles, "doc_id long, source string, lang string, n_tokens long, has_words boolean, profile array<float>"), "profiles")
-    topic = F.lit(-1)
+    placed, topic = placed.withColumn("profile", array_to_vector("profile")), F.lit(-1)
     worded = placed.where("has_words")
     if not worded.isEmpty():
         model = KMeans(k=n_topics, seed=seed, featuresCol="profile", predictionCol="nearest").fit(worded.select("profile"))
