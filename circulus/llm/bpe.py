@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 
 from .arrow_text import slices, span_keys, utf8
 
-CACHED_FRAGMENTS = 500_000
+CACHED_FRAGMENTS = 2_000_000  # some 40 bytes each
 SLICE_IDS = 2_000_000
 
 
@@ -39,6 +41,7 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
 def token_bytes(definition: str) -> list[bytes]:
     """The bytes of each token by id, added tokens included; unused ids are empty."""
     spec = json.loads(definition)
@@ -87,7 +90,12 @@ def gather(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes Arrow text columns; keeps the ids of fragments it has seen."""
+    """Encodes Arrow text columns; keeps the ids of fragments it has seen.
+
+    New fragments cost most of the time, so as many as fit stay known.  They are
+    stored by their hashes, in order, with the place of their ids in one pool, so
+    that looking them up takes no Python step per fragment.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -95,7 +103,22 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pairs = joined_pairs(token_bytes(definition))
-        self.known: dict[int, list[int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.start, self.size, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        """Encode new fragments, given in the order of their hashes."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))
+        at = np.searchsorted(self.known, keys)
+        self.start = np.insert(self.start, at, len(self.pool) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.known = np.insert(self.known, at, keys)
+        self.pool = np.concatenate([self.pool, ids])
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         data, offsets = utf8(column)
@@ -103,23 +126,34 @@ class Encoder:
         if not len(start):
             return pa.ListArray.from_arrays(pa.array(np.zeros(len(column) + 1, np.int32)), pa.array([], pa.int32()))
         code, distinct = pd.factorize(span_keys(data, start))
-        example = np.empty(len(distinct), np.int64)
-        example[code[::-1]] = np.arange(len(code))[::-1]
-        end = np.append(start[1:], len(data))
-        keys, raw = distinct.tolist(), data.tobytes()
         if len(self.known) > CACHED_FRAGMENTS:
-            self.known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        texts = [raw[start[e]:end[e]].decode() for e in example[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[keys[i]] = found.ids
-        ids = [self.known[k] for k in keys]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.fromiter((i for x in ids for i in x), np.int32, int(size.sum()))
-        total = np.concatenate([[0], np.cumsum(size[code])])
+            self.forget()
+        order = np.argsort(distinct)
+        keys = distinct[order]
+        at = np.searchsorted(self.known, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != keys[inside]
+        if new.any():
+            example = np.empty(len(distinct), np.int64)
+            example[code] = np.arange(len(code))
+            example = example[order[new]]
+            end, raw = np.append(start[1:], len(data)), data.tobytes()
+            self.learn(keys[new], [raw[a:b].decode() for a, b in zip(start[example].tolist(), end[example].tolist(), strict=True)])
+            at = np.searchsorted(self.known, keys)
+        place = np.empty(len(distinct), np.int64)
+        place[order] = at
+        place = place[code]
+        size = self.size[place]
+        total = np.concatenate([[0], np.cumsum(size)])
         bounds = total[np.searchsorted(start, offsets)]
-        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
-                                        pa.array(gather(pool, (np.cumsum(size) - size)[code], size[code])))
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(gather(self.pool, self.start[place], size)))
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of a vocabulary, kept with its fragments for the next task of the same process."""
+    return Encoder(definition)
 
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
@@ -131,16 +165,29 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one file of a few megabytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encode_column = encoder(shared.value).encode
         for batch in batches:
             for at, to in slices(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at:to], encoder.encode(batch.column(1)[at:to])], names=["doc_id", "ids"])
+                    [batch.column(0)[at:to], encode_column(batch.column(1)[at:to])], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def join_texts(parts: pa.BinaryArray, bounds: np.ndarray) -> pa.StringArray:
+    """Texts of consecutive parts, from each bound to the next; bytes that form no character become U+FFFD."""
+    if not len(parts):
+        return pa.array([""] * (len(bounds) - 1), pa.string())
+    ends = np.frombuffer(parts.buffers()[1], np.int32)[bounds + parts.offset]
+    texts = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), parts.buffers()[2])
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode(errors="replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+    return texts
+
+
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text of the ids, special tokens included.
 
@@ -149,23 +196,17 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(shared.value)
-        size = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        pool, start = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(size) - size
+        tokens = pa.array(token_bytes(shared.value), pa.binary())
         for batch in batches:
             column = batch.column(1)
             counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             total = np.concatenate([[0], np.cumsum(counts)])
-            flat = column.flatten().to_numpy(zero_copy_only=False)
+            flat = column.flatten()
             at = 0
             while at < len(column):
                 to = max(at + 1, int(np.searchsorted(total, total[at] + SLICE_IDS, side="right")) - 1)
-                ids = flat[total[at]:total[to]]
-                raw = gather(pool, start[ids], size[ids]).tobytes()
-                ends = np.concatenate([[0], np.cumsum(size[ids])])[total[at:to + 1] - total[at]]
-                texts = [raw[a:b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[at:to], column[at:to], pa.array(texts, pa.string())],
-                                                 names=["doc_id", "ids", "text"])
+                texts = join_texts(tokens.take(flat[total[at]:total[to]]), total[at:to + 1] - total[at])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[at:to], column[at:to], texts], names=["doc_id", "ids", "text"])
                 at = to
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
@@ -181,5 +222,5 @@ def encode_documents_job(spark: SparkSession, base: str, tokenizer: str | None =
     encoded = encode(spark.read.parquet(f"{base}/documents.parquet"), definition)
     return decode(encoded, definition).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

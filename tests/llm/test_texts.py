@@ -9,6 +9,8 @@ import re
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +40,24 @@ def test_encoding_equals_that_of_whole_texts_and_decodes_to_them(docs, definitio
         assert rows[i].text == (text or "")
 
 
+def test_known_fragments_are_not_encoded_again(definition, monkeypatch):
+    learnt, learn = [], bpe.Encoder.learn
+    monkeypatch.setattr(bpe.Encoder, "learn", lambda self, keys, texts: learnt.extend(texts) or learn(self, keys, texts))
+    bpe.encoder.cache_clear()
+    column = pa.array(TEXTS, pa.string())
+    whole = bpe.encoder(definition).encode(column)
+    assert len(learnt) == len(set(learnt)) > 0
+    learnt.clear()
+    assert bpe.encoder(definition).encode(column) == whole and not learnt  # as in the next task
+    monkeypatch.setattr(bpe, "CACHED_FRAGMENTS", 3)
+    assert bpe.encoder(definition).encode(column) == whole and learnt
+
+
+def test_broken_characters_are_replaced_text_by_text():
+    parts = pa.array([b"\xe2\x82", b"\xac", b"a", b"\xe2", b"\x82\xac"], pa.binary())  # made-up tokens
+    assert bpe.join_texts(parts, np.array([0, 2, 2, 4, 5])).to_pylist() == ["\u20ac", "", "a\ufffd", "\ufffd\ufffd"]
+
+
 def greedy_pieces(word: bytes, starting: set, inner: set) -> int:
     at, count = 0, 0
     while at < len(word):
