@@ -140,6 +140,15 @@ def test_distinct_subtotals_equal_sets(spark):
     assert len(found) == len(want)
 
 
+def test_distinct_subtotals_hold_no_bitmaps(spark):
+    """Ids far apart would each need a bitmap of 4 KB in every group."""
+    df = spark.range(2_000).select((F.col("id") % 3).cast("string").alias("l1"), (F.col("id") * 100_000).alias("item"))
+    found = distinct_subtotals(df, "n", {"items": "item"}, ["l1"])
+    assert {(r.level, r.l1): (r.n, r["items"]) for r in found.collect()} == {
+        (0, None): (2000, 2000), (1, "0"): (667, 667), (1, "1"): (667, 667), (1, "2"): (666, 666)}
+    assert "bitmap" not in found._jdf.queryExecution().toString()
+
+
 def test_the_last_fitting_rule_wins(spark):
     rules = [Rule(1, "s", "first"), Rule(2, "s", "second", "code", "starts", "A"), Rule(3, "s", "third", "code", "equals", "AB"),
              Rule(3, "s", "third", "code", "equals", "C"), Rule(3, "s", "third", "n", "equals", "-1"), Rule(4, "t", "only", "code", "starts_any_case", "ab")]
