@@ -9,6 +9,8 @@ from ..sources.sinks import stage
 from ..sources.tables import Tables
 from .members import is_institution
 
+PAIRS_PER_TASK = 2_000_000
+
 
 def title_readers(loans: DataFrame, copies: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Distinct (biblionumber, borrowernumber) of people who ever borrowed a copy of a title.
@@ -26,14 +28,20 @@ def titles_read_together(readers: DataFrame, k: int = 10, min_common: int = 3) -
 
     Titles with fewer than ``min_common`` readers cannot take part and leave
     before any pairs are made.  Pairs are made per person, so their number is
-    bounded by what one person can read, and each is counted once for both
-    directions.
+    bounded by what one person can read.  Each belongs to the title with fewer
+    readers, which receives the person's other titles as one list.
     """
     sizes = readers.groupBy("biblionumber").agg(F.count("*").alias("n")).where(F.col("n") >= min_common)
     read, _ = stage(readers.sparkSession, readers.join(sizes, "biblionumber"), "readers")
-    other = read.select("borrowernumber", F.col("biblionumber").alias("other"), F.col("n").alias("other_n"))
-    pairs = read.join(other, "borrowernumber").where(F.col("biblionumber") < F.col("other")) \
-        .groupBy("biblionumber", "n", "other", "other_n").agg(F.count("*").alias("common")).where(F.col("common") >= min_common)
+    shelves = read.groupBy("borrowernumber").agg(F.array_sort(F.collect_list(F.struct("n", "biblionumber"))).alias("titles"))
+    pairs_made = read.groupBy("borrowernumber").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    lists = shelves.select(F.col("titles.biblionumber").alias("ids"), F.posexplode("titles").alias("at", "title")) \
+        .where(F.col("at") + 1 < F.size("ids")) \
+        .select("title.biblionumber", "title.n", F.slice("ids", F.col("at") + 2, F.size("ids")).alias("others"))
+    pairs = lists.repartition(1 + pairs_made // PAIRS_PER_TASK, "biblionumber") \
+        .select("biblionumber", "n", F.explode("others").alias("other")) \
+        .groupBy("biblionumber", "n", "other").agg(F.count("*").alias("common")).where(F.col("common") >= min_common) \
+        .join(read.select(F.col("biblionumber").alias("other"), F.col("n").alias("other_n")).distinct(), "other")
     score = F.col("common") / (F.col("n") + F.col("other_n") - F.col("common"))
     ends = F.array(F.struct(F.col("biblionumber").alias("a"), F.col("other").alias("b")),
                    F.struct(F.col("other").alias("a"), F.col("biblionumber").alias("b")))
