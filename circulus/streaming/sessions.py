@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.loads import session_facts
+from ..plans.loads import parse_session_lines, session_facts
 from ..plans.warehouse import months_of
 from ..sources.tables import SCHEMAS
 
@@ -34,15 +34,26 @@ TABLE_SCHEMA = ("start timestamp_ntz, `end` timestamp_ntz, space string, worksta
                 "row_key string, batch_id bigint")
 
 
+def fresh_sessions(lines: DataFrame, borrowers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions of ``lines`` whose ``row_key`` is not in ``stored``, each once, with month and key.
+
+    Members and stored keys are merged, never broadcast: a broadcast passes
+    through the driver, and every batch would repeat it.
+    """
+    facts = session_facts(lines, borrowers.hint("merge")).select(*STREAM_COLUMNS)
+    facts = facts.withColumn("month", F.date_format("start", "yyyy-MM")) \
+        .withColumn("row_key", row_key(STREAM_COLUMNS)).dropDuplicates(["row_key"])
+    return facts.join(stored.select("row_key").hint("merge"), "row_key", "left_anti")
+
+
 def _batch_writer(spark: SparkSession, borrowers: DataFrame, table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        facts = session_facts(batch, borrowers).select(*STREAM_COLUMNS)
-        facts = facts.withColumn("month", F.date_format("start", "yyyy-MM")) \
-            .withColumn("row_key", row_key(STREAM_COLUMNS)).dropDuplicates(["row_key"])
+        months = months_of(parse_session_lines(batch).where(F.col("start").isNotNull()), "start")
         stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path).where(
-            F.col("month").isin(months_of(facts, "start")) & (F.col("batch_id") != batch_id)).select("row_key")
-        fresh = facts.join(stored, "row_key", "left_anti")
-        (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+            F.col("month").isin(months) & (F.col("batch_id") != batch_id))
+        # Rebalanced by month, a batch adds few files to each month, whatever its number of tasks.
+        (fresh_sessions(batch, borrowers, stored).hint("rebalance", F.col("month"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITIONS).parquet(table_path))
     return write

@@ -46,6 +46,19 @@ def test_session_stream_drops_repeats_across_batches(spark, small_dir, tmp_path)
         .distinct().count()
 
 
+def test_session_stream_broadcasts_neither_members_nor_stored_sessions(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _split(t.kiosk_sessions, src, 2, "log_line")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        start_session_stream(spark, src, t.borrowers, table, ckpt, 1).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert read_session_table(spark, table).count() == \
+        session_facts(t.kiosk_sessions, t.borrowers).select(*STREAM_COLUMNS).distinct().count()
+
+
 def test_loan_change_stream_equals_batch_merge(spark, odd_dir, tmp_path):
     t = Tables(spark, odd_dir)
     src, facts, ckpt = str(tmp_path / "in"), str(tmp_path / "facts"), str(tmp_path / "ckpt")
